@@ -49,8 +49,11 @@ def sequence_rows(
     )
     slices = placed.groupBy(*keys, "_part").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    cond = [placed[k].eqNullSafe(offsets[k]) for k in keys] + [placed["_part"] == offsets["_part"]]
+    offsets = slices.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+        F.col("_part").alias("_opart"), "_first", "_before",
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)] + [F.col("_part") == F.col("_opart")]
     joined = placed.join(offsets, cond, "inner")
-    seq = (joined["_pos"] - joined["_first"] + 1 + joined["_before"]).cast("int")
-    return joined.select(*[placed[c] for c in df.columns], seq.alias(out))
+    seq = (F.col("_pos") - F.col("_first") + 1 + F.col("_before")).cast("int")
+    return joined.select(*df.columns, seq.alias(out))
