@@ -55,6 +55,17 @@ def odd() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
+def plan_text(df) -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

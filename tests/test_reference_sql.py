@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakeshore.plans import history, incremental, orders, pipeline, reference
+from lakeshore.plans import eventlog, files, history, incremental, loads, orders, pipeline, quality, reference
 from tests.conftest import assert_matches_sql, duck_for
 
 JOBS = {
@@ -24,6 +24,18 @@ JOBS = {
     "check_summary": pipeline.check_summary,
     "build_all_models": pipeline.build_all_models,
     "duplicate_key_values": pipeline.duplicate_key_values,
+    "raw_table_profile": quality.raw_table_profile,
+    "repeated_raw_rows": quality.repeated_raw_rows,
+    "raw_table_freshness": quality.raw_table_freshness,
+    "stage_skew_report": eventlog.stage_skew_report,
+    "stage_attempt_retries": eventlog.stage_attempt_retries,
+    "app_run_summary": eventlog.app_run_summary,
+    "slowest_tasks": eventlog.slowest_tasks,
+    "table_file_stats": files.table_file_stats,
+    "small_file_report": files.small_file_report,
+    "compaction_plan": files.compaction_plan,
+    "compact_table": files.compact_table,
+    "load_raw_tables": loads.load_raw_tables,
 }
 
 
