@@ -28,10 +28,12 @@ def sequence_rows(
     method: str = "ranged",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: 1, 2, ... within each group of ``keys`` by ``order`` ascending, NULLs first.
+    """Add ``out``: 1, 2, ... within each group of ``keys`` by ``order``.
 
-    NULL keys form one group. Rows tied on every order column take consecutive
-    numbers in an unspecified order.
+    ``order`` holds column names (ascending, NULLs first) or sort Columns such as
+    ``F.col("x").desc()``. NULL keys form one group; with no keys the whole table is
+    one group, numbered without gathering it into one task. Rows tied on every
+    order column take consecutive numbers in an unspecified order.
     """
     keys, order = list(keys), list(order)
     if method == "window":

@@ -48,9 +48,13 @@ def upsert_order_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _source_tag(folder: str) -> str:
-    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    tag = f"{STATE_FORMAT}:{folder.rstrip('/')}"
+    return hashlib.sha1(tag.encode()).hexdigest()[:12]
 
 
+# Layout version of the stored state; a new layout starts a new state folder.
+STATE_FORMAT = 1
+
 LOG_SCHEMA = "seq long, version string, batch_id long, run_id string, committed_at timestamp"
 
 
