@@ -71,8 +71,11 @@ class IncrementalOrders:
         self.spark = spark
         self.base = base.rstrip("/")
         self.log_path = f"{self.base}/log"
-        # Creates the empty log on first use; a no-op once it exists.
+        # Creates the empty log on first use; a no-op once it exists. The log is
+        # small (one row per applied batch) and this object is its only writer,
+        # so it is read once and kept in step with each commit.
         spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(self.log_path)
+        self._log = [r.asDict() for r in spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()]
 
     @classmethod
     def for_source(cls, spark: SparkSession, folder: str, root: str | None = None) -> "IncrementalOrders":
@@ -82,16 +85,15 @@ class IncrementalOrders:
     def log(self) -> DataFrame:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
-    def _last(self):
-        return self.log().orderBy(F.col("seq").desc()).select("seq", "version").first()
+    def _last(self) -> dict | None:
+        return max(self._log, key=lambda r: r["seq"]) if self._log else None
 
     def current_version(self) -> str | None:
         last = self._last()
         return None if last is None else last["version"]
 
     def applied_batches(self) -> set[int]:
-        rows = self.log().where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()
-        return {r["batch_id"] for r in rows}
+        return {r["batch_id"] for r in self._log if r["batch_id"] is not None}
 
     def table(self, with_batch: bool = False) -> DataFrame:
         version = self.current_version()
@@ -117,6 +119,8 @@ class IncrementalOrders:
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(seq, version, b, run_id, now) for b in batch_ids]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        names = ["seq", "version", "batch_id", "run_id", "committed_at"]
+        self._log.extend(dict(zip(names, r)) for r in rows)
 
     def _write_version(self, df: DataFrame) -> str:
         path = f"{self.base}/orders_current/{storage.new_version()}"
@@ -137,26 +141,39 @@ class IncrementalOrders:
         self._check(version, run_id)
         self._commit(version, [None], run_id)
 
-    def merge(self, updates: DataFrame, max_batches: int | None = None) -> list[int]:
-        """Apply the pending batches of ``updates`` in ascending batch_id; returns the applied ids."""
+    def committed(self, run_id: str) -> bool:
+        return any(r["run_id"] == run_id for r in self._log)
+
+    def merge_rows(self, rows: DataFrame, run_id: str, batch_ids: list[int]) -> bool:
+        """Merge update rows of any batches; a run id already committed is skipped.
+
+        Rows keep their batch_id in the table, so merging rows of an older batch
+        after a newer one, or merging the same rows again, changes nothing.
+        Returns whether a new version was committed.
+        """
         if self.current_version() is None:
             raise FileNotFoundError(f"no table at {self.base}; create it first")
+        if self.committed(run_id):
+            return False
+        keyed = rows.where(F.col("order_id").isNotNull())
+        merged = merge_batches(self.table(with_batch=True), keyed, ORDER_KEY, ORDER_ORDER)
+        version = self._write_version(merged)
+        rows.where(F.col("order_id").isNull()).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
+            f"{self.base}/quarantine"
+        )
+        self._check(version, run_id)
+        self._commit(version, batch_ids, run_id)
+        return True
+
+    def merge(self, updates: DataFrame, max_batches: int | None = None) -> list[int]:
+        """Apply the pending batches of ``updates`` in ascending batch_id; returns the applied ids."""
         done = self.applied_batches()
         ids = sorted(r["batch_id"] for r in updates.select("batch_id").distinct().collect() if r["batch_id"] not in done)
         if max_batches is not None:
             ids = ids[:max_batches]
         if not ids:
             return []
-        run_id = uuid.uuid4().hex
-        pending = updates.where(F.col("batch_id").isin(ids))
-        rows = pending.where(F.col("order_id").isNotNull())
-        merged = merge_batches(self.table(with_batch=True), rows, ORDER_KEY, ORDER_ORDER)
-        version = self._write_version(merged)
-        pending.where(F.col("order_id").isNull()).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
-            f"{self.base}/quarantine"
-        )
-        self._check(version, run_id)
-        self._commit(version, ids, run_id)
+        self.merge_rows(updates.where(F.col("batch_id").isin(ids)), uuid.uuid4().hex, ids)
         return ids
 
 
