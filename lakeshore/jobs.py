@@ -6,7 +6,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.plans import current, eventlog, files, history, incremental, loads, orders, pipeline, quality, skew
+from lakeshore.plans import (
+    current,
+    eventlog,
+    files,
+    history,
+    identity,
+    incremental,
+    loads,
+    orders,
+    pipeline,
+    quality,
+    risk,
+    segments,
+    skew,
+)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "latest_customers": current.latest_customers,
@@ -39,6 +53,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stage_customers": pipeline.stage_customers,
     "stage_sales": pipeline.stage_sales,
     "order_totals_mart": pipeline.order_totals_mart,
+    "order_totals_current": pipeline.order_totals_current,
     "customer_orders_mart": pipeline.customer_orders_mart,
     "build_all_models": pipeline.build_all_models,
     "check_report": pipeline.check_report,
@@ -67,4 +82,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_hot_customers": skew.approx_hot_customers,
     "approx_distinct_customers_by_month": skew.approx_distinct_customers_by_month,
     "approx_amount_quantiles": skew.approx_amount_quantiles,
+    "customer_identity_clusters": identity.customer_identity_clusters,
+    "customer_spend_segments": segments.customer_spend_segments,
+    "cancellation_risk_model": risk.cancellation_risk_model,
 }

@@ -321,3 +321,20 @@ def write_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Build staging.stg_sales and report files, rows and bytes of the stored table."""
     build_model(spark, folder, "stg_sales")
     return storage.write_stats(spark, "staging.stg_sales")
+
+
+def order_totals_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders mart over current orders only (one version per order), stored and checked.
+
+    Written as marts.order_totals_current, replacing it; not_null and unique
+    customer_id run on the stored table and are recorded with the run.
+    """
+    from lakeshore.operators.latest import latest_orders
+
+    root = storage.lakehouse_root(spark)
+    at = run_stamp()
+    totals = models.order_totals(latest_orders(raw.raw_orders(spark, folder)), stamps=False)
+    stored = storage.materialize(totals, "marts.order_totals_current", root)
+    checks = [C.not_null("customer_id"), C.unique("customer_id")]
+    record_report(C.run_checks(stored, "order_totals_current", checks), root, f"{uuid.uuid4().hex}:order_totals_current", at)
+    return stored

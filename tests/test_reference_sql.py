@@ -23,6 +23,7 @@ JOBS = {
     "check_report": pipeline.check_report,
     "check_summary": pipeline.check_summary,
     "build_all_models": pipeline.build_all_models,
+    "order_totals_current": pipeline.order_totals_current,
     "duplicate_key_values": pipeline.duplicate_key_values,
     "raw_table_profile": quality.raw_table_profile,
     "repeated_raw_rows": quality.repeated_raw_rows,
