@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakeshore.plans import eventlog, files, history, incremental, loads, orders, pipeline, quality, reference
+from lakeshore.plans import eventlog, files, history, incremental, loads, orders, pipeline, quality, reference, skew
 from tests.conftest import assert_matches_sql, duck_for
 
 JOBS = {
@@ -37,6 +37,9 @@ JOBS = {
     "compaction_plan": files.compaction_plan,
     "compact_table": files.compact_table,
     "load_raw_tables": loads.load_raw_tables,
+    "sales_validation": pipeline.sales_validation,
+    "schema_conformance_report": quality.schema_conformance_report,
+    "key_skew_profile": skew.key_skew_profile,
 }
 
 
