@@ -3,8 +3,13 @@
 ``upsert`` replaces matched rows whole and inserts new keys; every other target
 row is kept. ``merge_batches`` applies any number of ordered batches in one pass:
 a row from a later batch always wins, and within one batch the greatest row by the
-ordering wins, which is the same as applying the batches one after another but
-costs one shuffle instead of one per batch.
+ordering wins, which is the same as applying the batches one after another.
+
+Both count the (reduced) source first. A source of at most ``broadcast_rows`` rows
+is broadcast, so the target is filtered and rewritten where it lies, without
+being shuffled. A larger source takes a shuffle on the key instead: an anti-join
+for ``upsert``, and one keyed aggregate over target and source for
+``merge_batches``.
 """
 
 from __future__ import annotations
@@ -16,13 +21,15 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.latest import latest_by
 
+BROADCAST_ROWS = 1_000_000
+
 
 class MergeKeyError(ValueError):
     """The source of a merge has a NULL or repeated key."""
 
 
-def assert_mergeable(source: DataFrame, keys: Sequence[str]) -> None:
-    """Fail if ``source`` holds a NULL key or a key more than once (one aggregate job)."""
+def source_stats(source: DataFrame, keys: Sequence[str]) -> dict:
+    """Rows, NULL keys and repeated keys of a merge source (one aggregate job)."""
     keys = list(keys)
     any_null = None
     for k in keys:
@@ -30,25 +37,43 @@ def assert_mergeable(source: DataFrame, keys: Sequence[str]) -> None:
         any_null = c if any_null is None else any_null | c
     per_key = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(any_null.cast("int")).alias("_null"))
     stats = per_key.agg(
-        F.coalesce(F.sum("_null"), F.lit(0)).alias("null_keys"), F.count_if(F.col("_n") > 1).alias("repeated_keys")
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("_null"), F.lit(0)).alias("null_keys"),
+        F.count_if(F.col("_n") > 1).alias("repeated_keys"),
     ).first()
+    return stats.asDict()
+
+
+def assert_mergeable(source: DataFrame, keys: Sequence[str]) -> dict:
+    """Fail if ``source`` holds a NULL key or a key more than once; returns its stats."""
+    stats = source_stats(source, keys)
     if stats["null_keys"]:
-        raise MergeKeyError(f"merge source has NULL keys in {keys}")
+        raise MergeKeyError(f"merge source has NULL keys in {list(keys)}")
     if stats["repeated_keys"]:
-        raise MergeKeyError(f"merge source repeats {stats['repeated_keys']} keys of {keys}")
+        raise MergeKeyError(f"merge source repeats {stats['repeated_keys']} keys of {list(keys)}")
+    return stats
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """Source rows replace target rows with the same key; new keys are inserted."""
     keys = list(keys)
-    if check:
-        assert_mergeable(source, keys)
-    kept = target.join(source.select(*keys), keys, "left_anti")
+    rows = assert_mergeable(source, keys)["rows"] if check else None
+    src_keys = source.select(*keys)
+    if rows is not None and rows <= broadcast_rows:
+        src_keys = F.broadcast(src_keys)
+    kept = target.join(src_keys, keys, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
 def merge_batches(
-    current: DataFrame, batches: DataFrame, keys: Sequence[str], order: Sequence[str], batch_col: str = "batch_id"
+    current: DataFrame,
+    batches: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    batch_col: str = "batch_id",
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Apply ordered batches to ``current`` in one pass; rows keep the batch that wrote them.
 
@@ -56,8 +81,24 @@ def merge_batches(
     rows with a NULL key in ``batches`` must be removed before. The result has the
     columns of ``current`` plus ``batch_col``.
     """
+    keys = list(keys)
     cols = [c for c in current.columns if c != batch_col]
     cur = current.select(*cols, (F.col(batch_col) if batch_col in current.columns else F.lit(None)).cast("long").alias(batch_col))
-    src = batches.select(*cols, F.col(batch_col).cast("long"))
-    order = [batch_col] + [c for c in order if c != batch_col]
-    return latest_by(cur.unionByName(src), keys, order, drop_null_keys=False)
+    ordering = [batch_col] + [c for c in order if c != batch_col]
+    rest = [c for c in cols if c not in keys and c not in ordering]
+    src = latest_by(batches.select(*cols, F.col(batch_col).cast("long")), keys, ordering, drop_null_keys=False)
+    rows = src.count()
+    if rows > broadcast_rows:
+        return latest_by(cur.unionByName(src), keys, ordering, drop_null_keys=False)
+
+    rank = F.struct(*ordering, *rest)
+    small = F.broadcast(src.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], rank.alias("_s")))
+    on = [cur[k] == small[f"_k{i}"] for i, k in enumerate(keys)]
+    contested = cur.select(*keys, rank.alias("_t")).join(small, on, "inner")
+    # Keys whose source row is strictly greater replace the target row; on every
+    # other contested key (older batch, or an identical replay) the target stays.
+    src_wins = F.broadcast(contested.where(F.col("_s") > F.col("_t")).select(*keys))
+    target_stays = F.broadcast(contested.where(~(F.col("_s") > F.col("_t"))).select(*keys))
+    kept = cur.join(src_wins, keys, "left_anti")
+    added = src.join(target_stays, keys, "left_anti")
+    return kept.unionByName(added.select(*cur.columns))

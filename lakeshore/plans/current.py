@@ -88,9 +88,11 @@ def status_order_totals(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(normalize.status("status").alias("status"))
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("amount").alias("total_amount"))
     )
-    # The grouped result has one row per status value, so the global window is tiny.
-    total = F.sum("order_count").over(Window.partitionBy())
-    return grouped.withColumn("share", F.col("order_count") / total)
+    total = grouped.agg(F.sum("order_count").alias("_total"))
+    # A one-row total, broadcast to every task.
+    return grouped.crossJoin(F.broadcast(total)).select(
+        "status", "order_count", "total_amount", (F.col("order_count") / F.col("_total")).alias("share")
+    )
 
 
 def customer_order_span(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,7 +114,10 @@ def export_csv(tables: dict[str, DataFrame], out_dir: str, at: dt.datetime | Non
 
 def marts_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Build both order marts and export them as CSV files named with one run stamp."""
-    orders = pipeline.order_totals_mart(spark, folder)
-    customer_orders = pipeline.customer_orders_mart(spark, folder)
-    out_dir = out_dir or f"{storage.lakehouse_root(spark)}/exports/{storage.new_version()}"
+    root = storage.lakehouse_root(spark)
+    at = pipeline.run_stamp()
+    run_id = storage.new_version()
+    built = {name: pipeline.build_model(spark, folder, name, root, at, run_id).table for name in pipeline.BUILD_ORDER if name != "stg_sales"}
+    orders, customer_orders = built["orders"], built["customer_orders"]
+    out_dir = out_dir or f"{root}/exports/{storage.new_version()}"
     return export_csv({"orders": orders, "customer_orders": customer_orders}, out_dir)

@@ -95,11 +95,12 @@ def test_summary_lists_failed_checks_sorted(spark):
     assert (s["test_count"], s["tests_passed"], s["failed_checks"]) == (3, 1, "not_null_m_n; unique_m_k")
 
 
-def test_upsert_replaces_inserts_and_is_idempotent(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+def test_upsert_replaces_inserts_and_is_idempotent(spark, broadcast_rows):
     target = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
     source = spark.createDataFrame([("b", 20), ("d", 4)], "k string, v int")
-    once = upsert(target, source, ["k"])
-    twice = upsert(once, source, ["k"])
+    once = upsert(target, source, ["k"], broadcast_rows=broadcast_rows)
+    twice = upsert(once, source, ["k"], broadcast_rows=broadcast_rows)
     expect = {("a", 1), ("b", 20), ("c", 3), ("d", 4)}
     assert set(map(tuple, once.collect())) == expect == set(map(tuple, twice.collect()))
 
@@ -111,19 +112,32 @@ def test_upsert_rejects_null_or_repeated_keys(spark, bad):
         upsert(target, spark.createDataFrame(bad, "k string, v int"), ["k"])
 
 
-def test_merge_batches_equals_one_batch_at_a_time(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+def test_merge_batches_equals_one_batch_at_a_time(spark, broadcast_rows):
     cur = spark.createDataFrame([("a", 1, None), ("b", 5, None)], "k string, v int, batch_id long")
     b1 = spark.createDataFrame([("a", 9, 1), ("c", 1, 1), ("c", 2, 1)], "k string, v int, batch_id long")
     b2 = spark.createDataFrame([("a", 0, 2)], "k string, v int, batch_id long")
-    all_at_once = merge_batches(cur, b1.unionByName(b2), ["k"], ["v"])
-    step = merge_batches(merge_batches(cur, b1, ["k"], ["v"]), b2, ["k"], ["v"])
-    replay = merge_batches(step, b1, ["k"], ["v"])
+    def m(c, b):
+        return merge_batches(c, b, ["k"], ["v"], broadcast_rows=broadcast_rows)
+
+    all_at_once = m(cur, b1.unionByName(b2))
+    step = m(m(cur, b1), b2)
+    replay = m(step, b1)
     def rows(d):
         return sorted(map(tuple, d.select("k", "v").collect()))
 
     assert rows(all_at_once) == rows(step) == rows(replay) == [("a", 0), ("b", 5), ("c", 2)]
 
 
+def test_small_merge_does_not_shuffle_the_target(spark):
+    cur = spark.range(0, 1000).selectExpr("cast(id as string) as k", "cast(id as int) as v", "cast(null as long) as batch_id")
+    batch = spark.createDataFrame([("5", 9, 1), ("new", 1, 1)], "k string, v int, batch_id long")
+    plan = plan_text(merge_batches(cur, batch, ["k"], ["v"]))
+    target_side = [line for line in plan.splitlines() if "Range (0, 1000" in line]
+    assert target_side and "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_ranged_sequence_matches_window_on_a_hot_key(spark):
     gen = models.generate_orders(spark, 20_000, amount=lambda i: (i * 7919 + 13) % 50001 / 100)
     rows = gen.select("order_id", "customer_id", "order_date", "amount")
