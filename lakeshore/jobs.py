@@ -64,6 +64,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "write_metrics": pipeline.write_metrics,
     "order_sequence": orders.order_sequence,
     "order_local_times": orders.order_local_times,
+    "order_totals_numbered": orders.order_totals_numbered,
     "raw_table_profile": quality.raw_table_profile,
     "schema_conformance_report": quality.schema_conformance_report,
     "repeated_raw_rows": quality.repeated_raw_rows,

@@ -22,3 +22,15 @@ def order_local_times(spark: SparkSession, folder: str, zone: str = BUSINESS_ZON
     return raw.raw_orders(spark, folder).select(
         "order_id", "updated_at", t.alias("local_time"), F.to_date(t).alias("local_date")
     )
+
+
+def order_totals_numbered(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders mart's per-customer totals with max_order_seq taken from an actual numbering.
+
+    Numbers each customer's raw order rows by order_date then amount with the
+    ranged numbering, so the hot customer's rows are sorted by many tasks, and
+    takes the greatest number. Equal to the counted form; kept to compare plans.
+    """
+    from lakeshore.plans.models import order_totals
+
+    return order_totals(raw.raw_orders(spark, folder), with_window=True, stamps=False)

@@ -18,6 +18,7 @@ JOBS = {
     "batch_load_audit": incremental.batch_load_audit,
     "order_sequence": orders.order_sequence,
     "order_local_times": orders.order_local_times,
+    "order_totals_numbered": orders.order_totals_numbered,
     "stage_sales": pipeline.stage_sales,
     "sales_null_key_rows": pipeline.sales_null_key_rows,
     "check_report": pipeline.check_report,
