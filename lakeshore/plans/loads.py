@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,10 +65,10 @@ def load_raw_tables(spark: SparkSession, folder: str, target: str | None = None)
     rows = []
     for name, declared in RAW_LOADS.items():
         landed = conform(raw.read_table(spark, folder, name, declared=False), declared)
-        obs = Observation(f"load_{name}_{storage.new_version()}")
-        observed = landed.observe(obs, F.count(F.lit(1)).alias("rows"))
-        table = load_raw(spark, observed, f"raw.{name}", f"{target}/{name}", root)
-        rows.append((name, obs.get["rows"], table.count()))
+        # Counting the landed Parquet files reads their footers, not their rows.
+        read = landed.count()
+        table = load_raw(spark, landed, f"raw.{name}", f"{target}/{name}", root)
+        rows.append((name, read, table.count()))
     return spark.createDataFrame(rows, "table_name string, rows_read long, rows_after long")
 
 
@@ -89,10 +89,13 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as CSV under ``path``; returns the data rows written (counted during the write)."""
-    obs = Observation(f"csv_{storage.new_version()}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**CSV_OPTIONS).csv(path)
-    return obs.get["rows"]
+    """Write ``df`` as CSV under ``path``; returns the data rows written.
+
+    Meant for stored tables, whose row count Spark takes from file metadata.
+    """
+    rows = df.count()
+    df.write.options(**CSV_OPTIONS).csv(path)
+    return rows
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -72,7 +72,7 @@ def fit_and_score(orders: DataFrame, seed: int = 42) -> tuple[DataFrame, float,
             StringIndexer(inputCol="currency_code", outputCol="currency_index", handleInvalid="keep"),
             OneHotEncoder(inputCol="currency_index", outputCol="currency_vec", handleInvalid="keep"),
             VectorAssembler(inputCols=NUMERIC + ["currency_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
         ]
     )
     model = pipe.fit(_features(train, stats, prior, leave_one_out=True))
