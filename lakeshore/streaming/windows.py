@@ -48,6 +48,13 @@ class DailyChanges:
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         if any(r["epoch"] == epoch_id for r in self._commits):
             return
+        batch = batch.persist()
+        try:
+            self._process(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, epoch_id: int) -> None:
         last = self._last()
         seen = last["max_event_time"] if last else None
         watermark = seen - self.delay if seen else None
@@ -59,30 +66,36 @@ class DailyChanges:
         partial = kept.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
             F.count(F.lit(1)).alias("changes"), F.sum("amount").alias("amount")
         )
-        held = self.spark.read.schema(REPORT_SCHEMA).parquet(last["state_path"]) if last else self._empty()
+        held = self._read(last["state_path"]) if last else self._empty()
         merged = held.unionByName(partial).groupBy("window_start", "window_end").agg(
             F.sum("changes").cast("long").alias("changes"), F.sum("amount").alias("amount")
         )
         newest = max([t for t in (seen, batch_max) if t is not None], default=None)
         new_mark = newest - self.delay if newest else None
         done = F.lit(False) if new_mark is None else F.col("window_end") <= F.lit(new_mark).cast("timestamp")
-        tag = f"epoch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-        state_path, emitted_path = f"{self.base}/state/{tag}", f"{self.base}/emitted/{tag}"
-        merged = merged.withColumn("_done", done)
-        merged.where(~F.col("_done")).drop("_done").write.parquet(state_path)
-        merged.where(F.col("_done")).drop("_done").write.parquet(emitted_path)
-        row = {"epoch": epoch_id, "max_event_time": newest, "state_path": state_path, "emitted_path": emitted_path}
+        tag = f"{self.base}/windows/epoch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
+        # One pass writes both sides: finished windows under done=true, open ones under done=false.
+        merged.withColumn("done", done).write.partitionBy("done").parquet(tag)
+        row = {"epoch": epoch_id, "max_event_time": newest, "state_path": f"{tag}|false", "emitted_path": f"{tag}|true"}
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
         self._commits.append(row)
 
+    def _read(self, ref: str) -> DataFrame:
+        """Rows of one side (``<folder>|true`` or ``<folder>|false``) of a committed epoch."""
+        folder, _, side = ref.rpartition("|")
+        df = self.spark.read.schema(REPORT_SCHEMA + ", done boolean").parquet(folder)
+        return df.where(F.col("done") == F.lit(side == "true")).drop("done")
+
     def emitted(self) -> DataFrame:
         """Windows written out so far, each once."""
-        paths = [r["emitted_path"] for r in self._commits]
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(*paths) if paths else self._empty()
+        out = self._empty()
+        for r in self._commits:
+            out = out.unionByName(self._read(r["emitted_path"]))
+        return out
 
     def open_windows(self) -> DataFrame:
         last = self._last()
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(last["state_path"]) if last else self._empty()
+        return self._read(last["state_path"]) if last else self._empty()
 
     def report(self) -> DataFrame:
         """Every window with a kept row: those written out and those still open."""
