@@ -40,14 +40,17 @@ def customer_orders_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders whose non-NULL customer_id matches no customer row exactly."""
-    known = raw.raw_customers(spark, folder).where(F.col("customer_id").isNotNull()).select("customer_id")
+    # Distinct ids, combined map-side, so a repeated id never crowds one task of the anti-join.
+    known = raw.raw_customers(spark, folder).where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     orders = current_orders(spark, folder).where(F.col("customer_id").isNotNull())
     return orders.join(known, "customer_id", "left_anti").select("order_id", "customer_id", "order_date", "amount")
 
 
 def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Current customers whose customer_id equals no order's customer_id."""
-    ordered = raw.raw_orders(spark, folder).where(F.col("customer_id").isNotNull()).select("customer_id")
+    # Distinct ids, combined map-side: the hot customer's order rows shrink to one row
+    # before the anti-join, whose right side adaptive execution could not split.
+    ordered = raw.raw_orders(spark, folder).where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return (
         current_customers(spark, folder)
         .join(ordered, "customer_id", "left_anti")

@@ -71,11 +71,12 @@ class IncrementalOrders:
         self.spark = spark
         self.base = base.rstrip("/")
         self.log_path = f"{self.base}/log"
-        # Creates the empty log on first use; a no-op once it exists. The log is
-        # small (one row per applied batch) and this object is its only writer,
-        # so it is read once and kept in step with each commit.
+        # Creates the empty log on first use; a no-op once it exists. The log grows
+        # by one row per batch, so it is queried, never loaded whole; only the
+        # newest row is kept in memory by this, its only writer.
         spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(self.log_path)
-        self._log = [r.asDict() for r in spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()]
+        newest = self.log().orderBy(F.col("seq").desc()).limit(1).collect()
+        self._newest = newest[0].asDict() if newest else None
 
     @classmethod
     def for_source(cls, spark: SparkSession, folder: str, root: str | None = None) -> "IncrementalOrders":
@@ -86,14 +87,22 @@ class IncrementalOrders:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def _last(self) -> dict | None:
-        return max(self._log, key=lambda r: r["seq"]) if self._log else None
+        return self._newest
 
     def current_version(self) -> str | None:
         last = self._last()
         return None if last is None else last["version"]
 
     def applied_batches(self) -> set[int]:
-        return {r["batch_id"] for r in self._log if r["batch_id"] is not None}
+        """Applied batch ids (for inspection; merges find pending batches with an anti-join)."""
+        rows = self.log().where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()
+        return {r["batch_id"] for r in rows}
+
+    def pending_batches(self, updates: DataFrame) -> list[int]:
+        """Batch ids of ``updates`` that no commit names, ascending."""
+        applied = self.log().where(F.col("batch_id").isNotNull()).select("batch_id")
+        todo = updates.select("batch_id").distinct().join(applied, "batch_id", "left_anti")
+        return sorted(r["batch_id"] for r in todo.collect())
 
     def table(self, with_batch: bool = False) -> DataFrame:
         version = self.current_version()
@@ -120,7 +129,7 @@ class IncrementalOrders:
         rows = [(seq, version, b, run_id, now) for b in batch_ids]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         names = ["seq", "version", "batch_id", "run_id", "committed_at"]
-        self._log.extend(dict(zip(names, r)) for r in rows)
+        self._newest = dict(zip(names, rows[-1]))
 
     def _write_version(self, df: DataFrame) -> str:
         path = f"{self.base}/orders_current/{storage.new_version()}"
@@ -142,7 +151,7 @@ class IncrementalOrders:
         self._commit(version, [None], run_id)
 
     def committed(self, run_id: str) -> bool:
-        return any(r["run_id"] == run_id for r in self._log)
+        return self.log().where(F.col("run_id") == run_id).limit(1).count() > 0
 
     def merge_rows(self, rows: DataFrame, run_id: str, batch_ids: list[int]) -> bool:
         """Merge update rows of any batches; a run id already committed is skipped.
@@ -167,8 +176,7 @@ class IncrementalOrders:
 
     def merge(self, updates: DataFrame, max_batches: int | None = None) -> list[int]:
         """Apply the pending batches of ``updates`` in ascending batch_id; returns the applied ids."""
-        done = self.applied_batches()
-        ids = sorted(r["batch_id"] for r in updates.select("batch_id").distinct().collect() if r["batch_id"] not in done)
+        ids = self.pending_batches(updates)
         if max_batches is not None:
             ids = ids[:max_batches]
         if not ids:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 REPORT_SCHEMA = "window_start timestamp, window_end timestamp, changes long, amount double"
+# state_path: the folder of the epoch's windows; emitted_path: the attempt that wrote it.
 COMMIT_SCHEMA = "epoch long, max_event_time timestamp, state_path string, emitted_path string"
 REPORT_COLUMNS = ["window_start", "window_end", "changes", "amount"]
 
@@ -37,16 +38,22 @@ class DailyChanges:
         self.delay = delay
         self.commit_path = f"{self.base}/commits"
         spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(self.commit_path)
-        self._commits = [r.asDict() for r in spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).collect()]
+        # The commit log grows by one row per epoch: it is queried, and only its
+        # newest row is kept in memory.
+        newest = self.commits().orderBy(F.col("epoch").desc()).limit(1).collect()
+        self._newest = newest[0].asDict() if newest else None
+
+    def commits(self) -> DataFrame:
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
 
     def _last(self) -> dict | None:
-        return max(self._commits, key=lambda r: r["epoch"]) if self._commits else None
+        return self._newest
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], REPORT_SCHEMA)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        if any(r["epoch"] == epoch_id for r in self._commits):
+        if self._newest is not None and epoch_id <= self._newest["epoch"]:
             return
         batch = batch.persist()
         try:
@@ -73,25 +80,31 @@ class DailyChanges:
         newest = max([t for t in (seen, batch_max) if t is not None], default=None)
         new_mark = newest - self.delay if newest else None
         done = F.lit(False) if new_mark is None else F.col("window_end") <= F.lit(new_mark).cast("timestamp")
-        tag = f"{self.base}/windows/epoch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
+        attempt = uuid.uuid4().hex[:12]
+        tag = f"{self.base}/windows/epoch={epoch_id}/attempt={attempt}"
         # One pass writes both sides: finished windows under done=true, open ones under done=false.
         merged.withColumn("done", done).write.partitionBy("done").parquet(tag)
-        row = {"epoch": epoch_id, "max_event_time": newest, "state_path": f"{tag}|false", "emitted_path": f"{tag}|true"}
+        row = {"epoch": epoch_id, "max_event_time": newest, "state_path": tag, "emitted_path": attempt}
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
-        self._commits.append(row)
+        self._newest = row
+
+    def _windows(self) -> DataFrame:
+        schema = REPORT_SCHEMA + ", epoch long, attempt string, done boolean"
+        return self.spark.read.schema(schema).option("basePath", f"{self.base}/windows").parquet(f"{self.base}/windows")
 
-    def _read(self, ref: str) -> DataFrame:
-        """Rows of one side (``<folder>|true`` or ``<folder>|false``) of a committed epoch."""
-        folder, _, side = ref.rpartition("|")
-        df = self.spark.read.schema(REPORT_SCHEMA + ", done boolean").parquet(folder)
-        return df.where(F.col("done") == F.lit(side == "true")).drop("done")
+    def _read(self, tag: str) -> DataFrame:
+        """Open windows written by one committed epoch."""
+        df = self.spark.read.schema(REPORT_SCHEMA + ", done boolean").parquet(tag)
+        return df.where(~F.col("done")).drop("done")
 
     def emitted(self) -> DataFrame:
         """Windows written out so far, each once."""
-        out = self._empty()
-        for r in self._commits:
-            out = out.unionByName(self._read(r["emitted_path"]))
-        return out
+        if self._newest is None:
+            return self._empty()
+        # Only attempts named by a commit count; a stopped attempt's files are ignored.
+        committed = self.commits().select("epoch", F.col("emitted_path").alias("attempt"))
+        done = self._windows().where(F.col("done")).join(committed, ["epoch", "attempt"], "left_semi")
+        return done.select(*REPORT_COLUMNS)
 
     def open_windows(self) -> DataFrame:
         last = self._last()
