@@ -40,11 +40,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def lakehouse_root(spark: SparkSession) -> str:
-    """Root folder of stored tables: ``lakeshore.lakehouse.dir``, else under the checkpoint folder."""
+    """Root folder of stored tables: ``lakeshore.lakehouse.dir``, else under the checkpoint folder.
+
+    The folder named by ``spark.checkpoint.dir`` is used as configured, not the
+    per-application subfolder Spark checkpoints into, so stored tables and load
+    state outlive the application that wrote them.
+    """
     root = spark.conf.get(LAKEHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/lakeshore"
+    active = checkpoint_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or active
+    return configured.rstrip("/") + "/lakeshore"
 
 
 def new_version() -> str:
