@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.plans import (
     current,
+    customer_history,
     eventlog,
     files,
     history,
@@ -26,6 +27,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "latest_customers": current.latest_customers,
     "latest_orders": current.latest_orders,
     "latest_sales": current.latest_sales,
+    "customer_history": customer_history.customer_history,
     "customer_orders_latest": current.customer_orders_latest,
     "orphan_orders": current.orphan_orders,
     "customers_without_orders": current.customers_without_orders,

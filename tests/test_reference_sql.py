@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from lakeshore.plans import eventlog, files, history, incremental, loads, orders, pipeline, quality, reference, skew
+from lakeshore.plans import customer_history, eventlog, files, history, incremental, loads, orders, pipeline, quality, reference, skew
 from tests.conftest import assert_matches_sql, duck_for
 
 JOBS = {
+    "customer_history": customer_history.customer_history,
     "order_version_changes": history.order_version_changes,
     "status_transitions": history.status_transitions,
     "orders_as_of": history.orders_as_of,
@@ -85,3 +86,14 @@ def test_customer_orders_mart_is_a_left_join(spark, sf001):
                     o.currency, o.updated_at
              FROM raw_orders o LEFT JOIN raw_customers c ON o.customer_id = c.customer_id"""
     assert_matches_sql(mart.drop("etl_at").toDF(*[c for c in mart.columns if c != "etl_at"]), duck_for(sf001), sql.replace("c.email,", "c.email AS customer_email,").replace("c.region,", "c.region AS customer_region,"), "customer_orders")
+
+
+def test_current_versions_are_the_latest_customers(spark, sf001):
+    from lakeshore.plans import current
+
+    hist = customer_history.customer_history(spark, sf001)
+    cur = hist.where("is_current").select(
+        "customer_id", "customer_name", "email", "region", "created_at", hist["valid_from"].alias("updated_at")
+    )
+    latest = current.latest_customers(spark, sf001)
+    assert cur.exceptAll(latest).count() == 0 and latest.exceptAll(cur).count() == 0
