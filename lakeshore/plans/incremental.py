@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lakeshore import schemas
 from lakeshore.operators import checks as C
 from lakeshore.operators.latest import ORDER_KEY, ORDER_ORDER, latest_by, latest_orders
-from lakeshore.operators.upsert import assert_mergeable, merge_batches, upsert
+from lakeshore.operators.upsert import merge_batches, upsert
 from lakeshore.sources import raw, storage
 
 ORDER_COLS = schemas.ORDER_COLUMNS

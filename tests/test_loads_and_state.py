@@ -141,3 +141,9 @@ def test_schema_conformance_statuses(spark):
     assert rows["amount"][4] == "mismatch" and rows["amount"][3] == "string"
     assert rows["customer_id"][4] == "missing" and rows["customer_id"][3] is None
     assert rows["extra"][4] == "extra" and rows["extra"][2] is None
+
+
+def test_build_command_fails_when_a_model_fails(spark, odd):
+    from lakeshore.__main__ import main
+
+    assert main(["build", "--source", odd, "--lakehouse", storage.lakehouse_root(spark)]) == 1
