@@ -24,7 +24,7 @@ def key_skew(df: DataFrame, key: str, threshold: float = 0.05) -> DataFrame:
     shared = counts.crossJoin(F.broadcast(total))
     share = F.col("rows") / F.col("_total")
     flagged = shared.select(key, "rows", share.alias("share"), (share > F.lit(threshold)).alias("is_hot"))
-    return sequence_rows(flagged, [], [F.col("rows").desc(), F.col(key).asc_nulls_first()], out="rank")
+    return sequence_rows(flagged, [], [("rows", "desc"), key], out="rank")
 
 
 def key_skew_profile(spark: SparkSession, folder: str, threshold: float = 0.05) -> DataFrame:

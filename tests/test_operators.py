@@ -141,11 +141,38 @@ def test_small_merge_does_not_shuffle_the_target(spark):
 def test_ranged_sequence_matches_window_on_a_hot_key(spark):
     gen = models.generate_orders(spark, 20_000, amount=lambda i: (i * 7919 + 13) % 50001 / 100)
     rows = gen.select("order_id", "customer_id", "order_date", "amount")
-    a = sequence_rows(rows, ["customer_id"], ["order_date", "amount", "order_id"], method="ranged", partitions=16)
+    a = sequence_rows(rows, ["customer_id"], ["order_date", "amount", "order_id"], method="ranged", slices=16)
     b = sequence_rows(rows, ["customer_id"], ["order_date", "amount", "order_id"], method="window")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_ranged_sequence_splits_copies_and_handles_nulls(spark, monkeypatch):
+    import lakeshore.operators.sequence as seq
+
+    monkeypatch.setattr(seq, "CHUNK_ROWS", 500)
+    # Made-up rows: a key holding a third of all rows as identical copies, NULL keys and NULL order values.
+    df = spark.range(0, 12_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .when(F.col("id") % 97 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 40).cast("string")))
+        .alias("k"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 13).alias("a"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.col("id") % 7).cast("double").alias("b"),
+    )
+    a = sequence_rows(df, ["k"], ["a", "b"], method="ranged", slices=12)
+    b = sequence_rows(df, ["k"], ["a", "b"], method="window")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ranged_global_rank_with_descending_order(spark):
+    g = spark.range(0, 3000).select(
+        (F.col("id") % 7).alias("rows"), F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id").cast("string")).alias("c")
+    )
+    a = sequence_rows(g, [], [("rows", "desc"), "c"], method="ranged", slices=8)
+    b = sequence_rows(g, [], [("rows", "desc"), "c"], method="window")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_generated_orders_follow_the_rules(spark):
     gen = models.generate_orders(spark, 100_000, amount=lambda i: (i * 7919 + 13) % 50001 / 100)
     stats = gen.agg(
