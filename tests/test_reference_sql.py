@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from lakeshore.plans import customer_history, eventlog, files, history, incremental, loads, orders, pipeline, quality, reference, skew
+from lakeshore.plans import customer_history, eventlog, files, history, identity, incremental, loads, orders, pipeline, quality, reference, skew
 from tests.conftest import assert_matches_sql, duck_for
 
 JOBS = {
     "customer_history": customer_history.customer_history,
+    "customer_identity_clusters": identity.customer_identity_clusters,
     "order_version_changes": history.order_version_changes,
     "status_transitions": history.status_transitions,
     "orders_as_of": history.orders_as_of,
