@@ -147,3 +147,18 @@ def test_build_command_fails_when_a_model_fails(spark, odd):
     from lakeshore.__main__ import main
 
     assert main(["build", "--source", odd, "--lakehouse", storage.lakehouse_root(spark)]) == 1
+
+
+def test_build_on_empty_tables_passes_every_check(spark):
+    folder = tempfile.mkdtemp(prefix="empty-raw-")
+    for name, schema in [
+        ("raw_orders", schemas.RAW_ORDERS),
+        ("raw_customers", schemas.RAW_CUSTOMERS),
+        ("raw_sales", schemas.RAW_SALES),
+    ]:
+        spark.createDataFrame([], schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    run = pipeline.build_models(spark, folder)
+    rows = {r["model"]: r for r in run.report.collect()}
+    assert not run.failed
+    assert all(r["status"] == "passed" and r["row_count"] == 0 and r["failures"] is None for r in rows.values())
+    assert set(rows) == set(pipeline.BUILD_ORDER)
