@@ -57,7 +57,11 @@ def _features(df: DataFrame, stats: DataFrame, prior: float, leave_one_out: bool
 
 
 def fit_and_score(orders: DataFrame, seed: int = 42) -> tuple[DataFrame, float, object]:
-    """(scores of pending orders, held-out AUC, fitted pipeline model)."""
+    """(scores of pending orders, held-out AUC, fitted pipeline model).
+
+    The orders are read by several passes (split, encoding statistics, fitting,
+    evaluation, scoring); persist them first when they are expensive to compute.
+    """
     o = labelled_orders(orders)
     lab = o.where(F.col("st").isin("completed", "cancelled")).withColumn(
         "label", (F.col("st") == "cancelled").cast("double")
@@ -85,9 +89,14 @@ def fit_and_score(orders: DataFrame, seed: int = 42) -> tuple[DataFrame, float,
 
 
 def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Cancellation probability of every pending current order; model and AUC stored with the run."""
-    scores, auc, model = fit_and_score(latest_orders(raw.raw_orders(spark, folder)))
-    path = f"{storage.lakehouse_root(spark)}/models/cancellation_risk/{storage.new_version()}"
-    model.write().save(f"{path}/model")
-    spark.createDataFrame([(float(auc),)], "holdout_auc double").write.parquet(f"{path}/metrics")
-    return scores
+    """Cancellation probability of every pending current order; model, AUC and scores stored with the run."""
+    current = latest_orders(raw.raw_orders(spark, folder)).persist()
+    try:
+        scores, auc, model = fit_and_score(current)
+        path = f"{storage.lakehouse_root(spark)}/models/cancellation_risk/{storage.new_version()}"
+        model.write().save(f"{path}/model")
+        spark.createDataFrame([(float(auc),)], "holdout_auc double").write.parquet(f"{path}/metrics")
+        scores.write.parquet(f"{path}/scores")
+    finally:
+        current.unpersist()
+    return spark.read.parquet(f"{path}/scores")

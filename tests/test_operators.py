@@ -61,6 +61,7 @@ def test_status_and_region_normalizers(spark):
 
 
 def test_email_needs_exactly_one_at(spark):
+    # Made-up addresses on a reserved example domain.
     df = spark.createDataFrame([(" A@B.example ",), ("no-at",), ("a@b@c",), (None,)], "e string")
     assert [r[0] for r in df.select(normalize.email("e")).collect()] == ["a@b.example", None, None, None]
 
@@ -198,6 +199,7 @@ def test_both_forms_of_the_orders_mart_agree(spark):
 
 
 def test_hand_checked_sample_orders(spark):
+    # Made-up orders whose totals are worked out by hand.
     orders = spark.createDataFrame(
         [
             ("O001", "C001", dt.date(2024, 1, 1), "completed", 299.90, "USD", None),
@@ -219,6 +221,7 @@ def test_hand_checked_sample_orders(spark):
 
 
 def test_left_join_keeps_unmatched_and_doubles_repeated_customers(spark):
+    # Made-up orders and customers: one customer listed twice, one order without a customer.
     orders = spark.createDataFrame(
         [("O1", "C1", None, None, 1.0, None, None), ("O2", None, None, None, 2.0, None, None), ("O3", "C9", None, None, 3.0, None, None)],
         schemas.RAW_ORDERS,
