@@ -4,7 +4,8 @@
 so a key holding a third of the table is sorted by one task. The ranged form
 spreads that work and is deterministic by construction:
 
-1. Identical rows are collapsed to one row with a copy count (combined map-side).
+1. Identical rows are collapsed to one row with a copy count (combined map-side)
+   and checkpointed, so the later passes read it once written.
 2. The sort order (keys, order columns, then the remaining columns) is cut into
    slices at bounds taken from a sample; each row's slice is a binary search
    over those bounds written as a plain expression, so it depends only on the row.
@@ -25,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.sources.storage import checkpoint_dir
+
 CHUNK_ROWS = 100_000
 SAMPLE_PER_SLICE = 20
 
@@ -92,16 +95,20 @@ def sequence_rows(
         raise ValueError(f"unknown method {method!r}")
 
     spark = df.sparkSession
+    checkpoint_dir(spark)
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     named = {c if isinstance(c, str) else c[0] for c in order}
     rest = [c for c in cols if c not in keys and c not in named]
+    # The input's row count bounds the collapsed count; it sizes the sample.
+    input_rows = df.count()
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = collapsed.withColumn("_sk", F.struct(*_sort_fields(keys, order, rest)))
+    # Computed once and written to the checkpoint folder: the sample and the
+    # numbering both read it, and its lineage ends there.
+    keyed = collapsed.withColumn("_sk", F.struct(*_sort_fields(keys, order, rest))).checkpoint()
 
-    distinct_rows = keyed.count()
     bounds: list = []
-    if distinct_rows and slices > 1:
-        fraction = min(1.0, SAMPLE_PER_SLICE * slices / distinct_rows)
+    if input_rows and slices > 1:
+        fraction = min(1.0, SAMPLE_PER_SLICE * slices / input_rows)
         sample = [r["_sk"] for r in keyed.select("_sk").sample(fraction=fraction, seed=7).orderBy("_sk").collect()]
         picks = sorted({(len(sample) * i) // slices for i in range(1, slices)} - {0})
         for p in picks:
