@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.lakehouse:
         spark.conf.set("lakeshore.lakehouse.dir", args.lakehouse)
     if args.command == "build":
-        from lakeshore.plans.pipeline import build_models
+        from lakeshore.plans.build import build_models
 
         run = build_models(spark, args.source)
         run.report.show(truncate=False)

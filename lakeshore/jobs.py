@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.plans import (
+    build,
     current,
     customer_history,
     eventlog,
@@ -16,7 +17,6 @@ from lakeshore.plans import (
     incremental,
     loads,
     orders,
-    pipeline,
     quality,
     risk,
     segments,
@@ -51,19 +51,19 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "upsert_order_batch": incremental.upsert_order_batch,
     "incremental_orders_load": incremental.incremental_orders_load,
     "batch_load_audit": incremental.batch_load_audit,
-    "stage_raw_orders": pipeline.stage_raw_orders,
-    "stage_customers": pipeline.stage_customers,
-    "stage_sales": pipeline.stage_sales,
-    "order_totals_mart": pipeline.order_totals_mart,
-    "order_totals_current": pipeline.order_totals_current,
-    "customer_orders_mart": pipeline.customer_orders_mart,
-    "build_all_models": pipeline.build_all_models,
-    "check_report": pipeline.check_report,
-    "check_summary": pipeline.check_summary,
-    "duplicate_key_values": pipeline.duplicate_key_values,
-    "sales_null_key_rows": pipeline.sales_null_key_rows,
-    "sales_validation": pipeline.sales_validation,
-    "write_metrics": pipeline.write_metrics,
+    "stage_raw_orders": build.stage_raw_orders,
+    "stage_customers": build.stage_customers,
+    "stage_sales": build.stage_sales,
+    "order_totals_mart": build.order_totals_mart,
+    "order_totals_current": build.order_totals_current,
+    "customer_orders_mart": build.customer_orders_mart,
+    "build_all_models": build.build_all_models,
+    "check_report": build.check_report,
+    "check_summary": build.check_summary,
+    "duplicate_key_values": build.duplicate_key_values,
+    "sales_null_key_rows": build.sales_null_key_rows,
+    "sales_validation": build.sales_validation,
+    "write_metrics": build.write_metrics,
     "order_sequence": orders.order_sequence,
     "order_local_times": orders.order_local_times,
     "order_totals_numbered": orders.order_totals_numbered,

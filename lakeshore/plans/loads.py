@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore import schemas
-from lakeshore.plans import pipeline
+from lakeshore.plans import build
 from lakeshore.sources import raw, storage
 
 # Type changes a landed file may carry that are read as the declared type without loss.
@@ -118,9 +118,9 @@ def export_csv(tables: dict[str, DataFrame], out_dir: str, at: dt.datetime | Non
 def marts_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Build both order marts and export them as CSV files named with one run stamp."""
     root = storage.lakehouse_root(spark)
-    at = pipeline.run_stamp()
+    at = build.run_stamp()
     run_id = storage.new_version()
-    built = {name: pipeline.build_model(spark, folder, name, root, at, run_id).table for name in pipeline.BUILD_ORDER if name != "stg_sales"}
+    built = {name: build.build_model(spark, folder, name, root, at, run_id).table for name in build.BUILD_ORDER if name != "stg_sales"}
     orders, customer_orders = built["orders"], built["customer_orders"]
     out_dir = out_dir or f"{root}/exports/{storage.new_version()}"
     return export_csv({"orders": orders, "customer_orders": customer_orders}, out_dir)

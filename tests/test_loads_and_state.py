@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore import schemas
-from lakeshore.plans import files, incremental, loads, pipeline
+from lakeshore.plans import build, files, incremental, loads
 from lakeshore.sources import raw, storage
 from tests.conftest import assert_rows_equal, rows_of
 
@@ -116,16 +116,16 @@ def test_upsert_batch_laws(spark, sf001):
 
 def test_validation_flags(spark, sf001):
     now = dt.datetime(2026, 1, 2, tzinfo=UTC)
-    r = pipeline.sales_validation(spark, sf001, now=now).first()
+    r = build.sales_validation(spark, sf001, now=now).first()
     assert r["database_exists"] and r["table_registered"] and r["validation_checks"] == 4
     assert r["row_count"] == raw.raw_sales(spark, sf001).count()
     assert r["fresh"] == (r["latest_update"] >= dt.datetime(2025, 12, 31))
-    missing = pipeline.validate_table(spark, "staging.no_such_table", "updated_at", now, dt.timedelta(hours=48)).first()
+    missing = build.validate_table(spark, "staging.no_such_table", "updated_at", now, dt.timedelta(hours=48)).first()
     assert not missing["table_registered"] and not missing["all_passed"]
 
 
 def test_write_metrics_measure_files(spark, sf001):
-    r = pipeline.write_metrics(spark, sf001).first()
+    r = build.write_metrics(spark, sf001).first()
     assert r["table_name"] == "staging.stg_sales" and r["files"] >= 1 and r["bytes"] > 0
     assert r["rows"] == raw.raw_sales(spark, sf001).count()
 
@@ -157,8 +157,8 @@ def test_build_on_empty_tables_passes_every_check(spark):
         ("raw_sales", schemas.RAW_SALES),
     ]:
         spark.createDataFrame([], schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
-    run = pipeline.build_models(spark, folder)
+    run = build.build_models(spark, folder)
     rows = {r["model"]: r for r in run.report.collect()}
     assert not run.failed
     assert all(r["status"] == "passed" and r["row_count"] == 0 and r["failures"] is None for r in rows.values())
-    assert set(rows) == set(pipeline.BUILD_ORDER)
+    assert set(rows) == set(build.BUILD_ORDER)

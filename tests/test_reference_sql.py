@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakeshore.plans import customer_history, eventlog, files, history, identity, incremental, loads, orders, pipeline, quality, reference, skew
+from lakeshore.plans import build, customer_history, eventlog, files, history, identity, incremental, loads, orders, quality, reference, skew
 from tests.conftest import assert_matches_sql, duck_for
 
 JOBS = {
@@ -21,13 +21,13 @@ JOBS = {
     "order_sequence": orders.order_sequence,
     "order_local_times": orders.order_local_times,
     "order_totals_numbered": orders.order_totals_numbered,
-    "stage_sales": pipeline.stage_sales,
-    "sales_null_key_rows": pipeline.sales_null_key_rows,
-    "check_report": pipeline.check_report,
-    "check_summary": pipeline.check_summary,
-    "build_all_models": pipeline.build_all_models,
-    "order_totals_current": pipeline.order_totals_current,
-    "duplicate_key_values": pipeline.duplicate_key_values,
+    "stage_sales": build.stage_sales,
+    "sales_null_key_rows": build.sales_null_key_rows,
+    "check_report": build.check_report,
+    "check_summary": build.check_summary,
+    "build_all_models": build.build_all_models,
+    "order_totals_current": build.order_totals_current,
+    "duplicate_key_values": build.duplicate_key_values,
     "raw_table_profile": quality.raw_table_profile,
     "repeated_raw_rows": quality.repeated_raw_rows,
     "raw_table_freshness": quality.raw_table_freshness,
@@ -40,7 +40,7 @@ JOBS = {
     "compaction_plan": files.compaction_plan,
     "compact_table": files.compact_table,
     "load_raw_tables": loads.load_raw_tables,
-    "sales_validation": pipeline.sales_validation,
+    "sales_validation": build.sales_validation,
     "schema_conformance_report": quality.schema_conformance_report,
     "key_skew_profile": skew.key_skew_profile,
 }
@@ -61,14 +61,14 @@ def test_matches_reference_sql(spark, request, name, which):
     ],
 )
 def test_staged_rows_are_the_raw_rows(spark, sf001, name, sql):
-    stored = getattr(pipeline, name)(spark, sf001)
+    stored = getattr(build, name)(spark, sf001)
     assert stored.columns[-1] == "etl_at"
     assert stored.select("etl_at").distinct().count() == 1
     assert_matches_sql(stored.drop("etl_at"), duck_for(sf001), sql, name)
 
 
 def test_order_totals_mart_over_staged_orders(spark, sf001):
-    mart = pipeline.order_totals_mart(spark, sf001)
+    mart = build.order_totals_mart(spark, sf001)
     assert mart.columns == [
         "customer_id", "order_count", "total_amount", "avg_amount", "max_order_seq", "dbt_updated_at", "etl_at",
     ]
@@ -82,7 +82,7 @@ def test_order_totals_mart_over_staged_orders(spark, sf001):
 
 
 def test_customer_orders_mart_is_a_left_join(spark, sf001):
-    mart = pipeline.customer_orders_mart(spark, sf001)
+    mart = build.customer_orders_mart(spark, sf001)
     sql = """SELECT o.order_id, o.customer_id, c.customer_name, c.email, c.region, o.order_date, o.status, o.amount,
                     o.currency, o.updated_at
              FROM raw_orders o LEFT JOIN raw_customers c ON o.customer_id = c.customer_id"""
