@@ -23,11 +23,17 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, NULLs and exact distinct non-NULL values of every column, in one aggregate."""
+def column_profile(df: DataFrame, table_name: str, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    """Rows, NULLs and distinct non-NULL values of every column, in one aggregate.
+
+    Exact distinct counts make Spark expand each row once per column before the
+    shuffle; with ``exact=False`` each column keeps a HyperLogLog++ sketch
+    (relative error ``rsd``) instead, which stays one row per task.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.countDistinct(F.col(c)).alias(f"_d{i}")]
+        distinct = F.countDistinct(F.col(c)) if exact else F.approx_count_distinct(F.col(c), rsd)
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), distinct.alias(f"_d{i}")]
     wide = df.agg(*aggs)
     cells = [
         F.struct(

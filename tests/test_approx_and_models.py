@@ -181,3 +181,15 @@ def test_segments_cover_every_customer_once(spark, sf001):
              ORDER BY updated_at DESC NULLS LAST) rn FROM raw_orders WHERE order_id IS NOT NULL) WHERE rn = 1"""
     ).fetchall()[0][0]
     assert n == customers
+
+
+def test_approximate_profile_within_its_error(spark, sf001):
+    from lakeshore.plans.quality import column_profile
+    from lakeshore.sources import raw
+
+    orders = raw.raw_orders(spark, sf001)
+    exact = {r["column_name"]: r for r in column_profile(orders, "raw_orders").collect()}
+    approx = {r["column_name"]: r for r in column_profile(orders, "raw_orders", exact=False).collect()}
+    for c, r in exact.items():
+        assert approx[c]["rows"] == r["rows"] and approx[c]["null_count"] == r["null_count"]
+        assert abs(approx[c]["distinct_count"] - r["distinct_count"]) <= max(2, 0.05 * r["distinct_count"])
