@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stage_attempt_retries": eventlog.stage_attempt_retries,
     "app_run_summary": eventlog.app_run_summary,
     "slowest_tasks": eventlog.slowest_tasks,
+    "executor_busy_time": eventlog.executor_busy_time,
     "table_file_stats": files.table_file_stats,
     "small_file_report": files.small_file_report,
     "compaction_plan": files.compaction_plan,

@@ -69,6 +69,9 @@ def parse_events(log: DataFrame) -> DataFrame:
         ok(F.col("e.`Stage ID`")).alias("stage_id"),
         ok(F.col("e.`Stage Attempt ID`")).alias("stage_attempt_id"),
         ok(F.col("e.`Task Info`.`Task ID`")).alias("task_id"),
+        ok(F.col("e.`Task Info`.`Executor ID`")).alias("executor_id"),
+        ok(F.col("e.`Task Info`.`Launch Time`")).alias("launch_ms"),
+        ok(F.col("e.`Task Info`.`Finish Time`")).alias("finish_ms"),
         ok(F.col("e.`Task Info`.Failed")).alias("failed"),
         ok(F.col("e.`Task End Reason`.Reason")).alias("reason"),
         ok(F.col("e.`Task Metrics`").isNotNull()).alias("has_metrics"),
@@ -163,3 +166,22 @@ def slowest_tasks(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
         "app_id", F.col("rank").cast("int"), "task_id", "stage_id", "stage_attempt_id", "run_ms", "records_read",
         share.alias("run_share"),
     )
+
+
+def executor_busy_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job run and executor: tasks, busy time and the share of the run's task span it was busy.
+
+    Busy time sums Finish Time minus Launch Time of the executor's ended tasks;
+    the run's span runs from its first task launch to its last task finish. An
+    executor far below the others sat idle while a long task held the stage.
+    """
+    t = task_ends(parse_events(raw.event_log(spark, folder))).where(
+        F.col("launch_ms").isNotNull() & F.col("finish_ms").isNotNull()
+    )
+    per_exec = t.groupBy("app_id", "executor_id").agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum(F.col("finish_ms") - F.col("launch_ms")).alias("busy_ms")
+    )
+    span = t.groupBy("app_id").agg((F.max("finish_ms") - F.min("launch_ms")).alias("_span"))
+    j = per_exec.join(span, "app_id")
+    share = F.when(F.col("_span") > 0, F.col("busy_ms") / F.col("_span"))
+    return j.select("app_id", "executor_id", "tasks", "busy_ms", F.col("_span").alias("span_ms"), share.alias("busy_share"))
