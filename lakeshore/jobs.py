@@ -83,6 +83,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_raw_tables": loads.load_raw_tables,
     "marts_csv_export": loads.marts_csv_export,
     "key_skew_profile": skew.key_skew_profile,
+    "hot_customer_daily_share": skew.hot_customer_daily_share,
     "approx_hot_customers": skew.approx_hot_customers,
     "approx_distinct_customers_by_month": skew.approx_distinct_customers_by_month,
     "approx_amount_quantiles": skew.approx_amount_quantiles,

@@ -44,6 +44,7 @@ JOBS = {
     "sales_validation": build.sales_validation,
     "schema_conformance_report": quality.schema_conformance_report,
     "key_skew_profile": skew.key_skew_profile,
+    "hot_customer_daily_share": skew.hot_customer_daily_share,
 }
 
 
