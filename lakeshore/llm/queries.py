@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import byte_bpe, chat_examples, language_id, license_scan, personal_data
+from lakeshore.llm import byte_bpe, chat_examples, language_id, license_scan, packing, personal_data, vector_search
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -78,6 +78,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of highest inner product for every fiftieth vector."""
+    return vector_search.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 4,096 tokens."""
+    return packing.pack(read(spark, folder, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def chat_example_digests(turns: DataFrame) -> DataFrame:
     """Digests of all turns and of all trained replies, read back from the formatted examples of each conversation."""
     return chat_examples.summarise_conversations(chat_examples.format_examples(turns))
