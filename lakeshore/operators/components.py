@@ -1,11 +1,11 @@
 """Connected components of nodes linked through shared group keys.
 
-The graph is given as memberships (node, group): two nodes are linked when they
-share a group. Instead of emitting every pair of a group, which is quadratic in
-the group's size, labels travel node -> group -> node: each round a group takes
-the least label of its members and each node the least label of its groups.
-After as many rounds as the longest chain of groups, every node holds the least
-node id of its component. Each round cuts its lineage with ``checkpoint()``.
+The graph is given as memberships (node, group): two nodes are linked when they share a group. No
+pair of a group is ever emitted. Every node points to a node with a smaller or equal id, at first to
+itself. In each round every group takes the least pointer of its members, offers it to the members and
+to the nodes they point to, and every node then follows its pointer one step further. The distance that
+pointers span doubles, so the rounds grow with the logarithm of the longest chain. The rounds end
+when no pointer moves; each cuts its lineage with ``checkpoint()``.
 """
 
 from __future__ import annotations
@@ -14,26 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def components(memberships: DataFrame, node: str = "node", group: str = "group", max_rounds: int = 100) -> DataFrame:
+def components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """(node, component, size) for every node of ``memberships``; component is its least node id."""
-    m = memberships.select(F.col(node).alias("node"), F.col(group).alias("grp")).where(
-        F.col("node").isNotNull() & F.col("grp").isNotNull()
-    ).distinct()
-    labels = m.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        offered = m.join(group_label, "grp").groupBy("node").agg(F.min("glabel").alias("offer"))
-        nxt = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
-        ).checkpoint()
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias(node), F.col("label").alias("component"), "size"
+    members = (
+        memberships.select(F.col(node).alias("node"), F.col(group).alias("grp")).dropna().distinct().checkpoint()
     )
+    pointers = members.select("node").distinct().withColumn("to", F.col("node")).checkpoint()
+    moved = True
+    while moved:
+        held = members.join(pointers, "node")
+        least = held.groupBy("grp").agg(F.min("to").alias("least"))
+        offers = held.join(least, "grp").where(F.col("least") < F.col("to"))
+        offered = (
+            offers.select(F.explode(F.array("node", "to")).alias("node"), "least").groupBy("node").agg(F.min("least").alias("least"))
+        )
+        hooked = pointers.join(offered, "node", "left").select(
+            "node", F.least("to", F.coalesce("least", "to")).alias("to"), (F.col("least") < F.col("to")).alias("hooked")
+        )
+        further = hooked.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        stepped = hooked.join(further, "to").select(
+            "node", F.col("next").alias("to"), (F.coalesce("hooked", F.lit(False)) | (F.col("next") < F.col("to"))).alias("moved")
+        ).checkpoint()
+        moved = not stepped.where("moved").isEmpty()
+        pointers = stepped.drop("moved")
+    sizes = pointers.groupBy("to").agg(F.count(F.lit(1)).alias("size"))
+    return pointers.join(sizes, "to").select(F.col("node").alias(node), F.col("to").alias("component"), "size")

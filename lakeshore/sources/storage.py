@@ -10,7 +10,6 @@ removed by this library; retention is an operator's decision.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +19,17 @@ LAKEHOUSE_CONF = "lakeshore.lakehouse.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else one beside the warehouse's tables.
 
-    The setting is read from the session. Only a local session without one gets a
-    fresh private folder; a cluster session must name a shared one.
+    Both are folders that every executor reaches.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="lakeshore-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def lakehouse_root(spark: SparkSession) -> str:
@@ -59,6 +52,16 @@ def new_version() -> str:
     return f"v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def write_through(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate result under the lakehouse root and return what was stored.
+
+    Later steps then read it instead of computing it again, also after executors are lost.
+    """
+    path = f"{lakehouse_root(df.sparkSession)}/intermediate/{name}/{new_version()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def split_name(table: str) -> tuple[str, str]:
     layer, _, name = table.rpartition(".")
     return (layer.strip() or "staging"), name.strip()
