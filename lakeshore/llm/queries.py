@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import byte_bpe, chat_examples, language_id, license_scan, packing, personal_data, vector_search
+from lakeshore.llm import byte_bpe, chat_examples, exact_dedup, language_id, license_scan, packing, personal_data, vector_search
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -35,6 +35,16 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
     )
 
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are exact copies of others, an eighth of them arriving as a new batch."""
+    documents = read(spark, folder, "documents")
+    texts = exact_dedup.deduplicate(documents, remainder(F.col("doc_id"), 8) == 0)
+    groups = texts.select("digest", F.col("kept.doc_id").alias("keep_id"), F.col("copies").alias("group_size"))
+    return documents.select("doc_id", exact_dedup.digest(F.col("text")).alias("digest")).join(groups, "digest").select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
+    )
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """License mentions and notices of each document; the score is the share of its words inside them."""
     found = read(spark, folder, "documents").select("doc_id", license_scan.scanner()(F.col("text").cast("string")).alias("found"))
