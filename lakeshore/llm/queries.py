@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import byte_bpe, chat_examples, exact_dedup, language_id, license_scan, packing, personal_data, vector_search
+from lakeshore.llm import byte_bpe, chat_examples, exact_dedup, language_id, language_model, license_scan, packing, personal_data, vector_search
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -71,6 +71,13 @@ def language_predictions(spark: SparkSession, folder: str, sample_rows: int = 20
     return predicted.select("doc_id", "held_out", F.col("predicted.lang").alias("lang_pred"), "predicted.score")
 
 
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a model that never saw the held-out fifth of them."""
+    held_out = remainder(F.col("doc_id"), 5) == 1
+    scored = language_model.score(read(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts and places by the fixed rules, and all places with the tagger's."""
     find = personal_data.finder(personal_data.train_tagger())
