@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import byte_bpe, chat_examples, exact_dedup, language_id, language_model, license_scan, packing, personal_data, vector_search
+from lakeshore.llm import byte_bpe, chat_examples, exact_dedup, language_id, language_model, license_scan, near_duplicates, packing, personal_data, vector_search
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -105,6 +105,11 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     return packing.pack(read(spark, folder, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
 def chat_example_digests(turns: DataFrame) -> DataFrame:
     """Digests of all turns and of all trained replies, read back from the formatted examples of each conversation."""
     return chat_examples.summarise_conversations(chat_examples.format_examples(turns))
