@@ -35,8 +35,15 @@ MOST_MATCHES = 4
 #: Documents that share a shingle and are handled in one place; more are dealt out.
 TOGETHER = 20_000
 REMEMBERED = 1 << 19
+ARROW_SHARED = pa.schema(
+    [("token", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), ("at", pa.int32()), ("matches", pa.int32()), ("first_doc", pa.int64()), ("first_size", pa.int32()), ("first_at", pa.int32())]
+)
 SETS = "doc bigint, size int, digest binary, slice int, counts binary"
-PREFIXES = "token bigint, part int, doc bigint, size int, at int, matches int"
+#: Entries of the prefix index: which document has which shingle, and how many rarer ones before it.
+INDEX = "bucket int, tokens array<int>, parts array<int>, docs array<bigint>, sizes array<int>, ats array<int>, matches array<tinyint>"
+SHARED = "token bigint, doc bigint, size int, at int, matches int, first_doc bigint, first_size int, first_at int"
+#: Entries that lie in one bucket of the index, about.
+BUCKET = 500_000
 
 
 class WordHashes(dict):
@@ -123,38 +130,68 @@ def prefix_of(own: np.ndarray, frequency: np.ndarray, percent: int, typical: int
     return own[order[: shortest + more]], often[order[: shortest + more]], more + 1
 
 
-def prefixes(documents: DataFrame, frequency: Broadcast[np.ndarray], width: int, percent: int) -> DataFrame:
-    """PREFIXES rows: a document for each shingle of its prefix, `at` counting the rarer ones before it.
+def prefix_index(documents: DataFrame, frequency: Broadcast[np.ndarray], buckets: int, width: int, percent: int) -> DataFrame:
+    """INDEX rows: for each batch and bucket, entries of the documents' prefixes.
 
-    Of equal sets in one task only the first is listed. Shingles that very many documents share are dealt
-    out over parts.
+    A shingle's entries lie in one bucket, named by its hash; those of a shingle that very many documents
+    share are dealt out over parts, in neighbouring buckets. Of equal sets in one task only the first is listed.
     """
 
     def list_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, seen = Shingles(width), set()
         typical = int(np.median(frequency.value)) + 1
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], [], [], [], []]
+            found = []
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"].to_pylist()):
                 own = shingles.of(text)
                 if not len(own) or (digest := xxhash.xxh3_128_digest(own.tobytes())) in seen:
                     continue
                 seen.add(digest)
                 tokens, often, matches = prefix_of(own, frequency.value, percent, typical)
-                parts = (often - np.minimum(often, typical)) // TOGETHER + 1
-                part = np.where(parts > 1, xxhash.xxh32_intdigest(str(doc)) % parts.astype(np.int64), -1)
-                same = np.ones(len(tokens), np.int64)
-                for column, values in zip(columns, ((tokens >> np.uint64(16)).astype(np.int64), part, same * doc, same * len(own), np.arange(len(tokens)), same * matches)):
-                    column.append(values)
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-            arrays = [pa.array(np.concatenate(c) if c else [], k) for c, k in zip(columns, kinds)]
-            yield pa.RecordBatch.from_arrays(arrays, ["token", "part", "doc", "size", "at", "matches"])
-
-    return documents.mapInArrow(list_prefixes, PREFIXES)
-
-
-def overlap_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the (a, b) pairs whose sets reach the threshold."""
+                parts = (often - np.minimum(often, typical)).astype(np.int64) // TOGETHER + 1
+                part = np.where(parts > 1, xxhash.xxh32_intdigest(str(doc)) % parts + 1, 0)
+                found.append((tokens, part, np.full(len(tokens), doc), np.full(len(tokens), len(own)), np.arange(len(tokens)), np.full(len(tokens), matches)))
+            if not found:
+                continue
+            tokens, part, *others = map(np.concatenate, zip(*found))
+            bucket = ((tokens >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64) + part
+            bucket %= buckets
+            order = np.argsort(bucket, kind="stable")
+            held, starts = np.unique(bucket[order], return_index=True)
+            ends = pa.array([*starts.tolist(), len(order)], pa.int32())
+            short = (tokens & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int8())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(c[order], k)) for c, k in zip((short, part, *others), kinds)]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), *lists], ["bucket", "tokens", "parts", "docs", "sizes", "ats", "matches"])
+
+    return documents.mapInArrow(list_prefixes, INDEX)
+
+
+def shared_entries(index: DataFrame, buckets: int) -> DataFrame:
+    """SHARED rows: entries of shingles that several documents list, each with the one that has fewest rarer shingles."""
+
+    def pick(keys: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        token, part, doc, size, at, matches = (rows[c].combine_chunks().flatten().to_numpy() for c in ("tokens", "parts", "docs", "sizes", "ats", "matches"))
+        home = (keys[0].as_py() - part.astype(np.int64)) % buckets
+        token = home << 32 | token.view(np.uint32).astype(np.int64)
+        order = np.lexsort((doc, size, at, part, token))
+        token, part, doc, size, at, matches = (c[order] for c in (token, part, doc, size, at, matches))
+        new = np.append(True, (token[1:] != token[:-1]) | (part[1:] != part[:-1]))
+        starts = np.flatnonzero(new)
+        counts = np.diff(np.append(starts, len(token)))
+        first = np.repeat(starts, counts)
+        kept = (np.repeat(counts, counts) > 1) | (part > 0)
+        columns = (token, doc, size, at, matches, doc[first], size[first], at[first])
+        return pa.table([pa.array(c[kept]) for c in columns], ["token", "doc", "size", "at", "matches", "first_doc", "first_size", "first_at"]).cast(ARROW_SHARED)
+
+    return index.groupBy("bucket").applyInArrow(pick, SHARED)
+
+
+def overlap_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the (a, b) pairs whose sets reach the threshold. Only the documents in pairs are read as sets."""
+    pairs = write_through(pairs, "candidate_pairs")
+    compared = write_through(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "compared")
+    sets = write_through(shingle_sets(texts.join(compared, "doc").dropDuplicates(["doc"]), width), "compared_sets")
 
     @F.arrow_udf("boolean")
     def link(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -202,25 +239,20 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     same = write_through(sizes.join(copies, "digest").select("doc", "group"), "equal_sets")
 
     frequency = spark.sparkContext.broadcast(total_counts(described))
-    listed = prefixes(texts.where("doc is not null"), frequency, width, percent)
-    here = F.expr("count(1) over (partition by token, part)")
-    first = F.expr("min(struct(at, size, doc)) over (partition by token, part)")
-    shared = write_through(listed.select("*", here.alias("n"), first.alias("first")).where("n > 1 or part >= 0").drop("n"), "shared_prefixes")
-    compared = shared.select("doc").distinct()
-    sets = write_through(shingle_sets(texts.join(compared, "doc").dropDuplicates(["doc"]), width), "compared_sets")
-
-    smaller, larger = F.least("size", "first.size"), F.greatest("size", "first.size")
+    buckets = (sizes.agg(F.sum("size")).first()[0] or 0) * (100 - percent) // (100 * BUCKET) + 1
+    index = prefix_index(texts.where("doc is not null"), frequency, buckets, width, percent)
+    shared = write_through(shared_entries(index, buckets), "shared_prefixes")
     to_first = (
-        shared.where((F.col("doc") != F.col("first.doc")) & (100 * smaller >= percent * larger))
-        .where(F.least(F.col("size") - F.col("at"), F.col("first.size") - F.col("first.at")) >= least_overlap(F.col("size"), F.col("first.size"), percent))
-        .select(F.col("doc").alias("a"), F.col("first.doc").alias("b"))
+        shared.where((F.col("doc") != F.col("first_doc")) & (100 * F.least("size", "first_size") >= percent * F.greatest("size", "first_size")))
+        .where(F.least(F.col("size") - F.col("at"), F.col("first_size") - F.col("first_at")) >= least_overlap(F.col("size"), F.col("first_size"), percent))
+        .select(F.col("doc").alias("a"), F.col("first_doc").alias("b"))
         .distinct()
     )
-    links = write_through(overlap_pairs(to_first, sets, percent), "first_links")
+    links = write_through(overlap_pairs(to_first, texts, width, percent), "first_links")
     groups = same.unionByName(links.select(F.col("a").alias("doc"), F.col("b").alias("group"))).unionByName(links.select(F.col("b").alias("doc"), F.col("b").alias("group")))
     found = write_through(linked(groups), "first_components")
 
-    more = write_through(overlap_pairs(open_pairs(shared, found, percent), sets, percent), "later_links")
+    more = write_through(overlap_pairs(open_pairs(shared, found, percent), texts, width, percent), "later_links")
     merged = linked(
         found.select("doc", F.col("component").alias("group"))
         .unionByName(more.select(F.col("a").alias("doc"), F.col("b").alias("group")))
