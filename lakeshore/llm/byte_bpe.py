@@ -83,6 +83,16 @@ class PieceIds(dict):
         return ids
 
 
+_latest: list[PieceIds] = []
+
+
+def worker_piece_ids(ranks: dict[bytes, int]) -> PieceIds:
+    """The worker's merged pre-tokens, kept from task to task as long as the vocabulary is the same."""
+    if not _latest or _latest[0].ranks is not ranks:
+        _latest[:] = [PieceIds(ranks)]
+    return _latest[0]
+
+
 def encode_texts(texts: list[str], piece_ids: PieceIds) -> list[bytes]:
     """The ids of each text, as bytes."""
     out: list[bytes] = []
@@ -127,7 +137,7 @@ class Vocabulary:
 def encoder(ranks: Broadcast[dict[bytes, int]]) -> Callable[[Column], Column]:
     @F.arrow_udf(ENCODED)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece_ids = PieceIds(ranks.value)
+        piece_ids = worker_piece_ids(ranks.value)
         sizes = token_bytes(ranks.value)[1]
         for batch in batches:
             encoded = encode_texts(batch.to_pylist(), piece_ids)

@@ -21,7 +21,7 @@ from lakeshore.llm.fuse_filter import FuseFilter
 from lakeshore.sources.storage import write_through
 
 #: Digests in a bucket, about: what one filter holds.
-BUCKET = 8192
+BUCKET = 2048
 FILTER = "bucket int, seed int, segment int, cells binary"
 
 

@@ -18,7 +18,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,9 @@ from lakeshore.sources.storage import write_through
 TOKENS = "key bigint, queue string, part int, before bigint, ids array<int>"
 PIECES = "key bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 #: Distinct words whose ids a worker keeps between batches.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
+#: Parts words that are encoded together; its own id shows where each ends.
+BETWEEN = "\x02"
 
 
 class WordTokens:
@@ -43,22 +45,42 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words, many at a time."""
+        alone = [w for w in words if BETWEEN.encode() in w]
+        words = [w for w in words if BETWEEN.encode() not in w]
+        groups = [words[i : i + 100] for i in range(0, len(words), 100)]
+        for at in range(0, len(groups), 100):
+            texts = [f" {BETWEEN} ".join(w.decode() for w in g) for g in groups[at : at + 100]]
+            for group, encoded in zip(groups[at : at + 100], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(encoded.ids, np.int32)
+                ends = [*np.flatnonzero(ids == self.between).tolist(), len(ids)]
+                content, start = ids.tobytes(), 0
+                for word, end in zip(group, ends):
+                    self.known[word] = content[4 * start : 4 * end]
+                    start = end + 1
+        for word in alone:
+            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.int32).tobytes()
+
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of each text and the end token."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        split = [(t or "").encode().split() for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update(zip(part, [np.array(e.ids, np.int32).tobytes() for e in encoded]))
+        split = [(t or "").encode().lower().split() for t in texts]  # the tokenizer ignores case, too
+        self.learn(list(set().union(*split) - self.known.keys()))
         last = np.array([end], np.int32).tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), last]), np.int32) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The worker's encoder, which keeps what it knows from task to task."""
+    return WordTokens(tokenizer_json)
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Which tokens of which queue every sequence holds; totals are the queues' tokens."""
@@ -139,7 +161,7 @@ def tokenize(documents: DataFrame, tokenizer: str, key: str, text: str, source:
         content = documents.sparkSession.sparkContext.broadcast(file.read())  # the size of the tokenizer's file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, sent = WordTokens(content.value), TaskContext.get().partitionId(), {}
+        words, part, sent = word_tokens(content.value), TaskContext.get().partitionId(), {}
         for batch in batches:
             ids = words.encode(batch["text"].to_pylist(), end)
             before = []
