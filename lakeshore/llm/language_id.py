@@ -161,9 +161,10 @@ def training_sample(documents: DataFrame, text: str, language: str, sample_rows:
     return [(row.text, row.language) for row in picked.collect()]
 
 
-#: Distinct words whose sums a worker keeps between batches, and words that the network reads at once.
+#: Distinct words whose sums a worker keeps, words that the network reads at once, and texts split at once.
 REMEMBERED = 1 << 19
 ROWS = 4096
+TEXTS = 2000
 
 
 @dataclass
@@ -209,22 +210,23 @@ def predictor(network: Network) -> Callable[[Column], Column]:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sums = WordSums(network)
         for batch in batches:
-            if len(sums.places) > REMEMBERED:
-                sums = WordSums(network)
-            texts = batch.to_pylist()
-            runs = [letter_runs(t) if t and any(map(str.isalpha, t)) else [] for t in texts]
-            rows = sums.rows([w for r in runs for w in r])
-            ends = np.cumsum([len(r) for r in runs])
             languages, scores = [], []
-            for run, end in zip(runs, ends.tolist()):
-                if not run or not network.languages:
-                    languages.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                pooled = sums.table[rows[end - len(run) : end]].sum(0, dtype=np.float64)
-                best = int(pooled[:-1].argmax())
-                languages.append(network.languages[best])
-                scores.append(min(1.0, float(pooled[best] / pooled[-1])))
+            for at in range(0, len(batch), TEXTS):
+                if len(sums.places) > REMEMBERED:
+                    sums = WordSums(network)
+                runs = [letter_runs(t) if t and any(map(str.isalpha, t)) else [] for t in batch.slice(at, TEXTS).to_pylist()]
+                rows = sums.rows([w for r in runs for w in r])
+                end = 0
+                for run in runs:
+                    end += len(run)
+                    if not run or not network.languages:
+                        languages.append(UNKNOWN)
+                        scores.append(0.0)
+                        continue
+                    pooled = sums.table[rows[end - len(run) : end]].sum(0, dtype=np.float64)
+                    best = int(pooled[:-1].argmax())
+                    languages.append(network.languages[best])
+                    scores.append(min(1.0, float(pooled[best] / pooled[-1])))
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return predict
