@@ -31,7 +31,7 @@ from lakeshore.sources.storage import write_through
 TOKENS = "key bigint, queue string, part int, before bigint, ids array<int>"
 PIECES = "key bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 #: Distinct words whose ids a worker keeps, and texts that it splits at once.
-REMEMBERED = 1 << 20
+REMEMBERED = 700_000
 TEXTS = 500
 #: Parts words that are encoded together; its own id shows where each ends.
 BETWEEN = "\x02"
