@@ -214,12 +214,12 @@ def predictor(network: Network) -> Callable[[Column], Column]:
             for at in range(0, len(batch), TEXTS):
                 if len(sums.places) > REMEMBERED:
                     sums = WordSums(network)
-                runs = [letter_runs(t) if t and any(map(str.isalpha, t)) else [] for t in batch.slice(at, TEXTS).to_pylist()]
+                runs = [letter_runs(t) if t and network.languages and any(map(str.isalpha, t)) else [] for t in batch.slice(at, TEXTS).to_pylist()]
                 rows = sums.rows([w for r in runs for w in r])
                 end = 0
                 for run in runs:
                     end += len(run)
-                    if not run or not network.languages:
+                    if not run:
                         languages.append(UNKNOWN)
                         scores.append(0.0)
                         continue
