@@ -23,12 +23,10 @@ def to_millis(col: Column | str, mode: str = "round") -> Column:
     """
     micros = F.unix_micros(_c(col))
     if mode == "round":
-        millis = F.floor((micros + F.lit(500)) / F.lit(1000))
-    elif mode == "truncate":
-        millis = F.floor(micros / F.lit(1000))
-    else:
+        micros = micros + 500
+    elif mode != "truncate":
         raise ValueError(f"unknown mode {mode!r}")
-    return F.timestamp_millis(millis.cast("long"))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(1000)))
 
 
 def utc_wall_time(col: Column | str) -> Column:

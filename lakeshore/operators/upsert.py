@@ -5,11 +5,9 @@ row is kept. ``merge_batches`` applies any number of ordered batches in one pass
 a row from a later batch always wins, and within one batch the greatest row by the
 ordering wins, which is the same as applying the batches one after another.
 
-Both count the (reduced) source first. A source of at most ``broadcast_rows`` rows
-is broadcast, so the target is filtered and rewritten where it lies, without
-being shuffled. A larger source takes a shuffle on the key instead: an anti-join
-for ``upsert``, and one keyed aggregate over target and source for
-``merge_batches``.
+Neither depends on the size of the batch: ``upsert`` is an anti-join and
+``merge_batches`` one keyed aggregate over target and source. Spark picks the join
+strategy from the sizes it measures.
 """
 
 from __future__ import annotations
@@ -21,8 +19,6 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.latest import latest_by
 
-BROADCAST_ROWS = 1_000_000
-
 
 class MergeKeyError(ValueError):
     """The source of a merge has a NULL or repeated key."""
@@ -54,16 +50,12 @@ def assert_mergeable(source: DataFrame, keys: Sequence[str]) -> dict:
     return stats
 
 
-def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True, broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
     """Source rows replace target rows with the same key; new keys are inserted."""
     keys = list(keys)
-    rows = assert_mergeable(source, keys)["rows"] if check else None
-    src_keys = source.select(*keys)
-    if rows is not None and rows <= broadcast_rows:
-        src_keys = F.broadcast(src_keys)
-    kept = target.join(src_keys, keys, "left_anti")
+    if check:
+        assert_mergeable(source, keys)
+    kept = target.join(source.select(*keys), keys, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -73,7 +65,6 @@ def merge_batches(
     keys: Sequence[str],
     order: Sequence[str],
     batch_col: str = "batch_id",
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Apply ordered batches to ``current`` in one pass; rows keep the batch that wrote them.
 
@@ -85,20 +76,5 @@ def merge_batches(
     cols = [c for c in current.columns if c != batch_col]
     cur = current.select(*cols, (F.col(batch_col) if batch_col in current.columns else F.lit(None)).cast("long").alias(batch_col))
     ordering = [batch_col] + [c for c in order if c != batch_col]
-    rest = [c for c in cols if c not in keys and c not in ordering]
     src = latest_by(batches.select(*cols, F.col(batch_col).cast("long")), keys, ordering, drop_null_keys=False)
-    rows = src.count()
-    if rows > broadcast_rows:
-        return latest_by(cur.unionByName(src), keys, ordering, drop_null_keys=False)
-
-    rank = F.struct(*ordering, *rest)
-    small = F.broadcast(src.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], rank.alias("_s")))
-    on = [cur[k] == small[f"_k{i}"] for i, k in enumerate(keys)]
-    contested = cur.select(*keys, rank.alias("_t")).join(small, on, "inner")
-    # Keys whose source row is strictly greater replace the target row; on every
-    # other contested key (older batch, or an identical replay) the target stays.
-    src_wins = F.broadcast(contested.where(F.col("_s") > F.col("_t")).select(*keys))
-    target_stays = F.broadcast(contested.where(~(F.col("_s") > F.col("_t"))).select(*keys))
-    kept = cur.join(src_wins, keys, "left_anti")
-    added = src.join(target_stays, keys, "left_anti")
-    return kept.unionByName(added.select(*cur.columns))
+    return latest_by(cur.unionByName(src), keys, ordering, drop_null_keys=False)

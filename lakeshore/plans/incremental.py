@@ -116,8 +116,17 @@ class IncrementalOrders:
         return self.spark.read.parquet(path).join(runs, "run_id", "left_semi")
 
     def quarantine(self) -> DataFrame:
-        """Update rows with a NULL order_id, with their batch_id, from committed runs."""
-        return self._committed(f"{self.base}/quarantine")
+        """Update rows with a NULL order_id, with their batch_id, from committed runs.
+
+        A batch that several streams or loads have read counts as the first one read it.
+        """
+
+        def source(run_id):
+            return F.regexp_replace(run_id, "-epoch-[0-9]+$", "")
+
+        first = self.log().groupBy("batch_id").agg(F.min_by(source(F.col("run_id")), "seq").alias("source"))
+        rows = self._committed(f"{self.base}/quarantine").withColumn("source", source(F.col("run_id")))
+        return rows.join(first, ["batch_id", "source"], "left_semi").drop("source")
 
     def check_results(self) -> DataFrame:
         return self._committed(f"{self.base}/check_results")

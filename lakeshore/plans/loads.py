@@ -93,6 +93,10 @@ def write_csv(df: DataFrame, path: str) -> int:
 
     Meant for stored tables, whose row count Spark takes from file metadata.
     """
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    marked = df.where(F.greatest(F.lit(False), F.lit(False), *[F.col(c).eqNullSafe(CSV_OPTIONS["nullValue"]) for c in texts]))
+    if not marked.isEmpty():
+        raise ValueError(f"a text equals {CSV_OPTIONS['nullValue']}, which stands for NULL in the file")
     rows = df.count()
     df.write.options(**CSV_OPTIONS).csv(path)
     return rows

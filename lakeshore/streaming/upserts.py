@@ -1,8 +1,9 @@
 """Merge order update batches into the current-orders table as they arrive.
 
 The stream's progress lives in its checkpoint; each micro-batch is merged by
-``IncrementalOrders.merge_rows`` under the run id ``epoch-<id>``, so a
-micro-batch replayed after a failure is recognized as committed and skipped.
+``IncrementalOrders.merge_rows`` under a run id made of the checkpoint's own id and
+the micro-batch's number, so a micro-batch replayed after a failure is recognized
+as committed and skipped, while a stream with a new checkpoint is a new one.
 Quarantined NULL-key rows go to the table's quarantine folder.
 """
 
@@ -15,11 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeshore.plans.incremental import IncrementalOrders
 
 
-def _merge_epoch(store: IncrementalOrders, query_name: str):
+def _merge_epoch(store: IncrementalOrders, checkpoint: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        # Spark writes the stream's id to the checkpoint before the first micro-batch.
+        stream = store.spark.read.json(f"{checkpoint}/metadata").first()["id"]
         ids = sorted(r["batch_id"] for r in batch.select("batch_id").distinct().collect())
         if ids:
-            store.merge_rows(batch, f"{query_name}-epoch-{epoch_id}", ids)
+            store.merge_rows(batch, f"{stream}-epoch-{epoch_id}", ids)
 
     return apply
 
@@ -28,7 +31,7 @@ def start_merge_stream(
     store: IncrementalOrders, updates: DataFrame, checkpoint: str, query_name: str = "orders_upsert", available_now: bool = True
 ) -> StreamingQuery:
     """Start merging the streaming ``updates`` into ``store``; the table must exist."""
-    writer = updates.writeStream.foreachBatch(_merge_epoch(store, query_name)).option("checkpointLocation", checkpoint)
+    writer = updates.writeStream.foreachBatch(_merge_epoch(store, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.queryName(query_name).start()
 

@@ -1,131 +1,52 @@
 """Daily order-change counts over the update stream, with a one-day watermark.
 
-Rows are placed in UTC calendar-day windows of ``updated_at``. Before micro-batch
-b the watermark is the greatest event time of all earlier micro-batches minus
-the delay (none before the first); a row whose window ends at or before it is
-dropped as late. A window is written out once, when the watermark passes its
-end; windows still open when the stream stops are part of the final report.
-
-Spark's built-in stateful operators filter late rows with the watermark of the
-micro-batch before (so the first micro-batch after a jump keeps rows the rule
-above drops). To apply the rule exactly, each micro-batch is processed with
-``foreachBatch``: the open windows and the greatest event time are kept as a
-small state table per committed epoch, next to the stream's checkpoint. An epoch
-replayed after a restart finds its commit and is skipped.
+Rows fall in UTC calendar-day windows of ``updated_at``. A row is late, and dropped, when its window
+ends at or before the greatest event time of all earlier micro-batches minus 24 hours. Spark keeps the
+open windows and the watermark in the stream's checkpoint. Each micro-batch writes the windows that it
+changed; the report holds the newest state of each.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 REPORT_SCHEMA = "window_start timestamp, window_end timestamp, changes long, amount double"
-# state_path: the folder of the epoch's windows; emitted_path: the attempt that wrote it.
-COMMIT_SCHEMA = "epoch long, max_event_time timestamp, state_path string, emitted_path string"
-REPORT_COLUMNS = ["window_start", "window_end", "changes", "amount"]
-
-
-class DailyChanges:
-    """State and output folders of one daily-change stream."""
-
-    def __init__(self, spark: SparkSession, base: str, delay: dt.timedelta = dt.timedelta(hours=24)):
-        self.spark = spark
-        self.base = base.rstrip("/")
-        self.delay = delay
-        self.commit_path = f"{self.base}/commits"
-        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(self.commit_path)
-        # The commit log grows by one row per epoch: it is queried, and only its
-        # newest row is kept in memory.
-        newest = self.commits().orderBy(F.col("epoch").desc()).limit(1).collect()
-        self._newest = newest[0].asDict() if newest else None
-
-    def commits(self) -> DataFrame:
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
+#: With chained stateful operators allowed, Spark judges lateness by the watermark of one micro-batch earlier.
+CHAINED = "spark.sql.streaming.statefulOperator.allowMultiple"
 
-    def _last(self) -> dict | None:
-        return self._newest
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], REPORT_SCHEMA)
+def daily_changes(updates: DataFrame) -> DataFrame:
+    timed = updates.where(F.col("updated_at").isNotNull()).withWatermark("updated_at", "24 hours")
+    counted = timed.groupBy(F.window("updated_at", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("changes"), F.sum("amount").alias("amount"))
+    return counted.select(F.col("day.start").alias("window_start"), F.col("day.end").alias("window_end"), "changes", "amount")
 
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        if self._newest is not None and epoch_id <= self._newest["epoch"]:
-            return
-        batch = batch.persist()
-        try:
-            self._process(batch, epoch_id)
-        finally:
-            batch.unpersist()
 
-    def _process(self, batch: DataFrame, epoch_id: int) -> None:
-        last = self._last()
-        seen = last["max_event_time"] if last else None
-        watermark = seen - self.delay if seen else None
-        timed = batch.where(F.col("updated_at").isNotNull()).select(
-            F.window("updated_at", "1 day").alias("w"), "updated_at", "amount"
-        )
-        batch_max = timed.agg(F.max("updated_at")).first()[0]
-        kept = timed if watermark is None else timed.where(F.col("w.end") > F.lit(watermark).cast("timestamp"))
-        partial = kept.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
-            F.count(F.lit(1)).alias("changes"), F.sum("amount").alias("amount")
-        )
-        held = self._read(last["state_path"]) if last else self._empty()
-        merged = held.unionByName(partial).groupBy("window_start", "window_end").agg(
-            F.sum("changes").cast("long").alias("changes"), F.sum("amount").alias("amount")
-        )
-        newest = max([t for t in (seen, batch_max) if t is not None], default=None)
-        new_mark = newest - self.delay if newest else None
-        done = F.lit(False) if new_mark is None else F.col("window_end") <= F.lit(new_mark).cast("timestamp")
-        attempt = uuid.uuid4().hex[:12]
-        tag = f"{self.base}/windows/epoch={epoch_id}/attempt={attempt}"
-        # One pass writes both sides: finished windows under done=true, open ones under done=false.
-        merged.withColumn("done", done).write.partitionBy("done").parquet(tag)
-        row = {"epoch": epoch_id, "max_event_time": newest, "state_path": tag, "emitted_path": attempt}
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
-        self._newest = row
+def start_daily_changes(spark: SparkSession, updates: DataFrame, base: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start counting; changed windows go to ``base``, one folder per micro-batch."""
 
-    def _windows(self) -> DataFrame:
-        schema = REPORT_SCHEMA + ", epoch long, attempt string, done boolean"
-        return self.spark.read.schema(schema).option("basePath", f"{self.base}/windows").parquet(f"{self.base}/windows")
+    def write(changed: DataFrame, epoch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{base}/epoch={epoch}")
 
-    def _read(self, tag: str) -> DataFrame:
-        """Open windows written by one committed epoch."""
-        df = self.spark.read.schema(REPORT_SCHEMA + ", done boolean").parquet(tag)
-        return df.where(~F.col("done")).drop("done")
-
-    def emitted(self) -> DataFrame:
-        """Windows written out so far, each once."""
-        if self._newest is None:
-            return self._empty()
-        # Only attempts named by a commit count; a stopped attempt's files are ignored.
-        committed = self.commits().select("epoch", F.col("emitted_path").alias("attempt"))
-        done = self._windows().where(F.col("done")).join(committed, ["epoch", "attempt"], "left_semi")
-        return done.select(*REPORT_COLUMNS)
-
-    def open_windows(self) -> DataFrame:
-        last = self._last()
-        return self._read(last["state_path"]) if last else self._empty()
-
-    def report(self) -> DataFrame:
-        """Every window with a kept row: those written out and those still open."""
-        return self.emitted().unionByName(self.open_windows()).select(*REPORT_COLUMNS)
+    writer = daily_changes(updates).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    before = spark.conf.get(CHAINED)
+    spark.conf.set(CHAINED, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(CHAINED, before)
 
 
-def start_daily_changes(
-    spark: SparkSession, updates: DataFrame, base: str, checkpoint: str, available_now: bool = True
-) -> tuple[StreamingQuery, DailyChanges]:
-    job = DailyChanges(spark, base)
-    writer = updates.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(), job
+def report(spark: SparkSession, base: str) -> DataFrame:
+    """Every window with a counted row."""
+    changed = spark.read.schema(REPORT_SCHEMA + ", epoch long").parquet(base)
+    newest = changed.groupBy("window_start").agg(F.max_by(F.struct("window_end", "changes", "amount"), "epoch").alias("w"))
+    return newest.select("window_start", "w.window_end", "w.changes", "w.amount")
 
 
 def daily_change_report(spark: SparkSession, updates: DataFrame, base: str, checkpoint: str) -> DataFrame:
     """Run the stream over everything available, then return the report."""
-    query, job = start_daily_changes(spark, updates, base, checkpoint)
-    query.awaitTermination()
-    return job.report()
+    start_daily_changes(spark, updates, base, checkpoint).awaitTermination()
+    return report(spark, base)

@@ -127,3 +127,18 @@ def assert_matches_sql(spark_df, con: duckdb.DuckDBPyConnection, sql: str, conte
     )
     expected = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
     assert_rows_equal(rows_of(spark_df), expected, context)
+
+
+def skewed_orders(spark, n):
+    """Made-up staged orders: two of three rows belong to one customer, the others to every 37th id."""
+    from pyspark.sql import functions as F
+
+    return spark.range(n).select(
+        F.format_string("T%07d", "id").alias("order_id"),
+        F.when(F.col("id") % 3 > 0, "busy").otherwise(F.format_string("quiet-%d", F.col("id") % 37)).alias("customer_id"),
+        F.to_date(F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 50 * 86_400)).alias("order_date"),
+        F.element_at(F.array(F.lit("pending"), F.lit("completed")), (F.col("id") % 2 + 1).cast("int")).alias("status"),
+        ((F.col("id") * 31 % 977) / 4).alias("amount"),
+        F.lit("EUR").alias("currency"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id")).alias("updated_at"),
+    )

@@ -193,3 +193,12 @@ def test_approximate_profile_within_its_error(spark, sf001):
     for c, r in exact.items():
         assert approx[c]["rows"] == r["rows"] and approx[c]["null_count"] == r["null_count"]
         assert abs(approx[c]["distinct_count"] - r["distinct_count"]) <= max(2, 0.05 * r["distinct_count"])
+
+
+def test_components_of_a_long_chain(spark):
+    from lakeshore.operators.components import components
+
+    # Group i links nodes i and i + 1, with ids in an order unlike the chain's.
+    links = spark.range(300).select(F.explode(F.array("id", F.col("id") + 1)).alias("at"), F.col("id").alias("group"))
+    got = components(links.select((F.col("at") * 7919 % 1009).alias("node"), "group")).agg(F.countDistinct("component"), F.min("component"), F.count("node")).first()
+    assert tuple(got) == (1, min(i * 7919 % 1009 for i in range(301)), 301)

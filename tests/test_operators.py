@@ -14,7 +14,7 @@ from lakeshore.operators.latest import latest_by
 from lakeshore.operators.sequence import sequence_rows
 from lakeshore.operators.upsert import MergeKeyError, merge_batches, upsert
 from lakeshore.plans import models
-from tests.conftest import assert_rows_equal, plan_text, rows_of
+from tests.conftest import assert_rows_equal, plan_text, rows_of, skewed_orders
 
 UTC = dt.timezone.utc
 
@@ -96,12 +96,11 @@ def test_summary_lists_failed_checks_sorted(spark):
     assert (s["test_count"], s["tests_passed"], s["failed_checks"]) == (3, 1, "not_null_m_n; unique_m_k")
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
-def test_upsert_replaces_inserts_and_is_idempotent(spark, broadcast_rows):
+def test_upsert_replaces_inserts_and_is_idempotent(spark):
     target = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
     source = spark.createDataFrame([("b", 20), ("d", 4)], "k string, v int")
-    once = upsert(target, source, ["k"], broadcast_rows=broadcast_rows)
-    twice = upsert(once, source, ["k"], broadcast_rows=broadcast_rows)
+    once = upsert(target, source, ["k"])
+    twice = upsert(once, source, ["k"])
     expect = {("a", 1), ("b", 20), ("c", 3), ("d", 4)}
     assert set(map(tuple, once.collect())) == expect == set(map(tuple, twice.collect()))
 
@@ -113,13 +112,12 @@ def test_upsert_rejects_null_or_repeated_keys(spark, bad):
         upsert(target, spark.createDataFrame(bad, "k string, v int"), ["k"])
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
-def test_merge_batches_equals_one_batch_at_a_time(spark, broadcast_rows):
+def test_merge_batches_equals_one_batch_at_a_time(spark):
     cur = spark.createDataFrame([("a", 1, None), ("b", 5, None)], "k string, v int, batch_id long")
     b1 = spark.createDataFrame([("a", 9, 1), ("c", 1, 1), ("c", 2, 1)], "k string, v int, batch_id long")
     b2 = spark.createDataFrame([("a", 0, 2)], "k string, v int, batch_id long")
     def m(c, b):
-        return merge_batches(c, b, ["k"], ["v"], broadcast_rows=broadcast_rows)
+        return merge_batches(c, b, ["k"], ["v"])
 
     all_at_once = m(cur, b1.unionByName(b2))
     step = m(m(cur, b1), b2)
@@ -130,17 +128,22 @@ def test_merge_batches_equals_one_batch_at_a_time(spark, broadcast_rows):
     assert rows(all_at_once) == rows(step) == rows(replay) == [("a", 0), ("b", 5), ("c", 2)]
 
 
-def test_small_merge_does_not_shuffle_the_target(spark):
-    cur = spark.range(0, 1000).selectExpr("cast(id as string) as k", "cast(id as int) as v", "cast(null as long) as batch_id")
-    batch = spark.createDataFrame([("5", 9, 1), ("new", 1, 1)], "k string, v int, batch_id long")
-    plan = plan_text(merge_batches(cur, batch, ["k"], ["v"]))
-    target_side = [line for line in plan.splitlines() if "Range (0, 1000" in line]
-    assert target_side and "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+def test_merge_reads_the_target_once_and_keeps_one_row_per_key(spark):
+    cur = spark.createDataFrame([("a", 1, None), ("a", 3, None), ("b", 2, None)], "k string, v int, batch_id long")
+    merged = merge_batches(cur, spark.createDataFrame([("b", 9, 1)], "k string, v int, batch_id long"), ["k"], ["v"])
+    assert sorted(map(tuple, merged.select("k", "v").collect())) == [("a", 3), ("b", 9)]
+    large = spark.range(0, 1000).selectExpr("cast(id as string) as k", "cast(id as int) as v", "cast(null as long) as batch_id")
+    assert plan_text(merge_batches(large, cur, ["k"], ["v"])).count("Range (0, 1000") == 1
+
+
+def test_to_millis_is_exact_for_far_dates(spark):
+    got = spark.sql("select timestamp_micros(9100000000000499) t, timestamp_micros(9100000000000500) u, timestamp_micros(-1501) v")
+    rounded = got.select(*[F.unix_micros(timestamps.to_millis(c)) for c in "tuv"]).first()
+    assert tuple(rounded) == (9100000000000000, 9100000000001000, -2000)
 
 
 def test_ranged_sequence_matches_window_on_a_hot_key(spark):
-    gen = models.generate_orders(spark, 20_000, amount=lambda i: (i * 7919 + 13) % 50001 / 100)
+    gen = skewed_orders(spark, 20_000)
     rows = gen.select("order_id", "customer_id", "order_date", "amount")
     a = sequence_rows(rows, ["customer_id"], ["order_date", "amount", "order_id"], method="ranged", slices=16)
     b = sequence_rows(rows, ["customer_id"], ["order_date", "amount", "order_id"], method="window")
@@ -174,24 +177,8 @@ def test_ranged_global_rank_with_descending_order(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_generated_orders_follow_the_rules(spark):
-    gen = models.generate_orders(spark, 100_000, amount=lambda i: (i * 7919 + 13) % 50001 / 100)
-    stats = gen.agg(
-        F.countDistinct("customer_id").alias("customers"),
-        F.count_if(F.col("customer_id") == models.HOT_CUSTOMER).alias("hot"),
-        F.count_if(F.col("status") == "completed").alias("completed"),
-        F.min("order_date").alias("first"),
-        F.max("order_date").alias("last"),
-        F.min(F.unix_seconds("updated_at")).alias("first_stamp"),
-    ).first()
-    assert (stats["customers"], stats["hot"], stats["completed"]) == (51, 95_000, 33_334)
-    assert (stats["first"], stats["last"]) == (dt.date(2024, 1, 1), dt.date(2024, 12, 30))
-    assert stats["first_stamp"] == 1704042000
-    assert gen.where(F.col("customer_id") == "C20").count() == 100
-
-
 def test_both_forms_of_the_orders_mart_agree(spark):
-    gen = models.generate_orders(spark, 30_000, amount=lambda i: (i * 7919 + 13) % 50001 / 100)
+    gen = skewed_orders(spark, 30_000)
     plain = models.order_totals(gen, stamps=False)
     windowed = models.order_totals(gen, with_window=True, stamps=False)
     assert_rows_equal(rows_of(windowed), rows_of(plain), "orders mart forms")
@@ -202,17 +189,17 @@ def test_hand_checked_sample_orders(spark):
     # Made-up orders whose totals are worked out by hand.
     orders = spark.createDataFrame(
         [
-            ("O001", "C001", dt.date(2024, 1, 1), "completed", 299.90, "USD", None),
-            ("O002", "C002", dt.date(2024, 1, 2), "completed", 249.95, "USD", None),
-            ("O003", "C003", dt.date(2024, 1, 3), "pending", 89.97, "USD", None),
-            ("O004", "C001", dt.date(2024, 1, 4), "cancelled", 150.00, "USD", None),
-            ("O005", "C004", dt.date(2024, 1, 5), "completed", 420.50, "USD", None),
+            ("T1", "east", dt.date(2025, 6, 2), "pending", 12.5, "EUR", None),
+            ("T2", "east", dt.date(2025, 6, 2), "pending", 7.25, "EUR", None),
+            ("T3", "west", None, None, None, None, None),
+            ("T4", "east", dt.date(2025, 5, 9), "completed", -1.75, "USD", None),
         ],
         schemas.RAW_ORDERS,
     )
     got = {r["customer_id"]: r for r in models.order_totals(orders, stamps=False).collect()}
-    assert got["C001"]["order_count"] == 2 and got["C001"]["max_order_seq"] == 2
-    assert got["C001"]["total_amount"] == pytest.approx(449.90) and got["C001"]["avg_amount"] == pytest.approx(224.95)
+    assert got["east"]["order_count"] == 3 and got["east"]["max_order_seq"] == 3
+    assert got["east"]["total_amount"] == pytest.approx(18.0) and got["east"]["avg_amount"] == pytest.approx(6.0)
+    assert got["west"]["order_count"] == 1 and got["west"]["total_amount"] is None
     amounts = spark.createDataFrame([("x", 10.0), ("x", None)], "customer_id string, amount double").withColumn(
         "order_date", F.lit(None).cast("date")
     )

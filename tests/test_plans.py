@@ -19,10 +19,9 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
         lambda s, f: models.stage_raw_orders(raw.raw_orders(s, f)),
         lambda s, f: models.stage_customers(raw.raw_customers(s, f)),
         lambda s, f: models.stage_sales(raw.raw_sales(s, f)),
-        lambda s, f: models.generate_orders(s, 1000),
     ],
 )
-def test_staging_and_generation_do_not_shuffle(spark, sf001, build):
+def test_staging_does_not_shuffle(spark, sf001, build):
     assert "Exchange" not in plan_text(build(spark, sf001))
 
 
