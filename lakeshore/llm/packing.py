@@ -30,8 +30,8 @@ from lakeshore.sources.storage import write_through
 
 TOKENS = "key bigint, queue string, part int, before bigint, ids array<int>"
 PIECES = "key bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
-#: Distinct words whose ids a worker keeps, and texts that it splits at once.
-REMEMBERED = 700_000
+#: Distinct words whose ids a worker keeps, and texts that it encodes at once.
+REMEMBERED = 300_000
 TEXTS = 500
 #: Parts words that are encoded together; its own id shows where each ends.
 BETWEEN = "\x02"
@@ -67,15 +67,13 @@ class WordTokens:
             self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.int32).tobytes()
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
-        """The ids of each text and the end token. Few texts at a time are held as words."""
-        out, last = [], np.array([end], np.int32).tobytes()
-        for at in range(0, len(texts), TEXTS):
-            split = [(t or "").encode().lower().split() for t in texts[at : at + TEXTS]]  # the tokenizer ignores case, too
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.learn(list(set().union(*split) - self.known.keys()))
-            out += [np.frombuffer(b"".join([*map(self.known.__getitem__, words), last]), np.int32) for words in split]
-        return out
+        """The ids of each text and the end token."""
+        split = [(t or "").encode().lower().split() for t in texts]  # the tokenizer ignores case, too
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.learn(list(set().union(*split) - self.known.keys()))
+        last = np.array([end], np.int32).tobytes()
+        return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), last]), np.int32) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -165,7 +163,7 @@ def tokenize(documents: DataFrame, tokenizer: str, key: str, text: str, source:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, sent = word_tokens(content.value), TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, whole.num_rows, TEXTS)):
             ids = words.encode(batch["text"].to_pylist(), end)
             before = []
             for queue, own in zip(batch["queue"].to_pylist(), ids):
