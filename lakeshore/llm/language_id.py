@@ -162,9 +162,9 @@ def training_sample(documents: DataFrame, text: str, language: str, sample_rows:
 
 
 #: Distinct words whose sums a worker keeps, words that the network reads at once, and texts split at once.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 ROWS = 4096
-TEXTS = 2000
+TEXTS = 1000
 
 
 @dataclass

@@ -219,8 +219,9 @@ class WordScores(dict):
         return row
 
 
-#: Distinct words whose scores a worker keeps between batches.
+#: Distinct words whose scores a worker keeps, and texts that it tags at once.
 REMEMBERED = 1 << 18
+TEXTS = 1000
 
 
 def tagged_spans(text: str, labels: np.ndarray, taken: list[Span]) -> list[Span]:
@@ -247,18 +248,18 @@ def finder(tagger: Tagger) -> Callable[[Column], Column]:
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordScores(tagger)
         for batch in batches:
-            if len(known) > REMEMBERED:
-                known = WordScores(tagger)
-            texts = [t or "" for t in batch.to_pylist()]
-            rows = [np.fromiter(map(known.__getitem__, t.split()), np.int32) for t in texts]
-            lengths = np.array([len(r) for r in rows], np.int64)
-            labels = tag_words(np.concatenate([np.zeros(0, np.int32), *rows]), lengths, known.rows, tagger.pairs)
-            ends = np.cumsum(lengths)
             ruled, tagged = [], []
-            for text, size, end in zip(texts, lengths.tolist(), ends.tolist()):
-                own = labels[end - size : end]
-                ruled.append(ruled_spans(text))
-                tagged.append(tagged_spans(text, own, ruled[-1]) if own.any() else [])
+            for at in range(0, len(batch), TEXTS):
+                if len(known) > REMEMBERED:
+                    known = WordScores(tagger)
+                texts = [t or "" for t in batch.slice(at, TEXTS).to_pylist()]
+                rows = [np.fromiter(map(known.__getitem__, t.split()), np.int32) for t in texts]
+                lengths = np.array([len(r) for r in rows], np.int64)
+                labels = tag_words(np.concatenate([np.zeros(0, np.int32), *rows]), lengths, known.rows, tagger.pairs)
+                for text, size, end in zip(texts, lengths.tolist(), np.cumsum(lengths).tolist()):
+                    own = labels[end - size : end]
+                    ruled.append(ruled_spans(text))
+                    tagged.append(tagged_spans(text, own, ruled[-1]) if own.any() else [])
             columns = [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in spans], pa.list_(SPAN)) for spans in (ruled, tagged)]
             yield pa.StructArray.from_arrays(columns, ["ruled", "tagged"])
 
