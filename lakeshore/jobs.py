@@ -51,6 +51,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "upsert_order_batch": incremental.upsert_order_batch,
     "incremental_orders_load": incremental.incremental_orders_load,
     "batch_load_audit": incremental.batch_load_audit,
+    "order_updates_quarantine_report": incremental.order_updates_quarantine_report,
     "stage_raw_orders": build.stage_raw_orders,
     "stage_customers": build.stage_customers,
     "stage_sales": build.stage_sales,
@@ -58,6 +59,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order_totals_current": build.order_totals_current,
     "customer_orders_mart": build.customer_orders_mart,
     "build_all_models": build.build_all_models,
+    "build_named_models": build.build_named_models,
     "check_report": build.check_report,
     "check_summary": build.check_summary,
     "duplicate_key_values": build.duplicate_key_values,

@@ -1,68 +1,30 @@
-"""One-pass heavy hitters: keys holding at least a given share of rows, with bounded error.
-
-Each task keeps a Misra-Gries summary of at most ``k`` counters over its rows
-(exact counts per Arrow batch are folded in, then the summary is cut back to
-``k`` counters by subtracting the (k+1)-th largest count). Summaries are mergeable:
-the sum of per-task summaries undercounts any key by at most N / (k + 1), where N
-is the row count. Only the summaries (at most k rows per task) are shuffled.
-"""
+"""Heavy hitters: keys holding at least a given share of rows, in one pass with bounded error."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "is_total boolean, is_null boolean, key string, n long"
-
-
-def _cut(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    floor = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - floor
-    return counts[counts > 0]
-
-
-def _summaries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            batch = pdf.groupby(["is_null", "key"], dropna=False).size()
-            counts = batch if counts is None else counts.add(batch, fill_value=0)
-            counts = _cut(counts.astype("int64"), k)
-        if counts is None:
-            out = pd.DataFrame({"is_null": pd.Series(dtype=bool), "key": pd.Series(dtype=object), "n": pd.Series(dtype="int64")})
-        else:
-            out = counts.rename("n").reset_index()
-        out.insert(0, "is_total", False)
-        total = pd.DataFrame({"is_total": [True], "is_null": [False], "key": [""], "n": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return run
-
 
 def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Keys of ``column`` (NULL a key of its own) with share at least ``support``.
 
     Every key with true share >= ``support`` is reported, none below
-    ``support - error``; ``est_rows`` is at most ``error * N`` below the true count.
+    ``support - 2 * error``; ``est_rows`` is within ``error * N`` of the true count.
+    Tasks keep frequent-item sketches of a size that depends on ``error`` alone,
+    and only these are shuffled.
     """
-    if not 0 < error < support <= 1:
-        raise ValueError("need 0 < error < support <= 1")
-    k = math.ceil(1 / error)
-    prepared = df.select(F.col(column).isNull().alias("is_null"), F.coalesce(F.col(column), F.lit("")).alias("key"))
-    summary = prepared.mapInPandas(_summaries(k), SUMMARY_SCHEMA)
-    total = summary.where("is_total").agg(F.sum("n").alias("_total"))
-    keys = summary.where(~F.col("is_total")).groupBy("is_null", "key").agg(F.sum("n").alias("est_rows"))
-    # One row of totals: a broadcast of a proven single row.
-    joined = keys.crossJoin(F.broadcast(total))
-    share = F.col("est_rows") / F.col("_total")
-    return joined.where(share >= F.lit(support - error)).select(
-        F.when(~F.col("is_null"), F.col("key")).alias(column), F.col("est_rows").cast("long"), share.alias("est_share")
+    if not 0 < 2 * error < support <= 1:
+        raise ValueError("need 0 < 2 * error < support <= 1")
+    # A sketch of m counters is off by at most 3.5 / m of all rows.
+    tracked = math.ceil(3.5 / error)
+    # No more keys than this can reach an estimated share of support - error.
+    most = math.ceil(1 / (support - 2 * error))
+    name = column.replace("`", "``")
+    found = df.agg(F.expr(f"approx_top_k(`{name}`, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_total"))
+    share = F.col("_key.count") / F.col("_total")
+    return found.select(F.explode("_top").alias("_key"), "_total").where(share >= F.lit(support - error)).select(
+        F.col("_key.item").alias(column), F.col("_key.count").alias("est_rows"), share.alias("est_share")
     )

@@ -2,18 +2,14 @@
 
 ``row_number()`` over ``partitionBy(keys)`` sends every row of a key to one task,
 so a key holding a third of the table is sorted by one task. The ranged form
-spreads that work and is deterministic by construction:
+spreads that work:
 
-1. Identical rows are collapsed to one row with a copy count (combined map-side)
-   and checkpointed, so the later passes read it once written.
-2. The sort order (keys, order columns, then the remaining columns) is cut into
-   slices at bounds taken from a sample; each row's slice is a binary search
-   over those bounds written as a plain expression, so it depends only on the row.
-3. Within each (key, slice) a running sum of copy counts gives each row's last
-   number in the slice; the slices of a key are stitched with offsets from a
-   small per-(key, slice) aggregate.
-4. Each collapsed row expands back into its copies; a row with many copies is
-   first cut into chunks that are spread over tasks.
+1. Every row gets a tie-breaker of its own and is written to the checkpoint
+   folder, so identical rows differ and a task run again sees the same ties.
+2. Range partitioning cuts the sort order (keys, order columns, remaining
+   columns, tie-breaker) into slices. A second checkpoint keeps each row's slice.
+3. Rows are numbered within each (key, slice), and the slices of a key are
+   stitched with offsets from a small per-(key, slice) count.
 
 Rows tied on every key and order column take consecutive numbers, ordered by the
 remaining columns; identical rows are interchangeable.
@@ -28,50 +24,17 @@ from pyspark.sql import functions as F
 
 from lakeshore.sources.storage import checkpoint_dir
 
-CHUNK_ROWS = 100_000
-SAMPLE_PER_SLICE = 20
 
-
-def _asc(cols: Sequence[str | tuple[str, str]]) -> list[Column]:
+def _sorted_by(order: Sequence[str | tuple[str, str]]) -> list[Column]:
     out = []
-    for c in cols:
+    for c in order:
         name, direction = (c, "asc") if isinstance(c, str) else c
+        if direction not in ("asc", "desc"):
+            raise ValueError(f"unknown direction {direction!r}")
         out.append(F.col(name).asc_nulls_first() if direction == "asc" else F.col(name).desc_nulls_last())
     return out
 
 
-def _sort_fields(keys: list[str], order: list[str | tuple[str, str]], rest: list[str]) -> list[Column]:
-    """Fields of a struct whose ascending order (NULL fields lowest) is the requested order."""
-    fields = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    for i, c in enumerate(order):
-        name, direction = (c, "asc") if isinstance(c, str) else c
-        if direction == "asc":
-            fields.append(F.col(name).alias(f"_o{i}"))
-        elif direction == "desc":
-            # Descending with NULLs last, for numeric columns: non-NULL first, then the negated value.
-            fields.append(F.col(name).isNull().alias(f"_n{i}"))
-            fields.append((-F.col(name)).alias(f"_o{i}"))
-        else:
-            raise ValueError(f"unknown direction {direction!r}")
-    fields += [F.col(r).alias(f"_r{i}") for i, r in enumerate(rest)]
-    return fields
-
-
-def _slice_of(sk: Column, bounds: list, schema) -> Column:
-    """Number of bounds at or below ``sk``, as a balanced tree of comparisons."""
-    lits = [
-        F.struct(*[F.lit(b[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]) for b in bounds
-    ]
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(sk < lits[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(lits))
-
-
 def sequence_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -83,14 +46,13 @@ def sequence_rows(
     """Add ``out``: 1, 2, ... within each group of ``keys`` by ``order``.
 
     ``order`` holds column names (ascending, NULLs first) or ``(name, "desc")``
-    pairs (descending, NULLs last; numeric columns in the ranged form). NULL keys
-    form one group; with no keys the whole table is one group.
+    pairs (descending, NULLs last). NULL keys form one group; with no keys the
+    whole table is one group.
     """
     keys, order = list(keys), list(order)
     cols = df.columns
     if method == "window":
-        w = Window.partitionBy(*keys).orderBy(*_asc(order))
-        return df.withColumn(out, F.row_number().over(w))
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*_sorted_by(order))))
     if method != "ranged":
         raise ValueError(f"unknown method {method!r}")
 
@@ -99,51 +61,21 @@ def sequence_rows(
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     named = {c if isinstance(c, str) else c[0] for c in order}
     rest = [c for c in cols if c not in keys and c not in named]
-    # The input's row count bounds the collapsed count; it sizes the sample.
-    input_rows = df.count()
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    # Computed once and written to the checkpoint folder: the sample and the
-    # numbering both read it, and its lineage ends there.
-    keyed = collapsed.withColumn("_sk", F.struct(*_sort_fields(keys, order, rest))).checkpoint()
+    by = _sorted_by([*order, *rest, "_tie"])
 
-    bounds: list = []
-    if input_rows and slices > 1:
-        fraction = min(1.0, SAMPLE_PER_SLICE * slices / input_rows)
-        sample = [r["_sk"] for r in keyed.select("_sk").sample(fraction=fraction, seed=7).orderBy("_sk").collect()]
-        picks = sorted({(len(sample) * i) // slices for i in range(1, slices)} - {0})
-        for p in picks:
-            if p < len(sample) and (not bounds or sample[p] != bounds[-1]):
-                bounds.append(sample[p])
-    sk_schema = keyed.schema["_sk"].dataType
-    sliced = keyed.withColumn("_slice", _slice_of(F.col("_sk"), bounds, sk_schema) if bounds else F.lit(0))
+    tied = df.withColumn("_tie", F.monotonically_increasing_id()).checkpoint()
+    sliced = tied.repartitionByRange(slices, *_sorted_by(keys), *by).withColumn("_slice", F.spark_partition_id()).checkpoint()
 
-    within = Window.partitionBy(*keys, "_slice").orderBy("_sk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = sliced.withColumn("_end", F.sum("_copies").over(within))
-    totals = sliced.groupBy(*keys, "_slice").agg(F.sum("_copies").alias("_rows"))
+    numbered = sliced.withColumn("_n", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*by)))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).select(
-        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.col("_slice").alias("_oslice"), "_before"
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)] + [F.col("_slice") == F.col("_oslice")]
-    placed = numbered.join(offsets, cond, "inner").select(
-        *cols, "_copies", (F.col("_before") + F.col("_end") - F.col("_copies") + 1).alias("_first")
-    )
-
-    few = placed.where(F.col("_copies") <= CHUNK_ROWS).select(
-        *cols, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias("_n")
-    )
-    many = (
-        placed.where(F.col("_copies") > CHUNK_ROWS)
-        .select(*cols, "_copies", "_first", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_copies") / CHUNK_ROWS).cast("long") - 1)).alias("_chunk"))
-        .repartition(slices, "_first", "_chunk")
+    offsets = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.count(F.lit(1)).alias("_rows"))
         .select(
-            *cols,
-            F.explode(
-                F.sequence(
-                    F.col("_first") + F.col("_chunk") * CHUNK_ROWS,
-                    F.least(F.col("_first") + F.col("_copies") - 1, F.col("_first") + (F.col("_chunk") + 1) * CHUNK_ROWS - 1),
-                )
-            ).alias("_n"),
+            *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+            F.col("_slice").alias("_of"),
+            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
         )
     )
-    return few.unionByName(many).select(*cols, F.col("_n").cast("int").alias(out))
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)] + [F.col("_slice") == F.col("_of")]
+    return numbered.join(offsets, same).select(*cols, (F.col("_before") + F.col("_n")).cast("int").alias(out))

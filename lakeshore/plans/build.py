@@ -134,6 +134,7 @@ BUILD_REPORT = T.StructType(
         T.StructField("test_count", T.IntegerType()),
         T.StructField("tests_passed", T.IntegerType()),
         T.StructField("failures", T.StringType()),
+        T.StructField("error", T.StringType()),
     ]
 )
 
@@ -141,46 +142,54 @@ BUILD_REPORT = T.StructType(
 @dataclass
 class BuildRun:
     report: DataFrame
-    builds: dict[str, ModelBuild]
-
-    @property
-    def failed(self) -> bool:
-        return any(not b.passed for b in self.builds.values()) or len(self.builds) < len(BUILD_ORDER)
+    failed: bool
 
 
 def build_models(
     spark: SparkSession, folder: str, root: str | None = None, at: dt.datetime | None = None, names: Sequence[str] = BUILD_ORDER
 ) -> BuildRun:
-    """Build the models in dependency order; a model downstream of a failure is skipped."""
+    """Build the named models in dependency order; one report row each.
+
+    Upstream tables that aren't named are used as stored. A model downstream of one
+    that failed in this run is skipped. One that raises an error counts as failed,
+    with the error's message, and the others still run.
+    """
+    unknown = sorted(set(names) - set(MODELS))
+    if unknown:
+        raise ValueError(f"unknown models: {', '.join(unknown)}")
     root = root or storage.lakehouse_root(spark)
     at = at or run_stamp()
     run_id = uuid.uuid4().hex
-    builds: dict[str, ModelBuild] = {}
+    status: dict[str, str] = {}
     rows = []
-    for name in names:
-        model = MODELS[name]
-        if not all(u in builds and builds[u].passed for u in model.upstream):
-            rows.append((name, "skipped", None, None, None, None))
+    for name in [n for n in BUILD_ORDER if n in names]:
+        if any(status.get(u, "passed") != "passed" for u in MODELS[name].upstream):
+            status[name] = "skipped"
+            rows.append((name, "skipped", None, None, None, None, None))
             continue
-        b = build_model(spark, folder, name, root, at, run_id)
-        builds[name] = b
-        failures = b.failures
-        rows.append(
-            (
-                name,
-                "passed" if b.passed else "failed",
-                b.table.count(),
-                len(b.report),
-                sum(1 for r in b.report if r["passed"]),
-                "; ".join(failures) if failures else None,
-            )
-        )
-    return BuildRun(spark.createDataFrame(rows, BUILD_REPORT), builds)
+        try:
+            b = build_model(spark, folder, name, root, at, run_id)
+            count = b.table.count()
+        except Exception as error:
+            status[name] = "failed"
+            rows.append((name, "failed", None, None, None, None, str(error)))
+            continue
+        status[name] = "passed" if b.passed else "failed"
+        passed = sum(1 for r in b.report if r["passed"])
+        rows.append((name, status[name], count, len(b.report), passed, "; ".join(b.failures) or None, None))
+    return BuildRun(spark.createDataFrame(rows, BUILD_REPORT), any(s != "passed" for s in status.values()))
 
 
 def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build and check the five models; one report row per model."""
-    return build_models(spark, folder).report
+    return build_models(spark, folder).report.drop("error")
+
+
+def build_named_models(spark: SparkSession, folder: str, names: Sequence[str] = ("orders", "customer_orders")) -> DataFrame:
+    """Stage orders and customers, then build only the named models from the stored tables; errors are reported."""
+    stage_raw_orders(spark, folder)
+    stage_customers(spark, folder)
+    return build_models(spark, folder, names=names).report
 
 
 def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -60,15 +60,21 @@ def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer region (trimmed, upper-cased; NULL for unknown): orders, customers, amounts."""
-    joined = models.customer_orders(current_orders(spark, folder), current_customers(spark, folder), stamp=False)
+    # Totals per customer first, so the join meets each customer once, however many orders they have.
+    per_customer = (
+        current_orders(spark, folder)
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_amount"), F.count("amount").alias("_amounts"))
+    )
+    regions = current_customers(spark, folder).select("customer_id", normalize.region("region").alias("region"))
     return (
-        joined.withColumn("region", normalize.region("customer_region"))
+        per_customer.join(regions, "customer_id", "left")
         .groupBy("region")
         .agg(
-            F.count(F.lit(1)).alias("order_count"),
-            F.countDistinct("customer_id").alias("customer_count"),
-            F.sum("amount").alias("total_amount"),
-            F.avg("amount").alias("avg_amount"),
+            F.sum("_orders").alias("order_count"),
+            F.count("customer_id").alias("customer_count"),
+            F.sum("_amount").alias("total_amount"),
+            F.try_divide(F.sum("_amount"), F.sum("_amounts")).alias("avg_amount"),
         )
     )
 
@@ -91,11 +97,9 @@ def status_order_totals(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(normalize.status("status").alias("status"))
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("amount").alias("total_amount"))
     )
-    total = grouped.agg(F.sum("order_count").alias("_total"))
-    # A one-row total, broadcast to every task.
-    return grouped.crossJoin(F.broadcast(total)).select(
-        "status", "order_count", "total_amount", (F.col("order_count") / F.col("_total")).alias("share")
-    )
+    # The window holds one row per status.
+    total = F.sum("order_count").over(Window.partitionBy())
+    return grouped.withColumn("share", F.col("order_count") / total)
 
 
 def customer_order_span(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,11 @@ kept with ``valid = false`` (counted, never fatal).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.sources import raw
+from lakeshore.sources import raw, storage
 
 _L = T.LongType()
 EVENT_SCHEMA = T.StructType(
@@ -44,18 +44,27 @@ EVENT_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
 TASK_END = "SparkListenerTaskEnd"
 
 
+def is_json(line: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    It then makes an array of one element alone and of two before another one. Stray
+    text that closes the array early can't do both.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+
+
 def parse_events(log: DataFrame) -> DataFrame:
     """app_id, line_no, valid, and the needed event fields as flat columns."""
-    j = F.from_json(F.col("line"), EVENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    p = log.select("app_id", "line_no", j.alias("e"))
-    valid = F.col("e").isNotNull() & F.col("e._corrupt_record").isNull()
+    p = log.select("app_id", "line_no", is_json(F.col("line")).alias("valid"), F.from_json("line", EVENT_SCHEMA).alias("e"))
+    valid = F.col("valid")
 
     def ok(c):
         return F.when(valid, c)
@@ -63,7 +72,7 @@ def parse_events(log: DataFrame) -> DataFrame:
     return p.select(
         "app_id",
         "line_no",
-        valid.alias("valid"),
+        "valid",
         ok(F.col("e.Event")).alias("event"),
         ok(F.col("e.`App Name`")).alias("app_name"),
         ok(F.col("e.`Stage ID`")).alias("stage_id"),
@@ -109,8 +118,18 @@ def stage_skew(events: DataFrame, factor: float = 5.0) -> DataFrame:
 
 
 def stage_skew_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stage attempt of every logged job run: task time spread, shuffle rows, spill, long tail."""
-    return stage_skew(parse_events(raw.event_log(spark, folder)))
+    """Per stage attempt of every logged job run: task time spread, shuffle rows, spill, long tail.
+
+    Lines that aren't valid JSON are counted per log in ``audit.invalid_log_lines``.
+    """
+    log = raw.event_log(spark, folder)
+    storage.materialize(invalid_lines(log), "audit.invalid_log_lines", storage.lakehouse_root(spark))
+    return stage_skew(parse_events(log))
+
+
+def invalid_lines(log: DataFrame) -> DataFrame:
+    """Per log, its lines and how many of them aren't valid JSON."""
+    return log.groupBy("app_id").agg(F.count(F.lit(1)).alias("lines"), F.count_if(~is_json(F.col("line"))).alias("invalid_lines"))
 
 
 def stage_attempt_retries(spark: SparkSession, folder: str) -> DataFrame:

@@ -208,6 +208,11 @@ def incremental_orders_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_incremental(spark, folder).table()
 
 
+def order_updates_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The update rows that committed loads set aside for lack of an order id, with their batch."""
+    return load_incremental(spark, folder).quarantine().select("batch_id", "loaded_at", *ORDER_COLS)
+
+
 def batch_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per update batch: rows, NULL keys, keys, repeated, new, changed and late keys.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions import normalize
@@ -61,15 +61,12 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
 def hot_customer_daily_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per order date (NULL one date): raw order rows, the customer key with most of them, and its share.
 
-    Rows are first counted per (date, customer) with a map-side combine, so the
-    ranking per date runs over one row per customer of that date, never over the
-    hot customer's rows themselves. Ties go to the smallest customer key, NULL first.
+    Rows are counted per (date, customer), then reduced per date, both with a
+    map-side combine, so no task holds all customers of a date. Ties go to the smallest customer key, NULL first.
     """
     counts = raw.raw_orders(spark, folder).groupBy("order_date", "customer_id").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("order_date").orderBy(F.col("n").desc(), F.col("customer_id").asc_nulls_first())
-    ranked = counts.withColumn("_r", F.row_number().over(w)).withColumn("rows", F.sum("n").over(Window.partitionBy("order_date")))
-    top = ranked.where(F.col("_r") == 1)
-    return top.select(
-        "order_date", "rows", F.col("customer_id").alias("top_customer_id"), F.col("n").alias("top_rows"),
-        (F.col("n") / F.col("rows")).alias("top_share"),
+    top = F.min(F.struct((-F.col("n")).alias("less"), "customer_id")).alias("_top")
+    return counts.groupBy("order_date").agg(F.sum("n").alias("rows"), top).select(
+        "order_date", "rows", F.col("_top.customer_id").alias("top_customer_id"), (-F.col("_top.less")).alias("top_rows"),
+        (-F.col("_top.less") / F.col("rows")).alias("top_share"),
     )

@@ -72,12 +72,29 @@ def ensure_database(spark: SparkSession, layer: str, root: str) -> None:
 
 
 def register(spark: SparkSession, table: str, path: str, root: str) -> DataFrame:
-    """Point the catalog entry ``layer.name`` at the Parquet folder ``path``."""
+    """Point the catalog entry ``layer.name`` at the Parquet folder ``path``.
+
+    A table that keeps its columns, or gains some at its end, is switched in one
+    step and stays readable. Only one whose columns change otherwise, or that is
+    partitioned, is dropped and created anew.
+    """
     layer, name = split_name(table)
     ensure_database(spark, layer, root)
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    quoted = f"`{layer}`.`{name}`"
+    if spark.catalog.tableExists(quoted):
+        held = [(f.name, f.dataType) for f in spark.table(quoted).schema]
+        found = spark.read.parquet(path).schema
+        partitioned = any(c.isPartition for c in spark.catalog.listColumns(quoted))
+        if not partitioned and held == [(f.name, f.dataType) for f in found][: len(held)]:
+            added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found[len(held) :])
+            if added:
+                spark.sql(f"ALTER TABLE {quoted} ADD COLUMNS ({added})")
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(quoted)
+            return spark.table(quoted)
+        spark.sql(f"DROP TABLE {quoted}")
     spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-    return spark.table(f"{layer}.{name}")
+    return spark.table(quoted)
 
 
 def materialize(df: DataFrame, table: str, root: str, partition_by: list[str] | None = None) -> DataFrame:

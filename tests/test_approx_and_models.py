@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import identity, risk, segments, skew
-from tests.conftest import duck_for
+from tests.conftest import duck_for, plan_text
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -79,6 +79,11 @@ def test_heavy_hitters_with_a_third_of_rows_on_one_key(spark):
     ).repartition(7)
     got = {r["k"]: r["est_rows"] for r in heavy_hitters(df, "k").collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 10_000) <= 30
+    plan = plan_text(heavy_hitters(df, "k"))
+    assert "Python" not in plan and "Pandas" not in plan and plan.count("Range (0, 30000") == 1
+    nulls = heavy_hitters(spark.sql("select if(id < 2, null, 'x') k from range(5)"), "k").collect()
+    assert {tuple(r) for r in nulls} == {(None, 2, 0.4), ("x", 3, 0.6)}
+    assert heavy_hitters(df.where("false"), "k").collect() == []
 
 
 def _norm_name(s):

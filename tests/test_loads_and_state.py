@@ -162,3 +162,67 @@ def test_build_on_empty_tables_passes_every_check(spark):
     assert not run.failed
     assert all(r["status"] == "passed" and r["row_count"] == 0 and r["failures"] is None for r in rows.values())
     assert set(rows) == set(build.BUILD_ORDER)
+
+
+def test_one_named_model_uses_stored_tables_and_errors_hide_nothing(spark, sf001, odd, monkeypatch):
+    from lakeshore.__main__ import main
+
+    build.stage_raw_orders(spark, sf001)
+    build.stage_customers(spark, sf001)
+    staged = storage.table_location(spark, "staging.stg_raw_orders")
+    customers = spark.table("staging.stg_raw_orders").select("customer_id").distinct().count()
+    # Another source folder: the named model must not read it.
+    run = build.build_models(spark, odd, names=["orders"]).report.collect()
+    assert [(r["model"], r["row_count"]) for r in run] == [("orders", customers)]
+    assert storage.table_location(spark, "staging.stg_raw_orders") == staged
+    with pytest.raises(ValueError):
+        build.build_models(spark, sf001, names=["no_such_model"])
+
+    def broken(*_):
+        raise RuntimeError("made up for this test")
+
+    monkeypatch.setattr(build.models, "order_totals", broken)
+    report = {r["model"]: r for r in build.build_models(spark, sf001, names=["customer_orders", "orders"]).report.collect()}
+    assert (report["orders"]["status"], report["orders"]["error"]) == ("failed", "made up for this test")
+    assert report["customer_orders"]["row_count"] >= spark.table("staging.stg_raw_orders").count()
+    assert main(["build", "--source", sf001, "--lakehouse", storage.lakehouse_root(spark), "--model", "orders"]) == 1
+
+
+def test_a_table_stays_readable_while_it_is_rewritten(spark):
+    import threading
+
+    root = storage.lakehouse_root(spark)
+    storage.materialize(spark.range(10), "staging.rewritten", root)
+    done, faults = threading.Event(), []
+
+    def read():
+        while not done.is_set():
+            try:
+                spark.table("staging.rewritten").count()
+            except Exception as error:
+                faults.append(error)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in range(5):
+        storage.materialize(spark.range(10 + n), "staging.rewritten", root)
+    done.set()
+    reader.join()
+    assert not faults and spark.table("staging.rewritten").count() == 14
+    wider = storage.materialize(spark.range(3).withColumn("more", F.lit("x")), "staging.rewritten", root)
+    assert {tuple(r) for r in wider.collect()} == {(0, "x"), (1, "x"), (2, "x")}
+    other = storage.materialize(spark.sql("select 'a' id"), "staging.rewritten", root)
+    assert other.collect()[0]["id"] == "a"
+
+
+def test_only_whole_json_lines_are_valid(spark):
+    from lakeshore.plans import eventlog
+
+    # Made-up log lines, some of them damaged on purpose.
+    good = ['{"Event":"SparkListenerTaskEnd","Stage ID":1}', "[]", "5", '"text"', "null", '{"Event":"SparkListenerTaskEnd","Stage ID":"one"}']
+    bad = ['{"Event":"x"} stray', '{"Event":"x"', "", "{} {}", "1,2", "1] x", "[1", None]
+    log = spark.createDataFrame([("run", i, line) for i, line in enumerate(good + bad)], "app_id string, line_no long, line string")
+    rows = eventlog.parse_events(log).orderBy("line_no").collect()
+    assert [r["valid"] for r in rows] == [True] * len(good) + [False] * len(bad)
+    assert (rows[5]["event"], rows[5]["stage_id"]) == ("SparkListenerTaskEnd", None)
+    assert tuple(eventlog.invalid_lines(log).first()) == ("run", len(good + bad), len(bad))

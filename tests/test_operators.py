@@ -150,10 +150,7 @@ def test_ranged_sequence_matches_window_on_a_hot_key(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_ranged_sequence_splits_copies_and_handles_nulls(spark, monkeypatch):
-    import lakeshore.operators.sequence as seq
-
-    monkeypatch.setattr(seq, "CHUNK_ROWS", 500)
+def test_ranged_sequence_splits_copies_and_handles_nulls(spark):
     # Made-up rows: a key holding a third of all rows as identical copies, NULL keys and NULL order values.
     df = spark.range(0, 12_000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot"))
@@ -168,6 +165,13 @@ def test_ranged_sequence_splits_copies_and_handles_nulls(spark, monkeypatch):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_ranged_sequence_of_more_slices_than_rows_and_of_no_rows(spark):
+    few = spark.createDataFrame([("b", 2), ("a", None), ("a", 1)], "k string, v int")
+    got = sequence_rows(few, ["k"], [("v", "desc")], slices=50)
+    assert sorted(map(tuple, got.collect()), key=str) == [("a", 1, 1), ("a", None, 2), ("b", 2, 1)]
+    assert sequence_rows(few.where("false"), [], ["v"]).collect() == []
+
+
 def test_ranged_global_rank_with_descending_order(spark):
     g = spark.range(0, 3000).select(
         (F.col("id") % 7).alias("rows"), F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id").cast("string")).alias("c")

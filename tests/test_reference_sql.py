@@ -18,6 +18,7 @@ JOBS = {
     "upsert_order_batch": incremental.upsert_order_batch,
     "incremental_orders_load": incremental.incremental_orders_load,
     "batch_load_audit": incremental.batch_load_audit,
+    "order_updates_quarantine_report": incremental.order_updates_quarantine_report,
     "order_sequence": orders.order_sequence,
     "order_local_times": orders.order_local_times,
     "order_totals_numbered": orders.order_totals_numbered,
