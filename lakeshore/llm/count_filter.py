@@ -55,8 +55,18 @@ def build(counts: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def read_counts(filter_bytes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The middle of each key's count level; 0 for keys that were never inserted."""
+def fill(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The filter's bytes from keys and counts that one task holds."""
+    levels = level(counts)
+    bits = 64 * max(1, -(-int(levels.sum()) * BITS // 64))
+    own = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels) + 1
+    held = np.zeros(bits, bool)
+    held[places(np.repeat(keys, levels), own, bits)] = True
+    return np.packbits(held, bitorder="little")
+
+
+def read_levels(filter_bytes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's count level; 0 for keys that were never inserted."""
     levels = np.zeros(len(keys), np.int64)
     left = np.arange(len(keys))
     tried = 0
@@ -65,4 +75,14 @@ def read_counts(filter_bytes: np.ndarray, keys: np.ndarray) -> np.ndarray:
         at = places(keys[left], tried, 8 * len(filter_bytes))
         left = left[((filter_bytes[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(0)]
         levels[left] = tried
+    return levels
+
+
+def middle(levels: np.ndarray) -> np.ndarray:
+    """The middle of each count level; 0 for level 0."""
     return np.where(levels > 0, BASE ** (levels - 0.5), 0.0)
+
+
+def read_counts(filter_bytes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The middle of each key's count level; 0 for keys that were never inserted."""
+    return middle(read_levels(filter_bytes, keys))

@@ -1,10 +1,12 @@
 """Scores of texts under an n-gram model of the corpus, held in a log-frequency Bloom filter.
 
 A token is a word (a run of characters other than ASCII white space, A-Z as a-z) or the end of a text. The
-model knows two things of a word: its share of all words, for words that make up at least one in 2^20,
-and its spelling, from counts of one to three bytes in a row. Spelling shares out the probability that
-frequent words leave. There are at most 2^20 such words
-and 2^24 such byte runs, so the filter has a size bound however large the corpus.
+model holds the counts of all tokens of the texts it learns from. What tokens never seen could be comes from
+their spelling, by counts of one to three bytes in a row.
+
+The filter is split by n-gram hash into shards of bounded size, as many as the corpus needs. The n-grams of
+a chunk of texts go to their shards and their count levels come back, so no task holds more than one shard.
+Byte runs, 2^24 at most, have a small filter of their own that every task gets.
 
 Documents are handled in chunks, one for each batch a task reads. A chunk lists its distinct words
 once; only these lists are shuffled to total the counts, and the totals go back to the chunks. A null
@@ -14,9 +16,11 @@ text counts as empty: its only token is the end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +28,15 @@ from pyspark.sql import functions as F
 from lakeshore.llm import count_filter
 from lakeshore.sources.storage import write_through
 
-CHUNKS = "chunk bigint, words array<binary>, counts array<bigint>, keys array<bigint>, learned array<boolean>, lengths array<int>, places array<int>"
+CHUNKS = "chunk bigint, words array<binary>, numbers array<bigint>, counts array<bigint>, keys array<bigint>, learned array<boolean>, lengths array<int>, places array<int>"
 SCORES = "key bigint, learned boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
-#: A word is kept whole in the model if it makes up at least one in so many words.
-FREQUENT = 1 << 20
+NGRAMS = "chunk bigint, shard bigint, ngrams array<int>, counts array<int>"
+LEVELS = "of_chunk bigint, shard bigint, levels binary"
+#: Words in the longest n-grams.
+ORDER = 1
+#: Shards of the filter: so many at least, and more once they would get more n-grams than this.
+SHARDS = 512
+SHARD_NGRAMS = 1 << 22
 #: Stands before and after a word's bytes; white space is never inside a word.
 EDGE = 0x20
 #: Shares of the estimates from three, two and one bytes in a word's spelling.
@@ -48,8 +57,8 @@ def split_chunks(documents: DataFrame, key: str, text: str, learned: Column) ->
             def row(values: pa.Array) -> pa.ListArray:
                 return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
-            columns = [pa.array(list(known), pa.binary()), pa.array(counts, pa.int64()), batch["key"], batch["learned"], pa.array(map(len, texts), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *places]))]
-            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() << 32 | number], pa.int64()), *map(row, columns)], ["chunk", "words", "counts", "keys", "learned", "lengths", "places"])
+            columns = [pa.array(list(known), pa.binary()), pa.array(word_numbers(list(known))), pa.array(counts, pa.int64()), batch["key"], batch["learned"], pa.array(map(len, texts), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *places]))]
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() << 32 | number], pa.int64()), *map(row, columns)], ["chunk", "words", "numbers", "counts", "keys", "learned", "lengths", "places"])
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
     return rows.mapInArrow(split, CHUNKS)
@@ -86,26 +95,86 @@ def count_runs(totals: DataFrame) -> DataFrame:
 
 
 def word_numbers(words: list[bytes]) -> np.ndarray:
-    """Numbers of whole words, apart from those of byte runs."""
     import xxhash
 
-    return np.array([xxhash.xxh3_64_intdigest(w) | 1 << 63 for w in words], np.uint64).view(np.int64)
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64).view(np.int64)
+
+
+@dataclass
+class Tokens:
+    """The tokens of a chunk's texts behind each other, each text closed by its end."""
+
+    numbers: np.ndarray
+    text: np.ndarray
+    ends: np.ndarray
+
+    @staticmethod
+    def read(numbers: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> Tokens:
+        ends = np.cumsum(lengths + 1, dtype=np.int64) - 1
+        tokens = np.full(len(places) + len(lengths), word_numbers([bytes([EDGE])])[0])
+        inner = np.ones(len(tokens), bool)
+        inner[ends] = False
+        tokens[inner] = numbers[places]
+        return Tokens(tokens.view(np.uint64), np.repeat(np.arange(len(lengths)), lengths + 1), ends)
 
+    def ngrams(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """N-grams as shard << 32 | number within the shard, and the text of each."""
+        return self.numbers >> np.uint64(33 - shards.bit_length()), self.text
 
-def log_probabilities(words: list[bytes], bits: np.ndarray, n_words: int, rare: float) -> np.ndarray:
-    """log10 of each word's probability among words, from the filter's counts; `rare` is the share of infrequent words."""
+
+def list_ngrams(chunks: DataFrame, shards: int) -> DataFrame:
+    """NGRAMS rows: each chunk's distinct n-grams by shard, in order, with their counts in learned texts."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                numbers, lengths, places, learned = (batch[name][row].values.to_numpy(zero_copy_only=False) for name in ("numbers", "lengths", "places", "learned"))
+                if not len(lengths):
+                    continue
+                ngrams, text = Tokens.read(numbers, lengths, places).ngrams(shards)
+                marked = np.sort(ngrams << np.uint64(1) | learned[text].astype(np.uint64))
+                ngrams = marked >> np.uint64(1)
+                first = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
+                counts = np.add.reduceat((marked & np.uint64(1)).astype(np.int32), first)
+                shard, begin = np.unique(ngrams[first] >> np.uint64(32), return_index=True)
+                offsets = pa.array(np.append(begin, len(first)), pa.int32())
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (ngrams[first].astype(np.uint32).view(np.int32), counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shard), batch["chunk"][row].as_py())), pa.array(shard.astype(np.int64)), *lists], ["chunk", "shard", "ngrams", "counts"])
+
+    return chunks.select("chunk", "numbers", "lengths", "places", "learned").mapInArrow(split, NGRAMS)
+
+
+def look_up(rows: pa.Table) -> pa.Table:
+    """Fill one shard of the filter with the counts of all chunks, and read each chunk's n-grams from it."""
+    lists = rows["ngrams"].combine_chunks()
+    ngrams, place = np.unique(lists.flatten().to_numpy().view(np.uint32), return_inverse=True)
+    counts = np.bincount(place, rows["counts"].combine_chunks().flatten().to_numpy(), len(ngrams))
+    ngrams = ngrams.astype(np.uint64)
+    levels = count_filter.read_levels(count_filter.fill(ngrams[counts > 0], counts[counts > 0]), ngrams).astype(np.uint8)[place]
+    offsets = np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int32)
+    answers = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(levels)])
+    return pa.table([rows["chunk"], rows["shard"], answers], ["of_chunk", "shard", "levels"])
+
+
+def spelling_scores(words: list[bytes], bits: np.ndarray) -> np.ndarray:
+    """ln of each word's probability by its spelling, from the filter's counts of byte runs."""
     runs, contexts, owner = byte_runs(words)
     ngrams, place = np.unique(np.concatenate([runs, contexts]), return_inverse=True)
     counts = count_filter.read_counts(bits, ngrams.view(np.uint64))[place.reshape(6, -1)]
     shares = np.minimum(counts[:3] / np.maximum(counts[3:], 1), 1)
     byte = np.array(SPELLING) @ shares * (1 - 1e-4) + 1e-4 / 256  # a byte never seen keeps a chance
-    spelling = np.zeros(len(words))
-    np.add.at(spelling, owner, np.log10(byte))
-    whole = count_filter.read_counts(bits, word_numbers(words).view(np.uint64)) / max(n_words, 1)
-    likely = whole > 0
-    spelling += np.log10(rare)
-    spelling[likely] = np.log10(np.minimum(whole[likely], 1) + 10 ** spelling[likely])
-    return spelling
+    return np.bincount(owner, np.log(byte), len(words))
+
+
+def log_probabilities(tokens: Tokens, counts: np.ndarray, unseen: np.ndarray, n_tokens: int, distinct: int) -> np.ndarray:
+    """ln of each token's probability. `counts` are those of its n-grams, `unseen` is ln of its probability as a new token.
+
+    New tokens get the weight of as many tokens as there are distinct ones.
+    """
+    new = max(distinct, 1)
+    known, left = np.minimum(counts, n_tokens) / (n_tokens + new), new / (n_tokens + new)
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(known), np.log(left) + unseen)
 
 
 def score(documents: DataFrame, learned: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -122,43 +191,48 @@ def score(documents: DataFrame, learned: Column, key: str = "doc_id", text: str
     texts = chunks.select(F.explode("learned").alias("learned")).where("learned").count()
     n_tokens, distinct = n_words + texts, n_distinct + (texts > 0)
 
-    is_frequent = F.col("n") * FREQUENT >= n_words
-    n_frequent = known.where(is_frequent).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rare = max(1 - n_frequent / max(n_words, 1), 1e-3)
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(word_numbers(batch["word"].to_pylist()), pa.int64()), batch["n"]], ["ngram", "n"])
-
-    frequent = known.where(is_frequent).mapInArrow(number, "ngram bigint, n bigint")
-    bits = documents.sparkSession.sparkContext.broadcast(count_filter.build(write_through(count_runs(known).unionByName(frequent), "ngram_counts")))
+    n_all = chunks.agg(F.sum(F.size("places") + F.size("lengths"))).first()[0] or 0
+    shards = max(SHARDS, 1 << (ORDER * n_all // SHARD_NGRAMS).bit_length())
+    levels = list_ngrams(chunks, shards).groupBy("shard").applyInArrow(look_up, LEVELS)
+    bits = documents.sparkSession.sparkContext.broadcast(count_filter.build(write_through(count_runs(known), "byte_run_counts")))
 
     @F.arrow_udf("double")
-    def log_probability(words: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def spelling(words: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in words:
-            yield pa.array(log_probabilities(batch.to_pylist(), bits.value, n_words, rare), pa.float64())
+            yield pa.array(spelling_scores(batch.to_pylist(), bits.value), pa.float64())
 
-    end = np.log10(max(texts, 0.5) / max(n_tokens, 1))
-    go_on = np.log10(max(n_words, 0.5) / max(n_tokens, 1))
+    end = np.log(max(texts, 0.5) / max(n_tokens, 1))
+    go_on = np.log(max(n_words, 0.5) / max(n_tokens, 1))
 
     def total(left: pa.Table, right: pa.Table) -> pa.Table:
-        place = right["place"].to_numpy()
-        n, by_model = np.zeros(len(place)), np.zeros(len(place))
-        n[place], by_model[place] = right["n"].to_numpy(), right["log_probability"].to_numpy()
-        columns = {name: left[name].combine_chunks().flatten() for name in ("keys", "learned", "lengths", "places")}
-        lengths, places = columns["lengths"].to_numpy(), columns["places"].to_numpy()
+        columns = {name: left[name].combine_chunks().flatten() for name in ("keys", "learned", "numbers", "lengths", "places")}
+        numbers, lengths, places = (columns[name].to_numpy() for name in ("numbers", "lengths", "places"))
+        words = right.filter(pc.is_valid(right["place"]))
+        place = words["place"].to_numpy()
+        n, spelled = np.zeros(len(numbers)), np.zeros(len(numbers))
+        n[place], spelled[place] = words["n"].to_numpy(), words["spelling"].to_numpy()
         document = np.repeat(np.arange(len(lengths)), lengths)
 
         def sums(values: np.ndarray) -> np.ndarray:
             return np.bincount(document, values[places], len(lengths))
 
+        tokens = Tokens.read(numbers, lengths, places)
+        read = right.filter(pc.is_valid(right["shard"])).sort_by("shard")["levels"].to_pylist()
+        levels = np.frombuffer(b"".join(read), np.uint8)
+        ngram = np.unique(tokens.ngrams(shards)[0], return_inverse=True)[1]
+        counts = count_filter.middle(np.arange(256))[levels[ngram]]
+        unseen = np.full(len(tokens.numbers), end)
+        unseen[np.delete(np.arange(len(unseen)), tokens.ends)] = spelled[places] + go_on
+        by_model = log_probabilities(tokens, counts, unseen, n_tokens, distinct)
+
         log_counts = sums(np.log10(n + 0.5)) + np.log10(texts + 0.5)
-        scores = sums(by_model + go_on) + end
-        numbers = [pa.array(x, pa.int64()) for x in (lengths + 1, sums(n > 0).astype(np.int64) + (texts > 0))]
-        return pa.table([columns["keys"], columns["learned"], *numbers, pa.array(log_counts), pa.array(scores)], ["key", "learned", "n_tokens", "n_known", "log_counts", "score"])
+        scores = np.bincount(tokens.text, by_model, len(lengths)) / np.log(10)
+        totals = [pa.array(x, pa.int64()) for x in (lengths + 1, sums(n > 0).astype(np.int64) + (texts > 0))]
+        return pa.table([columns["keys"], columns["learned"], *totals, pa.array(log_counts), pa.array(scores)], ["key", "learned", "n_tokens", "n_known", "log_counts", "score"])
 
-    answers = listed.select(F.col("chunk").alias("of_chunk"), "place", F.col("word.words").alias("word")).join(totals.withColumn("log_probability", log_probability("word")), "word").drop("word")
-    scored = chunks.select("chunk", "keys", "learned", "lengths", "places").groupBy("chunk").cogroup(answers.groupBy("of_chunk")).applyInArrow(total, SCORES)
+    words = listed.select(F.col("chunk").alias("of_chunk"), "place", F.col("word.words").alias("word")).join(totals.withColumn("spelling", spelling("word")), "word").drop("word")
+    answers = words.unionByName(levels, allowMissingColumns=True)
+    scored = chunks.select("chunk", "keys", "learned", "numbers", "lengths", "places").groupBy("chunk").cogroup(answers.groupBy("of_chunk")).applyInArrow(total, SCORES)
     per_token = float(np.log10(n_tokens + 0.5 * (distinct + 1)))
     return scored.select(
         F.col("key").alias(key), "learned", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("log_counts") - F.col("n_tokens") * per_token).alias("base_score"), "score"

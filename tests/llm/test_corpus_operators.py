@@ -94,6 +94,13 @@ def test_model_scores(spark):
     assert language_model.score(spark.createDataFrame([], DOCUMENTS), F.lit(True)).count() == 0
 
 
+def test_model_keeps_words_however_rare(spark):
+    # Over 2^20 words, of which one occurs once; the other text has a word of the same letters that never occurs.
+    rows = [(0, "ab ba " * 600_000, "s", ""), (1, "abbaabab", "s", ""), (2, "abbaabab", "s", ""), (3, "ababbaab", "s", "")]
+    got = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, DOCUMENTS), F.col("doc_id") < 2).collect()}
+    assert got[2] > got[3] + 1
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(90)] + [(i, [0.5] * 6) for i in range(90, 130)]
