@@ -1,8 +1,9 @@
 """Scores of texts under an n-gram model of the corpus, held in a log-frequency Bloom filter.
 
 A token is a word (a run of characters other than ASCII white space, A-Z as a-z) or the end of a text. The
-model holds the counts of all tokens of the texts it learns from. What tokens never seen could be comes from
-their spelling, by counts of one to three bytes in a row.
+model holds the counts of all runs of one to three tokens in the texts it learns from. A token's probability
+comes from the two tokens before it, as far as these were seen, then from one, then from the token alone, and
+last from its spelling, by counts of one to three bytes in a row.
 
 The filter is split by n-gram hash into shards of bounded size, as many as the corpus needs. The n-grams of
 a chunk of texts go to their shards and their count levels come back, so no task holds more than one shard.
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm import count_filter
+from lakeshore.llm.fuse_filter import mixed
 from lakeshore.sources.storage import write_through
 
 CHUNKS = "chunk bigint, words array<binary>, numbers array<bigint>, counts array<bigint>, keys array<bigint>, learned array<boolean>, lengths array<int>, places array<int>"
@@ -33,7 +35,9 @@ SCORES = "key bigint, learned boolean, n_tokens bigint, n_known bigint, log_coun
 NGRAMS = "chunk bigint, shard bigint, ngrams array<int>, counts array<int>"
 LEVELS = "of_chunk bigint, shard bigint, levels binary"
 #: Words in the longest n-grams.
-ORDER = 1
+ORDER = 3
+#: Weight of the shorter n-grams' estimate, as a number of tokens seen after the same words.
+BACK_OFF = 2.0
 #: Shards of the filter: so many at least, and more once they would get more n-grams than this.
 SHARDS = 512
 SHARD_NGRAMS = 1 << 22
@@ -117,9 +121,19 @@ class Tokens:
         tokens[inner] = numbers[places]
         return Tokens(tokens.view(np.uint64), np.repeat(np.arange(len(lengths)), lengths + 1), ends)
 
+    def firsts(self) -> np.ndarray:
+        return np.append(0, self.ends[:-1] + 1)[: len(self.ends)]
+
     def ngrams(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """N-grams as shard << 32 | number within the shard, and the text of each."""
-        return self.numbers >> np.uint64(33 - shards.bit_length()), self.text
+        """N-grams as shard << 32 | number within the shard, and the text of each.
+
+        All single tokens come first, then each with the one before it (an end stands before a text's first),
+        then each but the texts' first with the two before it.
+        """
+        one = self.numbers
+        two = mixed(np.roll(one, 1) * np.uint64(3) + one, 1)
+        three = np.delete(mixed(np.roll(two, 1) * np.uint64(3) + one, 2), self.firsts())
+        return np.concatenate([one, two, three]) >> np.uint64(33 - shards.bit_length()), np.concatenate([self.text, self.text, np.delete(self.text, self.firsts())])
 
 
 def list_ngrams(chunks: DataFrame, shards: int) -> DataFrame:
@@ -171,8 +185,16 @@ def log_probabilities(tokens: Tokens, counts: np.ndarray, unseen: np.ndarray, n_
 
     New tokens get the weight of as many tokens as there are distinct ones.
     """
+    size, firsts = len(tokens.numbers), tokens.firsts()
+    one, two, three = np.minimum(counts[:size], n_tokens), counts[size : 2 * size], np.zeros(size)
+    three[np.delete(np.arange(size), firsts)] = counts[2 * size :]
     new = max(distinct, 1)
-    known, left = np.minimum(counts, n_tokens) / (n_tokens + new), new / (n_tokens + new)
+    known, left = one / (n_tokens + new), new / (n_tokens + new)
+    before_one, before_two = np.roll(one, 1), np.roll(two, 1)
+    before_two[firsts] = 0
+    for seen, before in ((np.minimum(two, one), before_one), (np.minimum(three, two), before_two)):
+        known = (np.minimum(seen, before) + BACK_OFF * known) / (before + BACK_OFF)
+        left = BACK_OFF * left / (before + BACK_OFF)
     with np.errstate(divide="ignore"):
         return np.logaddexp(np.log(known), np.log(left) + unseen)
 

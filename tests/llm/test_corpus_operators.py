@@ -94,6 +94,12 @@ def test_model_scores(spark):
     assert language_model.score(spark.createDataFrame([], DOCUMENTS), F.lit(True)).count() == 0
 
 
+def test_model_knows_the_order_of_words(spark):
+    rows = [(i, "the cat sat on the mat", "s", "") for i in range(20)] + [(20, "the cat sat on the mat", "s", ""), (21, "mat the on sat cat the", "s", ""), (22, "sat on a", "s", ""), (23, "on sat a", "s", "")]
+    got = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, DOCUMENTS), F.col("doc_id") < 20).collect()}
+    assert got[20] > got[21] + 3 and got[22] > got[23] + 0.5
+
+
 def test_model_keeps_words_however_rare(spark):
     # Over 2^20 words, of which one occurs once; the other text has a word of the same letters that never occurs.
     rows = [(0, "ab ba " * 600_000, "s", ""), (1, "abbaabab", "s", ""), (2, "abbaabab", "s", ""), (3, "ababbaab", "s", "")]
