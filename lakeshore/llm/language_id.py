@@ -5,7 +5,7 @@ probability for each language; a text's probabilities are the mean over all its
 starts afresh at each word (and within very long runs every WINDOW bytes), so a worker computes a word
 once and looks it up from then on.
 
-Training is backpropagation through time in numpy, on a bounded sample of labelled texts. A text
+Training is backpropagation through time in numpy, on as many distinct labelled texts of each language. A text
 that is null or has no letter gets the language `und` with score 0; so do all texts if nothing was
 labelled. Equal probabilities go to the language that sorts first.
 """
@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -154,11 +154,18 @@ def train(samples: Sequence[tuple[str, str]], size: int = 16, batches: int = 120
     return network
 
 
-def training_sample(documents: DataFrame, text: str, language: str, sample_rows: int) -> list[tuple[str, str]]:
-    """Up to sample_rows labelled texts, picked by a hash of the text."""
-    labelled = documents.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    picked = labelled.orderBy(F.xxhash64("text"), "language").limit(sample_rows)
-    return [(row.text, row.language) for row in picked.collect()]
+def has_letters(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
+def training_sample(documents: DataFrame, text: str, language: str, texts_per_language: int) -> list[tuple[str, str]]:
+    """Up to texts_per_language distinct texts with letters of each language, picked by a hash of the text."""
+    labelled = documents.select(F.col(text).cast("string").alias("text"), F.col(language).alias("language")).dropna()
+    labelled = labelled.where(has_letters(F.col("text"))).withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
+    picked = labelled.select("language", "hash").distinct().withColumn("place", place).where(F.col("place") <= texts_per_language).drop("place")
+    texts = labelled.join(F.broadcast(picked), ["language", "hash"]).groupBy("hash", "language").agg(F.min("text").alias("text"))
+    return [(row.text, row.language) for row in sorted(texts.collect())]
 
 
 #: Distinct words whose sums a worker keeps, words that the network reads at once, and texts split at once.

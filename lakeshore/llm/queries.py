@@ -62,10 +62,10 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def language_predictions(spark: SparkSession, folder: str, sample_rows: int = 2000) -> DataFrame:
+def language_predictions(spark: SparkSession, folder: str, texts_per_language: int = 500) -> DataFrame:
     """The language of each document, by a network that never saw the held-out quarter of them."""
     documents = read(spark, folder, "documents").withColumn("held_out", remainder(F.col("doc_id"), 4) == 2)
-    sample = language_id.training_sample(documents.where(~F.col("held_out")), "text", "lang", sample_rows)
+    sample = language_id.training_sample(documents.where(~F.col("held_out")), "text", "lang", texts_per_language)
     predict = language_id.predictor(language_id.train(sample))
     predicted = documents.select("doc_id", "held_out", predict(F.col("text").cast("string")).alias("predicted"))
     return predicted.select("doc_id", "held_out", F.col("predicted.lang").alias("lang_pred"), "predicted.score")

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from lakeshore.llm import exact_dedup, language_id, near_duplicates, packing, personal_data
 
 
-def keep_known_languages(documents: DataFrame, sample_rows: int = 2000, least_score: float = 0.4) -> DataFrame:
-    """Drop documents without letters and those that no learned language fits."""
-    predict = language_id.predictor(language_id.train(language_id.training_sample(documents, "text", "lang", sample_rows)))
+def keep_known_languages(documents: DataFrame, texts_per_language: int = 500, least_score: float = 0.4) -> DataFrame:
+    """Drop documents without letters and those that no learned language fits, if any was learned."""
+    sample = language_id.training_sample(documents, "text", "lang", texts_per_language)
+    if not sample:
+        return documents.where(language_id.has_letters(F.col("text").cast("string")))
+    predict = language_id.predictor(language_id.train(sample))
     predicted = predict(F.col("text").cast("string"))
     return documents.where((predicted["lang"] != language_id.UNKNOWN) & (predicted["score"] >= least_score))
 

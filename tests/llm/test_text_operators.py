@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from lakeshore.llm import byte_bpe, chat_examples, language_id, license_scan, personal_data
+from lakeshore.llm import byte_bpe, chat_examples, language_id, license_scan, personal_data, stages
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Made up for the tests.
@@ -63,6 +63,17 @@ def test_language_of_held_out_texts(spark):
     assert frame(spark, ["word"]).select(nothing("text").alias("p")).first().p.lang == "und"
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    rows = [("many copies", "aa")] * 300 + [(f"text {i}", "aa") for i in range(50)] + [("ein wort", "bb"), ("12 34", "bb"), (None, "bb"), ("word", None)]
+    sample = language_id.training_sample(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", 20)
+    assert len(set(sample)) == len(sample) == 21 and [t for t, lang in sample if lang == "bb"] == ["ein wort"]
+
+
+def test_texts_stay_if_no_language_was_learned(spark):
+    documents = spark.createDataFrame([(1, "word", None), (2, "é", None), (3, "12", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in stages.keep_known_languages(documents).collect()) == [1, 2]
+
+
 def test_slopes_match_small_differences():
     rng = np.random.default_rng(1)
     network = language_id.Network.fresh(["a", "b"], 4, rng)
