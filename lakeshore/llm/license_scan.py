@@ -1,8 +1,9 @@
 """License notices and mentions in texts, matched by automata over words.
 
 A template (see `license_templates`) compiles to an automaton whose steps are words: mandatory words
-are single steps, optional regions can be skipped, and replaceable regions take a bounded number of
-any words. A text is accepted where all mandatory wording stands, in order and with nothing between.
+are single steps, optional regions can be skipped, and replaceable regions take any
+words until the next mandatory wording. A text is accepted where all mandatory wording stands, in order and with
+nothing else between. If a notice breaks off in a replaceable region and starts again, the later start counts.
 
 Words are runs of characters other than the ASCII ones that aren't letters or digits; A-Z count as
 a-z. A null text counts as empty and has no words, no labels and a score of 0.
@@ -40,8 +41,9 @@ class Automaton:
         self.steps: list[list[tuple[int, int]]] = [[]]
         self.skips: list[list[int]] = [[]]
         self.accepts: dict[int, str] = {}
+        self.loops: dict[int, str] = {}  # states of replaceable regions
         for label, template in templates.items():
-            self.accepts[self._compile(template)] = label
+            self.accepts[self._compile(template, label)] = label
         self.closure = [self._reach(s) for s in range(len(self.steps))]
         self.moves = [self._moves(s) for s in range(len(self.steps))]
         self.openers = np.zeros(len(self.numbers) + 1, bool)
@@ -53,7 +55,7 @@ class Automaton:
         self.skips.append([])
         return len(self.steps) - 1
 
-    def _compile(self, template: str) -> int:
+    def _compile(self, template: str, label: str) -> int:
         at = self._state()
         self.skips[0].append(at)
         optional: list[int] = []
@@ -65,14 +67,12 @@ class Automaton:
                 self.skips[at].append(end)
                 self.skips[optional.pop()].append(end)
                 at = end
-            elif part.startswith("<<var;"):
-                end = self._state()
-                for _ in range(int(part[6:-2])):
-                    following = self._state()
-                    self.steps[at].append((ANY, following))
-                    self.skips[following].append(end)
-                    at = following
-                at = end
+            elif part == "<<var>>":
+                following = self._state()
+                self.steps[at].append((ANY, following))
+                self.steps[following].append((ANY, following))
+                self.loops[following] = label
+                at = following
             else:
                 for word in words_of(part):
                     following = self._state()
@@ -112,7 +112,9 @@ class Automaton:
                 for state, first in (*active.items(), (0, at)):
                     moves = self.moves[state]
                     for target in (*moves.get(word, ()), *moves.get(ANY, ())):
-                        if following.get(target, at + 1) > first:
+                        if target in self.loops:
+                            following[target] = max(first, following.get(target, first))
+                        elif following.get(target, at + 1) > first:
                             following[target] = first
                 at += 1
                 for state, first in following.items():
@@ -120,7 +122,8 @@ class Automaton:
                         if s in self.accepts:
                             key = (self.accepts[s], at - 1)
                             found[key] = min(first, found.get(key, first))
-                active = following
+                # A region that led to a whole notice is over.
+                active = {s: first for s, first in following.items() if found.get((self.loops.get(s, ""), at - 1)) != first}
                 if not active:
                     break
         return sorted(((label, first, last) for (label, last), first in found.items()), key=lambda x: (x[1], -x[2], x[0]))

@@ -1,7 +1,7 @@
 """License notices as templates in the markup of public license lists.
 
-`<<beginOptional>>...<<endOptional>>` marks wording that may be absent, `<<var;N>>` wording that may be
-replaced by one to N words (such as the holder of a copyright). All other words are mandatory.
+`<<beginOptional>>...<<endOptional>>` marks wording that may be absent, `<<var>>` wording that may be
+replaced by one or more words (such as the holder of a copyright). All other words are mandatory.
 """
 
 #: Short mentions: label and phrase. Every place where the words stand consecutively counts.
@@ -29,7 +29,7 @@ NOTICES = {
         Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met:""",
     "bsd-3-clause": """
-        Neither the name of <<var;12>> nor the names of its contributors may be used to endorse or promote products
+        Neither the name of <<var>> nor the names of its contributors may be used to endorse or promote products
         derived from this software without specific prior written permission.""",
     "apache-2.0-notice": """
         Licensed under the Apache License, Version 2.0 <<beginOptional>>(the "License"); you may not use this file

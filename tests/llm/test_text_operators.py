@@ -49,6 +49,21 @@ def test_license_phrases_and_notices(spark):
     assert [[n["label"] for n in row.notices] for row in found] == [[], [], [], [], [], ["gpl-3.0-mention"], [], ["bsd-3-clause"]]
 
 
+def test_license_holders_of_any_length():
+    start, end = "neither the name of", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"
+    automaton = license_scan.Automaton(license_scan.NOTICES)
+
+    def found(text):
+        words = license_scan.words_of(text)
+        spans = automaton.find(np.array([automaton.numbers.get(w, 0) for w in words]))
+        return [(first, last - len(words)) for label, first, last in spans if label == "bsd-3-clause"]
+
+    assert found(f"{start} the University of California, Lawrence Berkeley National Laboratory, U.S. Dept. of Energy {end}") == [(0, -1)]
+    assert found(f"{start} {'word ' * 500} {end}") == [(0, -1)]
+    assert found(f"{start} nobody. {start} a body {end} {end}") == [(5, -1 - len(end.split()))]
+    assert found(f"{start} {end}") == []
+
+
 def test_language_of_held_out_texts(spark):
     rng = np.random.default_rng(3)
     parts = {"aa": ["the", "ing", "with", "ock"], "bb": ["ung", "sch", "keit", "der"]}
