@@ -2,8 +2,8 @@
 
 The rules find e-mail addresses, IPv4 addresses, card numbers (14 to 19 digits that pass the Luhn
 check) and international phone numbers. The tagger is a linear-chain conditional random field over
-word shapes; it adds secrets (keys, tokens, passwords) and local phone numbers where no rule's span
-lies. Spans are (kind, start, end) in code points. A null text counts as empty and has no spans.
+word shapes; it adds secrets (keys, tokens, passwords) and local phone numbers that no rule's span
+holds whole. Spans are (kind, start, end) in code points. A null text counts as empty and has no spans.
 """
 
 from __future__ import annotations
@@ -224,8 +224,19 @@ REMEMBERED = 1 << 18
 TEXTS = 1000
 
 
+def holds_more(text: str, start: int, end: int, taken: list[Span]) -> bool:
+    """Whether a letter or digit from start to end lies outside the taken spans, which are in order of their starts."""
+    for _, begin, upto in taken:
+        if begin >= end:
+            break
+        if any(map(str.isalnum, text[start:begin])):
+            return True
+        start = max(start, upto)
+    return any(map(str.isalnum, text[start:end]))
+
+
 def tagged_spans(text: str, labels: np.ndarray, taken: list[Span]) -> list[Span]:
-    """Spans of neighbouring words with one label, without the marks around them, where nothing is taken."""
+    """Spans of neighbouring words with one label, without the marks around them, that hold more than what is taken."""
     spans: list[Span] = []
     previous = 0
     for word, label in zip(re.finditer(r"\S+", text), labels.tolist()):
@@ -238,7 +249,7 @@ def tagged_spans(text: str, labels: np.ndarray, taken: list[Span]) -> list[Span]
                 else:
                     spans.append((LABELS[label], start, end))
         previous = label
-    return [s for s in spans if not any(start < s[2] and s[1] < end for _, start, end in taken)]
+    return [s for s in spans if holds_more(text, s[1], s[2], taken)]
 
 
 def finder(tagger: Tagger) -> Callable[[Column], Column]:

@@ -119,6 +119,15 @@ def test_personal_data_rules_tagger_and_mask(spark):
     assert [(r.f.ruled, r.f.tagged, r.m) for r in rows if r.doc_id != 2] == [([], [], t) for t in texts if t != text]
 
 
+def test_keys_are_masked_whole_around_card_numbers(spark):
+    # A made-up key that holds a public test card number.
+    key = "9f2b7c4a4111111111111111e85a63b7f19c2e4d"
+    find = personal_data.finder(personal_data.train_tagger())
+    row = frame(spark, [f'token = "{key}" here']).withColumn("f", find(F.col("text"))).select("f", personal_data.mask("text", F.concat("f.ruled", "f.tagged")).alias("m")).first()
+    assert [s.kind for s in row.f.ruled] == ["card"] and [s.kind for s in row.f.tagged] == ["secret"]
+    assert row.m == 'token = "[SECRET]" here'
+
+
 def test_email_search_equals_its_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = np.random.default_rng(0)
