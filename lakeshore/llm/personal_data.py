@@ -78,7 +78,7 @@ SIZES = (3, 7, 11, 15, 23)
 def features(word: str) -> list[str]:
     """What the tagger sees of a word: its shape, length and mixture, and the word itself without marks."""
     core = word.strip(MARKS)
-    kinds = "a" if core.isalpha() else "".join("9" if c.isdigit() else "a" if c.isalpha() else "-" for c in core[:64])
+    kinds = "a" if core.isalpha() else "".join("9" if c.isdigit() else "a" if c.isalpha() else "-" for c in core)
     runs = re.sub(r"(.)\1+", r"\1", kinds)
     mixture = min(sum(x + y in ("a9", "9a") for x, y in zip(runs, runs[1:])), 4)
     own = core.lower() if core.isalpha() and len(core) < 20 else ""

@@ -128,6 +128,12 @@ def test_keys_are_masked_whole_around_card_numbers(spark):
     assert row.m == 'token = "[SECRET]" here'
 
 
+def test_tagger_sees_the_whole_word():
+    # A made-up address and key.
+    address = "https://www.example.com/" + "path/" * 10
+    assert personal_data.features(address + "9f2b7c41d0e85a63") != personal_data.features(address + "pathpathpathpath")
+
+
 def test_email_search_equals_its_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = np.random.default_rng(0)
