@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import byte_bpe, chat_examples, exact_dedup, language_id, language_model, license_scan, near_duplicates, packing, personal_data, vector_search
+from lakeshore.llm import byte_bpe, chat_examples, conversation_repair, exact_dedup, language_id, language_model, license_scan, near_duplicates, packing, personal_data, vector_search
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -113,3 +113,18 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def chat_example_digests(turns: DataFrame) -> DataFrame:
     """Digests of all turns and of all trained replies, read back from the formatted examples of each conversation."""
     return chat_examples.summarise_conversations(chat_examples.format_examples(turns))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns, for every conv_id of `conversations`.
+
+    One without any turn is sound and empty.
+    """
+    repair = conversation_repair.Repair(turns)
+    line = F.concat("role", F.lit(":"), "text")
+    texts = repair.repaired().groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("position", line.alias("line")))).alias("lines"))
+    digests = texts.select(F.col("conv_id").alias("of"), F.sha2(F.array_join(F.transform("lines", lambda x: x["line"]), "\n"), 256).alias("digest"))
+    repaired = repair.conversations.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of").withColumnRenamed("conv_id", "of")
+    joined = conversations.select("conv_id").distinct().join(repaired, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return joined.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
