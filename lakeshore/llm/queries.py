@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import byte_bpe, chat_examples, conversation_repair, exact_dedup, language_id, language_model, license_scan, near_duplicates, packing, personal_data, vector_search
+from lakeshore.llm import byte_bpe, chat_examples, conversation_repair, exact_dedup, language_id, language_model, lexical_search, license_scan, near_duplicates, packing, personal_data, vector_search
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -128,3 +128,8 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
     joined = conversations.select("conv_id").distinct().join(repaired, F.col("conv_id").eqNullSafe(F.col("of")), "left")
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
     return joined.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that rank highest for the words of each benchmark item."""
+    return lexical_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
