@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import byte_bpe, chat_examples, conversation_repair, exact_dedup, language_id, language_model, lexical_search, license_scan, near_duplicates, packing, personal_data, vector_search
+from lakeshore.llm import byte_bpe, chat_examples, conversation_repair, exact_dedup, language_id, language_model, lexical_search, license_scan, near_duplicates, packing, personal_data, secret_scan, vector_search
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -133,3 +133,19 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty documents that rank highest for the words of each benchmark item."""
     return lexical_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts and places by the fixed patterns, and all places with linked credentials."""
+    found = secret_scan.find_secrets(read(spark, folder, "documents"))
+    fixed = ("assign", "access", "hex")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, fixed),
+        F.sha2(secret_scan.written_spans(F.filter("spans", lambda s: s["kind"].isin(*fixed))), 256).alias("base_sha256"),
+        secret_scan.written_spans(F.col("spans")).alias("spans"),
+    )
