@@ -16,6 +16,7 @@ from lakeshore.plans import (
     identity,
     incremental,
     loads,
+    order_mart,
     orders,
     quality,
     risk,
@@ -48,6 +49,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "orders_as_of": history.orders_as_of,
     "append_evolving_orders": history.append_evolving_orders,
     "late_update_rows": history.late_update_rows,
+    "orders_with_customer_at_the_time": customer_history.orders_with_customer_at_the_time,
+    "orders_mart_incremental": order_mart.orders_mart_incremental,
+    "withdraw_update_batch": incremental.withdraw_update_batch,
     "upsert_order_batch": incremental.upsert_order_batch,
     "incremental_orders_load": incremental.incremental_orders_load,
     "batch_load_audit": incremental.batch_load_audit,

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.operators.latest import latest_by
+from lakeshore.operators.asof import join_as_of
+from lakeshore.operators.latest import latest_by, latest_orders
 from lakeshore.sources import raw
 
 
@@ -34,3 +35,15 @@ def customer_versions(raw_customers: DataFrame) -> DataFrame:
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every customer with valid_from, valid_to and is_current."""
     return customer_versions(raw.raw_customers(spark, folder))
+
+
+def orders_with_customer_at_the_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current order with its customer as the master stood when the order last changed.
+
+    Reports built on it stay the same when a customer is renamed or moves later.
+    """
+    versions = customer_versions(raw.raw_customers(spark, folder)).select(
+        "customer_id", "customer_name", F.col("email").alias("customer_email"), F.col("region").alias("customer_region"), F.col("valid_from").alias("customer_since")
+    )
+    columns = ["customer_name", "customer_email", "customer_region", "customer_since"]
+    return join_as_of(latest_orders(raw.raw_orders(spark, folder)), versions, "customer_id", "updated_at", "customer_since", columns)

@@ -80,3 +80,8 @@ DECLARED = {
 ORDER_COLUMNS = RAW_ORDERS.fieldNames()
 CUSTOMER_COLUMNS = RAW_CUSTOMERS.fieldNames()
 SALES_COLUMNS = RAW_SALES.fieldNames()
+
+
+def with_columns(schema: T.StructType, **types: T.DataType) -> T.StructType:
+    """A schema with more columns at its end."""
+    return T.StructType([*schema.fields, *(T.StructField(name, kind) for name, kind in types.items())])

@@ -41,7 +41,7 @@ def merge_update_stream(
 ) -> DataFrame:
     """Create the table from ``raw_orders`` if needed, merge everything the stream holds, return the table."""
     store = IncrementalOrders(spark, base)
-    if store.current_version() is None:
+    if not store.store.exists:
         store.create(raw_orders)
     start_merge_stream(store, updates, checkpoint).awaitTermination()
     return store.table()

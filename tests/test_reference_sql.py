@@ -10,6 +10,8 @@ from tests.conftest import assert_matches_sql, duck_for
 JOBS = {
     "customer_history": customer_history.customer_history,
     "customer_identity_clusters": identity.customer_identity_clusters,
+    "orders_with_customer_at_the_time": customer_history.orders_with_customer_at_the_time,
+    "withdraw_update_batch": incremental.withdraw_update_batch,
     "order_version_changes": history.order_version_changes,
     "status_transitions": history.status_transitions,
     "orders_as_of": history.orders_as_of,
