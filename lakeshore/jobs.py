@@ -16,6 +16,7 @@ from lakeshore.plans import (
     identity,
     incremental,
     loads,
+    nightly,
     order_mart,
     orders,
     quality,
@@ -52,6 +53,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "orders_with_customer_at_the_time": customer_history.orders_with_customer_at_the_time,
     "orders_mart_incremental": order_mart.orders_mart_incremental,
     "withdraw_update_batch": incremental.withdraw_update_batch,
+    "golden_customers": identity.golden_customers,
+    "customer_retention_cohorts": segments.customer_retention_cohorts,
+    "model_run_regressions": eventlog.model_run_regressions,
+    "nightly_marts_refresh": nightly.nightly_marts_refresh,
     "upsert_order_batch": incremental.upsert_order_batch,
     "incremental_orders_load": incremental.incremental_orders_load,
     "batch_load_audit": incremental.batch_load_audit,

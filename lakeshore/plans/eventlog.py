@@ -7,6 +7,9 @@ kept with ``valid = false`` (counted, never fatal).
 
 from __future__ import annotations
 
+from bisect import insort
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,7 @@ EVENT_SCHEMA = T.StructType(
     [
         T.StructField("Event", T.StringType()),
         T.StructField("App Name", T.StringType()),
+        T.StructField("Timestamp", _L),
         T.StructField("Stage ID", T.IntegerType()),
         T.StructField("Stage Attempt ID", T.IntegerType()),
         T.StructField("Task End Reason", T.StructType([T.StructField("Reason", T.StringType())])),
@@ -75,6 +79,7 @@ def parse_events(log: DataFrame) -> DataFrame:
         "valid",
         ok(F.col("e.Event")).alias("event"),
         ok(F.col("e.`App Name`")).alias("app_name"),
+        ok(F.col("e.Timestamp")).alias("event_ms"),
         ok(F.col("e.`Stage ID`")).alias("stage_id"),
         ok(F.col("e.`Stage Attempt ID`")).alias("stage_attempt_id"),
         ok(F.col("e.`Task Info`.`Task ID`")).alias("task_id"),
@@ -204,3 +209,49 @@ def executor_busy_time(spark: SparkSession, folder: str) -> DataFrame:
     j = per_exec.join(span, "app_id")
     share = F.when(F.col("_span") > 0, F.col("busy_ms") / F.col("_span"))
     return j.select("app_id", "executor_id", "tasks", "busy_ms", F.col("_span").alias("span_ms"), share.alias("busy_share"))
+
+
+def finished_runs(events: DataFrame) -> DataFrame:
+    """(app_id, app_name, started_ms, duration_ms, records) of every run whose start and end were logged."""
+    started = (F.col("event") == "SparkListenerApplicationStart") & F.col("app_name").isNotNull() & F.col("event_ms").isNotNull()
+    ended = (F.col("event") == "SparkListenerApplicationEnd") & F.col("event_ms").isNotNull()
+    runs = events.groupBy("app_id").agg(
+        F.min_by(F.struct("app_name", "event_ms"), F.when(started, F.col("line_no"))).alias("start"),
+        F.min_by("event_ms", F.when(ended, F.col("line_no"))).alias("end_ms"),
+        F.coalesce(F.sum(F.when(F.col("event") == TASK_END, F.col("records_read"))), F.lit(0)).cast("long").alias("records"),
+    )
+    return runs.where("start IS NOT NULL AND end_ms IS NOT NULL").select(
+        "app_id", "start.app_name", F.col("start.event_ms").alias("started_ms"), (F.col("end_ms") - F.col("start.event_ms")).alias("duration_ms"), "records"
+    )
+
+
+def middle(ordered: list[int]) -> float | None:
+    """The median of sorted numbers."""
+    half = len(ordered) // 2
+    return None if not ordered else (ordered[half] + ordered[-half - 1]) / 2
+
+
+def with_usual(runs: pd.DataFrame) -> pd.DataFrame:
+    """One model's runs with the number and medians of those that started strictly earlier."""
+    runs = runs.sort_values("started_ms", kind="stable")
+    durations, records, usual = [], [], []
+    for _, together in runs.groupby("started_ms", sort=False):
+        usual += [(len(durations), middle(durations), middle(records))] * len(together)
+        for duration, read in zip(together["duration_ms"], together["records"]):
+            insort(durations, duration)
+            insort(records, read)
+    return runs.assign(**{name: list(values) for name, values in zip(("earlier_runs", "usual_ms", "usual_records"), zip(*usual))})
+
+
+def model_run_regressions(spark: SparkSession, folder: str, factor: float = 1.5) -> DataFrame:
+    """Each finished job run next to the earlier runs of its model, and whether it took much longer than usual.
+
+    A run is one small row by then, so a model's whole past fits one task; its medians grow by insertion.
+    """
+    runs = finished_runs(parse_events(raw.event_log(spark, folder)))
+    kinds = "app_id string, app_name string, started_ms long, duration_ms long, records long, earlier_runs long, usual_ms double, usual_records double"
+    compared = runs.groupBy("app_name").applyInPandas(with_usual, kinds)
+    return compared.select(
+        "app_id", "app_name", F.timestamp_millis("started_ms").alias("started_at"), "duration_ms", "records", "earlier_runs", "usual_ms", "usual_records",
+        (F.col("duration_ms") >= factor * F.col("usual_ms")).alias("slower"),
+    )

@@ -52,7 +52,8 @@ def upsert_order_batch(spark: SparkSession, folder: str) -> DataFrame:
     return upsert(target, source, ORDER_KEY)
 
 
-def _source_tag(folder: str) -> str:
+def source_tag(folder: str) -> str:
+    """A short name for the state that belongs to a source folder."""
     tag = f"{STATE_FORMAT}:{folder.rstrip('/')}"
     return hashlib.sha1(tag.encode()).hexdigest()[:12]
 
@@ -86,7 +87,7 @@ class IncrementalOrders:
     @classmethod
     def for_source(cls, spark: SparkSession, folder: str, root: str | None = None) -> IncrementalOrders:
         root = root or storage.lakehouse_root(spark)
-        return cls(spark, f"{root}/incremental/{_source_tag(folder)}")
+        return cls(spark, f"{root}/incremental/{source_tag(folder)}")
 
     def _logged(self, *kinds: str) -> DataFrame:
         """(batch_id, run_id, seq) of every batch that commits of these kinds name."""

@@ -91,19 +91,20 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV under ``path``; returns the data rows written.
 
+    A text that starts with a backslash gets another one in front, so that none reads as NULL.
     Meant for stored tables, whose row count Spark takes from file metadata.
     """
-    texts = [c for c, kind in df.dtypes if kind == "string"]
-    marked = df.where(F.greatest(F.lit(False), F.lit(False), *[F.col(c).eqNullSafe(CSV_OPTIONS["nullValue"]) for c in texts]))
-    if not marked.isEmpty():
-        raise ValueError(f"a text equals {CSV_OPTIONS['nullValue']}, which stands for NULL in the file")
+    texts = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)) for c, kind in df.dtypes if kind == "string"}
     rows = df.count()
-    df.write.options(**CSV_OPTIONS).csv(path)
+    df.withColumns(texts).write.options(**CSV_OPTIONS).csv(path)
     return rows
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    """Read back what ``write_csv`` wrote."""
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    texts = {f.name: F.regexp_replace(f.name, r"^\\", "") for f in schema if f.dataType == T.StringType()}
+    return rows.withColumns(texts)
 
 
 def export_csv(tables: dict[str, DataFrame], out_dir: str, at: dt.datetime | None = None) -> DataFrame:
@@ -127,4 +128,4 @@ def marts_csv_export(spark: SparkSession, folder: str, out_dir: str | None = Non
     built = {name: build.build_model(spark, folder, name, root, at, run_id).table for name in build.BUILD_ORDER if name != "stg_sales"}
     orders, customer_orders = built["orders"], built["customer_orders"]
     out_dir = out_dir or f"{root}/exports/{storage.new_version()}"
-    return export_csv({"orders": orders, "customer_orders": customer_orders}, out_dir)
+    return export_csv({"orders": orders, "customer_orders": customer_orders}, out_dir, at)

@@ -27,13 +27,15 @@ def test_csv_round_trip_keeps_awkward_values(spark):
         ("  leading and trailing  ", -0.25, None, None),
         ("Ünïcödé ✓", 1e-9, None, None),
         ("back\\slash", 7.0, None, None),
+        ("\\N", 8.0, None, None),
+        ("\\\\N", 9.0, None, None),
     ]
     schema = "s string, d double, t timestamp, day date"
     df = spark.createDataFrame(rows, schema)
     out = tempfile.mkdtemp(prefix="csv-")
     report = loads.export_csv({"t": df}, out, at=dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=UTC)).collect()
     assert [(r["table_name"], r["file_name"], r["rows"], r["stamp"]) for r in report] == [
-        ("t", "t_20260102_030405.csv", 7, "20260102_030405")
+        ("t", "t_20260102_030405.csv", 9, "20260102_030405")
     ]
     back = loads.read_csv(spark, os.path.join(out, "t_20260102_030405.csv"), df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)

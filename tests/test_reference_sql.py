@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from lakeshore.plans import build, customer_history, eventlog, files, history, identity, incremental, loads, orders, quality, reference, skew
+from lakeshore.plans import build, customer_history, eventlog, files, history, identity, incremental, loads, nightly, orders, quality, reference, segments, skew
 from tests.conftest import assert_matches_sql, duck_for
 
 JOBS = {
     "customer_history": customer_history.customer_history,
     "customer_identity_clusters": identity.customer_identity_clusters,
     "orders_with_customer_at_the_time": customer_history.orders_with_customer_at_the_time,
+    "golden_customers": identity.golden_customers,
+    "customer_retention_cohorts": segments.customer_retention_cohorts,
+    "model_run_regressions": eventlog.model_run_regressions,
+    "nightly_marts_refresh": nightly.nightly_marts_refresh,
     "withdraw_update_batch": incremental.withdraw_update_batch,
     "order_version_changes": history.order_version_changes,
     "status_transitions": history.status_transitions,
