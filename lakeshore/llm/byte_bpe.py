@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding as Arrow column functions.
 
 `encode` gives each text its token ids and the byte offset at which each token starts; `decode`
-writes the vocabulary's bytes back to those offsets. A null or empty text has no tokens, and
-decodes to no bytes. Texts are processed whole, however long.
+writes the vocabulary's bytes back to those offsets; `round_trip` does both at once, in one Python worker.
+A null or empty text has no tokens, and decodes to no bytes. Texts are processed whole, however long,
+and a few at a time.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from lakeshore.llm.text_classes import token_starts
 
 ENCODED = "struct<ids:array<int>,offsets:array<int>>"
-#: Code points that go through the boundary scan at once, and pre-tokens whose ids a worker remembers.
-SCAN_CHARS = 1 << 19
-REMEMBERED = 1 << 19
+CODED = "struct<ids:array<int>,offsets:array<int>,decoded:binary>"
+#: Texts, and code points in the boundary scan, that are handled at once.
+TEXTS, SCAN_CHARS = 500, 1 << 17
+#: Bytes of pre-tokens and ids that a worker remembers, with about 250 for the objects of each.
+REMEMBERED, PER_PIECE = 96 << 20, 250
 #: Above every rank.
 UNKNOWN = 1 << 40
 
@@ -73,12 +76,15 @@ class PieceIds(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.held = ranks, 0
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", merge_pairs(piece.encode(), self.ranks)).tobytes()
-        if len(self) >= REMEMBERED:
+        size = PER_PIECE + 2 * len(piece) + len(ids)
+        if self.held + size > REMEMBERED:
             self.clear()
+            self.held = 0
+        self.held += size
         self[piece] = ids
         return ids
 
@@ -129,25 +135,45 @@ class Vocabulary:
         """struct(ids, offsets): offsets are the byte positions, in the text's UTF-8, where tokens start."""
         return encoder(self.ranks)(F.coalesce(text.cast("string"), F.lit("")))
 
+    def round_trip(self, text: Column) -> Column:
+        """struct(ids, offsets, decoded): as `encode`, and the bytes that the ids decode to."""
+        return encoder(self.ranks, decoding=True)(F.coalesce(text.cast("string"), F.lit("")))
+
     def decode(self, encoded: Column) -> Column:
         """The bytes of encoded texts."""
         return decoder(self.ranks)(encoded["ids"], encoded["offsets"])
 
 
-def encoder(ranks: Broadcast[dict[bytes, int]]) -> Callable[[Column], Column]:
-    @F.arrow_udf(ENCODED)
+def encoder(ranks: Broadcast[dict[bytes, int]], decoding: bool = False) -> Callable[[Column], Column]:
+    @F.arrow_udf(CODED if decoding else ENCODED)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece_ids = worker_piece_ids(ranks.value)
-        sizes = token_bytes(ranks.value)[1]
-        for batch in batches:
-            encoded = encode_texts(batch.to_pylist(), piece_ids)
+        flat, sizes, places = token_bytes(ranks.value)
+
+        def coded(texts: list[str]) -> pa.StructArray:
+            encoded = encode_texts(texts, piece_ids)
             counts = np.array([len(e) // 4 for e in encoded], np.int64)
             ids = np.frombuffer(b"".join(encoded), np.int32)
-            yield pa.StructArray.from_arrays([list_array(counts, ids), list_array(counts, starts_within(sizes[ids], counts))], ["ids", "offsets"])
+            columns = [list_array(counts, ids), list_array(counts, starts_within(sizes[ids], counts))]
+            if decoding:
+                columns.append(pa.array([written(flat, sizes, places, np.frombuffer(e, np.int32)) for e in encoded], pa.binary()))
+            return pa.StructArray.from_arrays(columns, ["ids", "offsets", "decoded"][: len(columns)])
+
+        for batch in batches:
+            yield pa.concat_arrays([coded(batch.slice(at, TEXTS).to_pylist()) for at in range(0, max(1, len(batch)), TEXTS)])
 
     return encode
 
 
+def written(flat: np.ndarray, sizes: np.ndarray, places: np.ndarray, ids: np.ndarray, at: np.ndarray | None = None) -> bytes:
+    """The bytes of a text's tokens, each at its offset; without offsets, one behind the other."""
+    if not len(ids):
+        return b""
+    size = sizes[ids]
+    at = np.cumsum(size) - size if at is None else at
+    return flat[np.arange(int(at[-1] + size[-1])) + np.repeat(places[ids] - at, size)].tobytes()
+
+
 def starts_within(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The running sum of sizes before each token, from 0 in every text."""
     total = np.append(0, np.cumsum(sizes))
@@ -172,13 +198,7 @@ def decoder(ranks: Broadcast[dict[bytes, int]]) -> Callable[[Column, Column], Co
             out = []
             for i in range(len(ids)):
                 own, at = ids[i].values, offsets[i].values
-                if own is None or not len(own):
-                    out.append(b"")
-                    continue
-                own, at = own.to_numpy(), at.to_numpy()
-                size = sizes[own]
-                source = np.arange(int(at[-1] + size[-1])) + np.repeat(places[own] - at, size)
-                out.append(flat[source].tobytes())
+                out.append(b"" if own is None else written(flat, sizes, places, own.to_numpy(), at.to_numpy()))
             yield pa.array(out, pa.binary())
 
     return decode

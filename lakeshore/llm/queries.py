@@ -26,12 +26,12 @@ def remainder(key: Column, parts: int) -> Column:
 def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that these ids decode to."""
     tokens = byte_bpe.Vocabulary(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = read(spark, folder, "documents").select("doc_id", tokens.encode(F.col("text")).alias("encoded"))
+    encoded = read(spark, folder, "documents").select("doc_id", tokens.round_trip(F.col("text")).alias("encoded"))
     return encoded.select(
         "doc_id",
         F.size("encoded.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("encoded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokens.decode(F.col("encoded")), 256).alias("decoded_sha256"),
+        F.sha2("encoded.decoded", 256).alias("decoded_sha256"),
     )
 
 
