@@ -14,11 +14,14 @@ token alone; a null source is a source of its own.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -30,41 +33,74 @@ from lakeshore.sources.storage import write_through
 
 TOKENS = "key bigint, queue string, part int, before bigint, ids array<int>"
 PIECES = "key bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
-#: Distinct words whose ids a worker keeps, and texts that it encodes at once.
-REMEMBERED = 300_000
-TEXTS = 500
-#: Parts words that are encoded together; its own id shows where each ends.
-BETWEEN = "\x02"
+#: Distinct words whose ids a worker keeps, texts that it encodes at once, and new words that go together.
+REMEMBERED, TEXTS, WORDS = 300_000, 500, 5_000
+
+
+class MergeRanks:
+    """The merges of a BPE with word ends, for plain words, many at a time.
+
+    A zero byte stands for the end of a word, so that merge ranks alone give the ids. Plain words are those
+    whose normal form no library disputes: visible characters up to Cyrillic, without capital sigma.
+    """
+
+    PLAIN = re.compile("[!-~\xa1-\u03a2\u03a4-\u052f]+").fullmatch
+
+    def __init__(self, settings: dict):
+        import regex
+        import tiktoken
+
+        model = settings["model"]
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        byte_of = {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
+        suffix, ranks = model["end_of_word_suffix"], {}
+        for token, rank in model["vocab"].items():
+            if rank < 512 + len(model["merges"]):
+                ranks[bytes(map(byte_of.__getitem__, token.removesuffix(suffix))) + b"\0" * token.endswith(suffix)] = rank
+        self.ends = np.zeros(len(ranks), bool)
+        self.ends[[rank for token, rank in ranks.items() if token.endswith(b"\0")]] = True
+        self.encoding = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as bytes."""
+        normal = [w.lower() if w.isascii() else normalize("NFC", w).lower() for w in words]
+        pieces = [[w] if w.isalpha() else self.split(w) for w in normal]
+        ids = np.array(self.encoding.encode_ordinary("".join(["\0".join([*p, ""]) for p in pieces])), np.int32)
+        last = np.flatnonzero(self.ends[ids])[np.cumsum([len(p) for p in pieces]) - 1] + 1
+        content, bounds = ids.tobytes(), [0, *(4 * last).tolist()]
+        return [content[i:j] for i, j in zip(bounds, bounds[1:])]
 
 
 class WordTokens:
     """Ids of whole texts from those of their words: the tokenizer never joins what white space parts."""
 
     def __init__(self, tokenizer_json: str):
+        self.content = tokenizer_json
+        self.ranks = MergeRanks(json.loads(tokenizer_json))
+        self.known: dict[bytes, bytes] = {}
+
+    @cached_property
+    def tokenizer(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
-        self.known: dict[bytes, bytes] = {}
+        tokenizer = Tokenizer.from_str(self.content)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words, many at a time."""
-        alone = [w for w in words if BETWEEN.encode() in w]
-        words = [w for w in words if BETWEEN.encode() not in w]
-        groups = [words[i : i + 100] for i in range(0, len(words), 100)]
-        for at in range(0, len(groups), 100):
-            texts = [f" {BETWEEN} ".join(w.decode() for w in g) for g in groups[at : at + 100]]
-            for group, encoded in zip(groups[at : at + 100], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids = np.array(encoded.ids, np.int32)
-                ends = [*np.flatnonzero(ids == self.between).tolist(), len(ids)]
-                content, start = ids.tobytes(), 0
-                for word, end in zip(group, ends):
-                    self.known[word] = content[4 * start : 4 * end]
-                    start = end + 1
-        for word in alone:
-            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.int32).tobytes()
+        """Encode new words, many at a time; the few that aren't plain go through the tokenizer itself."""
+        texts = [w.decode() for w in words]
+        plain = [t for t in texts if MergeRanks.PLAIN(t)]
+        for at in range(0, len(plain), WORDS):
+            part = plain[at : at + WORDS]
+            self.known.update(zip(map(str.encode, part), self.ranks.encode(part)))
+        other = [t for t in texts if not MergeRanks.PLAIN(t)]
+        for at in range(0, len(other), WORDS):
+            part = other[at : at + WORDS]
+            for text, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[text.encode()] = np.array(encoded.ids, np.int32).tobytes()
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of each text and the end token."""
@@ -76,6 +112,16 @@ class WordTokens:
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), last]), np.int32) for words in split]
 
 
+_latest: list[WordTokens] = []
+
+
+def worker_tokens(tokenizer_json: str) -> WordTokens:
+    """The worker's tokenizer and known words, kept from task to task as long as the tokenizer is the same."""
+    if not _latest or _latest[0].content != tokenizer_json:
+        _latest[:] = [WordTokens(tokenizer_json)]
+    return _latest[0]
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Which tokens of which queue every sequence holds; totals are the queues' tokens."""
@@ -156,7 +202,7 @@ def tokenize(documents: DataFrame, tokenizer: str, key: str, text: str, source:
         content = documents.sparkSession.sparkContext.broadcast(file.read())  # the size of the tokenizer's file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, sent = WordTokens(content.value), TaskContext.get().partitionId(), {}
+        words, part, sent = worker_tokens(content.value), TaskContext.get().partitionId(), {}
         for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, whole.num_rows, TEXTS)):
             ids = words.encode(batch["text"].to_pylist(), end)
             before = []
