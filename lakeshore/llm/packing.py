@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 from unicodedata import normalize
 
 import numpy as np
@@ -63,11 +64,15 @@ class MergeRanks:
         self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
 
     def encode(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as bytes."""
-        normal = [w.lower() if w.isascii() else normalize("NFC", w).lower() for w in words]
-        pieces = [[w] if w.isalpha() else self.split(w) for w in normal]
-        ids = np.array(self.encoding.encode_ordinary("".join(["\0".join([*p, ""]) for p in pieces])), np.int32)
-        last = np.flatnonzero(self.ends[ids])[np.cumsum([len(p) for p in pieces]) - 1] + 1
+        """The ids of each word, as bytes; a-z stand for A-Z."""
+        pieces, counts = [], []
+        for word in words:
+            word = word if word.isascii() else normalize("NFC", word).lower()
+            own = [word] if word.isalpha() else self.split(word)
+            pieces += own
+            counts.append(len(own))
+        ids = np.array(self.encoding.encode_ordinary("\0".join([*pieces, ""])), np.int32)
+        last = np.flatnonzero(self.ends[ids])[np.cumsum(counts, dtype=np.int64) - 1] + 1
         content, bounds = ids.tobytes(), [0, *(4 * last).tolist()]
         return [content[i:j] for i, j in zip(bounds, bounds[1:])]
 
@@ -91,16 +96,15 @@ class WordTokens:
 
     def learn(self, words: list[bytes]) -> None:
         """Encode new words, many at a time; the few that aren't plain go through the tokenizer itself."""
-        texts = [w.decode() for w in words]
-        plain = [t for t in texts if MergeRanks.PLAIN(t)]
-        for at in range(0, len(plain), WORDS):
-            part = plain[at : at + WORDS]
-            self.known.update(zip(map(str.encode, part), self.ranks.encode(part)))
-        other = [t for t in texts if not MergeRanks.PLAIN(t)]
-        for at in range(0, len(other), WORDS):
-            part = other[at : at + WORDS]
-            for text, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[text.encode()] = np.array(encoded.ids, np.int32).tobytes()
+        for at in range(0, len(words), WORDS):
+            part = words[at : at + WORDS]
+            texts = list(map(bytes.decode, part))
+            plain = list(map(bool, map(MergeRanks.PLAIN, texts)))
+            self.known.update(zip(compress(part, plain), self.ranks.encode(list(compress(texts, plain)))))
+            if not all(plain):
+                other = [(word, text) for word, text, known in zip(part, texts, plain) if not known]
+                for (word, _), encoded in zip(other, self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)):
+                    self.known[word] = np.array(encoded.ids, np.int32).tobytes()
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of each text and the end token."""

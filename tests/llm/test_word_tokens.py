@@ -20,7 +20,7 @@ def test_ids_equal_the_public_tokenizer():
     with open(path) as file:
         words = WordTokens(file.read())
     texts = [None, "", *ODD, *pq.read_table(os.path.join(data_dir("sf0.1"), "documents.parquet"), columns=["text"])["text"].to_pylist()[:4000]]
-    for at in range(0, len(texts), 500):
-        part = texts[at : at + 500]
+    for at in (0, 1, 2, *range(6, len(texts), 500)):
+        part = texts[at : at + (500 if at > 5 else 4)]
         want = public.encode_batch([t or "" for t in part], add_special_tokens=False)
         assert [ids.tolist() for ids in words.encode(part, 2)] == [[*e.ids, 2] for e in want]
