@@ -14,6 +14,7 @@ token alone; a null source is a source of its own.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
@@ -120,12 +121,19 @@ _latest: list[WordTokens] = []
 
 
 def worker_tokens(tokenizer_json: str) -> WordTokens:
-    """The worker's tokenizer and known words, kept from task to task as long as the tokenizer is the same."""
+    """The worker's tokenizer, kept from task to task as long as it is the same."""
     if not _latest or _latest[0].content != tokenizer_json:
         _latest[:] = [WordTokens(tokenizer_json)]
     return _latest[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps a worker alive between stages, with all that it holds."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Which tokens of which queue every sequence holds; totals are the queues' tokens."""
@@ -218,6 +226,8 @@ def tokenize(documents: DataFrame, tokenizer: str, key: str, text: str, source:
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], batch["queue"], pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64()), lists], ["key", "queue", "part", "before", "ids"]
             )
+        words.known.clear()
+        release_memory()
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"), F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("queue"))
     return rows.mapInArrow(encode, TOKENS)
@@ -248,6 +258,7 @@ def pack(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str =
             checks = [zlib.crc32(values[a:b]) for a, b in zip(begin.tolist(), (begin + size).tolist())]
             columns = [batch["key"].take(pa.array(document)), *(pa.array(c, pa.int64()) for c in (start, size, checks, length[document], sequence, offset))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+        release_memory()
 
     placed = tokens.join(offsets, ["queue", "part"]).select("key", "queue", (F.col("before") + F.col("earlier")).alias("first"), "ids")
     return placed.mapInArrow(cut, PIECES).withColumnRenamed("key", key)
