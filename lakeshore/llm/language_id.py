@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.workers import release_memory
+
 UNKNOWN = "und"
 WINDOW = 24
 PREDICTED = "struct<lang:string,score:double>"
@@ -170,8 +172,8 @@ def training_sample(documents: DataFrame, text: str, language: str, texts_per_la
 
 #: Distinct words whose sums a worker keeps, words that the network reads at once, and texts split at once.
 REMEMBERED = 1 << 18
-ROWS = 4096
-TEXTS = 1000
+ROWS = 1024
+TEXTS = 250
 
 
 @dataclass
@@ -235,5 +237,7 @@ def predictor(network: Network) -> Callable[[Column], Column]:
                     languages.append(network.languages[best])
                     scores.append(min(1.0, float(pooled[best] / pooled[-1])))
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+        del sums
+        release_memory()
 
     return predict

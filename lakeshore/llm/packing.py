@@ -14,7 +14,6 @@ token alone; a null source is a source of its own.
 
 from __future__ import annotations
 
-import ctypes
 import json
 import os
 import re
@@ -31,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.workers import release_memory
 from lakeshore.sources.storage import write_through
 
 TOKENS = "key bigint, queue string, part int, before bigint, ids array<int>"
@@ -127,13 +127,6 @@ def worker_tokens(tokenizer_json: str) -> WordTokens:
     return _latest[0]
 
 
-def release_memory() -> None:
-    """Give freed memory back to the system: Spark keeps a worker alive between stages, with all that it holds."""
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-        trim(0)
-
-
 @dataclass(frozen=True)
 class Mixture:
     """Which tokens of which queue every sequence holds; totals are the queues' tokens."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakeshore.llm.personal_examples import EXAMPLES
+from lakeshore.llm.workers import release_memory
 
 RULED = ("email", "ip", "card", "phone")
 LABELS = ("other", "secret", "phone")
@@ -273,6 +274,8 @@ def finder(tagger: Tagger) -> Callable[[Column], Column]:
                     tagged.append(tagged_spans(text, own, ruled[-1]) if own.any() else [])
             columns = [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in spans], pa.list_(SPAN)) for spans in (ruled, tagged)]
             yield pa.StructArray.from_arrays(columns, ["ruled", "tagged"])
+        del known
+        release_memory()
 
     return find
 
