@@ -9,7 +9,10 @@ frequencies come from a fixed-size sketch of the whole corpus; they decide costs
 
 Large groups of near copies are never paired off. First, every shingle's documents are compared with one
 of them, the one that has fewest rarer shingles. That joins most of a group. Then only documents of
-different components that still share enough prefix shingles are compared. No candidate is dropped.
+different components that still share enough prefix shingles are compared. Equal sets are compared as one.
+
+Before two sets are fetched, their parity bitmaps bound what they can share: each bit that differs stands
+for a shingle that only one of them has. No pair that could link is dropped.
 
 Documents without words, or null, link with nothing. Equal sets link whatever their number.
 """
@@ -25,6 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.workers import release_memory
 from lakeshore.operators.components import components
 from lakeshore.sources.storage import checkpoint_dir, write_through
 
@@ -35,10 +39,13 @@ MOST_MATCHES = 4
 #: Documents that share a shingle and are handled in one place; more are dealt out.
 TOGETHER = 20_000
 REMEMBERED = 1 << 19
+#: Words of 64 bits in a set's parity bitmap, and bits of the filter that tells which texts are compared.
+PARITY_WORDS, LISTED_BITS = 16, 1 << 25
 ARROW_SHARED = pa.schema(
     [("token", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), ("at", pa.int32()), ("matches", pa.int32()), ("first_doc", pa.int64()), ("first_size", pa.int32()), ("first_at", pa.int32())]
 )
-SETS = "doc bigint, size int, digest binary, slice int, counts binary"
+SETS = "doc bigint, size int, digest binary, parity array<bigint>, slice int, counts binary"
+PARITY = pa.list_(pa.int64())
 #: Entries of the prefix index: which document has which shingle, and how many rarer ones before it.
 INDEX = "bucket int, tokens array<int>, parts array<int>, docs array<bigint>, sizes array<int>, ats array<int>, matches array<tinyint>"
 SHARED = "token bigint, doc bigint, size int, at int, matches int, first_doc bigint, first_size int, first_at int"
@@ -73,30 +80,41 @@ class Shingles:
         return np.unique(mixed)
 
 
+def parity_bitmap(own: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles falls on each bit."""
+    odd = np.bincount((own >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def least_overlap(size: Column, other: Column, percent: int) -> Column:
     """Shingles that two sets of these sizes share at least if they link."""
     return F.ceil(percent * (size + other) / (100 + percent))
 
 
 def describe_sets(documents: DataFrame, width: int) -> DataFrame:
-    """SETS rows: size and digest of each document's set, and slices of each task's frequency counts."""
+    """SETS rows: size, digest and parity bitmap of each document's set, and slices of each task's frequency counts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, counts = Shingles(width), np.zeros(COUNTERS, np.uint16)
         for batch in batches:
-            sizes, digests = [], []
+            sizes, digests, parities = [], [], []
             for text in batch["text"].to_pylist():
                 own = shingles.of(text)
                 sizes.append(len(own))
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
+                parities.append(parity_bitmap(own))
                 place = own % np.uint64(COUNTERS)
                 counts[place] += counts[place] < 65535
             none = pa.nulls(len(sizes))
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(sizes, pa.int32()), pa.array(digests), none.cast(pa.int32()), none.cast(pa.binary())], ["doc", "size", "digest", "slice", "counts"])
+            columns = [batch["doc"], pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(parities, PARITY), none.cast(pa.int32()), none.cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "size", "digest", "parity", "slice", "counts"])
         for number, part in enumerate(np.split(counts, SLICES)):
             if part.any():
                 none = pa.nulls(1)
-                yield pa.RecordBatch.from_arrays([none.cast(pa.int64()), none.cast(pa.int32()), none.cast(pa.binary()), pa.array([number], pa.int32()), pa.array([part.tobytes()])], ["doc", "size", "digest", "slice", "counts"])
+                columns = [none.cast(pa.int64()), none.cast(pa.int32()), none.cast(pa.binary()), none.cast(PARITY), pa.array([number], pa.int32()), pa.array([part.tobytes()])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "size", "digest", "parity", "slice", "counts"])
+        del shingles, counts
+        release_memory()
 
     return documents.mapInArrow(describe, SETS)
 
@@ -163,6 +181,8 @@ def prefix_index(documents: DataFrame, frequency: Broadcast[np.ndarray], buckets
             kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int8())
             lists = [pa.ListArray.from_arrays(ends, pa.array(c[order], k)) for c, k in zip((short, part, *others), kinds)]
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), *lists], ["bucket", "tokens", "parts", "docs", "sizes", "ats", "matches"])
+        del shingles, seen
+        release_memory()
 
     return documents.mapInArrow(list_prefixes, INDEX)
 
@@ -187,11 +207,39 @@ def shared_entries(index: DataFrame, buckets: int) -> DataFrame:
     return index.groupBy("bucket").applyInArrow(pick, SHARED)
 
 
+def bitmaps(described: DataFrame, side: str = "") -> DataFrame:
+    columns = ("doc", "size", "parity")
+    return described.where("slice is null").select(*columns).distinct().select(*[F.col(c).alias(f"{side}{c}") for c in columns])
+
+
+def room(size: Column, parity: Column, other: Column, other_parity: Column, percent: int) -> Column:
+    """Whether sizes and parity bitmaps of two sets leave room for the threshold."""
+    differing = sum((F.bit_count(parity[i].bitwiseXOR(other_parity[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return (size + other - differing) / 2 >= least_overlap(size, other, percent)
+
+
+def listed_texts(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The distinct texts of the listed documents. A filter of fixed size keeps most others out of the shuffle."""
+    place = F.xxhash64("doc").bitwiseAND(F.lit(LISTED_BITS - 1))
+    bit = F.lit(1).cast("long") * F.pow(F.lit(2), place % 32).cast("long")
+    words = listed.groupBy(F.floor(place / 32).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    held = np.zeros(LISTED_BITS // 32, np.uint32)
+    held[words["word"].to_numpy()] = words["bits"].to_numpy()
+    bits = texts.sparkSession.sparkContext.broadcast(held)
+
+    @F.arrow_udf("boolean")
+    def may_be_listed(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((bits.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool))
+
+    return texts.where(may_be_listed(place)).join(listed, "doc").dropDuplicates(["doc", "text"])
+
+
 def overlap_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the (a, b) pairs whose sets reach the threshold. Only the documents in pairs are read as sets."""
     pairs = write_through(pairs, "candidate_pairs")
     compared = write_through(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "compared")
-    sets = write_through(shingle_sets(texts.join(compared, "doc").dropDuplicates(["doc"]), width), "compared_sets")
+    sets = write_through(shingle_sets(listed_texts(texts, compared), width), "compared_sets")
 
     @F.arrow_udf("boolean")
     def link(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -206,7 +254,7 @@ def overlap_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
 
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(link("left", "right")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(link("left", "right")).select("a", "b").distinct()
 
 
 def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -216,10 +264,21 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
             sets = [shingles.of(t).view(np.int64) for t in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, sets)])
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))], ["doc", "shingles"])
+        del shingles
+        release_memory()
 
     return documents.mapInArrow(list_sets, "doc bigint, shingles array<bigint>")
 
 
+def merge_equal(shared: DataFrame, same: DataFrame) -> DataFrame:
+    """SHARED rows in which the smallest of all documents with an equal set stands for the others."""
+    names = same.where("doc != group").groupBy("doc", "size").agg(F.min("group").alias("group"))
+    for side in ("", "first_"):
+        own = names.select(F.col("doc").alias(f"{side}doc"), F.col("size").alias(f"{side}size"), F.col("group").alias(f"{side}group"))
+        shared = shared.join(own, [f"{side}doc", f"{side}size"], "left").withColumn(f"{side}doc", F.coalesce(f"{side}group", f"{side}doc")).drop(f"{side}group")
+    return shared.distinct()
+
+
 def linked(links: DataFrame) -> DataFrame:
     """(doc, component) of (doc, group) memberships; a group is named by one of its documents."""
     return components(links, node="doc", group="group").select("doc", "component")
@@ -241,10 +300,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     frequency = spark.sparkContext.broadcast(total_counts(described))
     buckets = (sizes.agg(F.sum("size")).first()[0] or 0) * (100 - percent) // (100 * BUCKET) + 1
     index = prefix_index(texts.where("doc is not null"), frequency, buckets, width, percent)
-    shared = write_through(shared_entries(index, buckets), "shared_prefixes")
+    shared = write_through(merge_equal(shared_entries(index, buckets), sizes.join(copies, "digest").select("doc", "size", "group")), "shared_prefixes")
     to_first = (
         shared.where((F.col("doc") != F.col("first_doc")) & (100 * F.least("size", "first_size") >= percent * F.greatest("size", "first_size")))
         .where(F.least(F.col("size") - F.col("at"), F.col("first_size") - F.col("first_at")) >= least_overlap(F.col("size"), F.col("first_size"), percent))
+        .select("doc", "size", "first_doc", "first_size")
+        .distinct()
+        .join(bitmaps(described), ["doc", "size"])
+        .join(bitmaps(described, "first_"), ["first_doc", "first_size"])
+        .where(room(F.col("size"), F.col("parity"), F.col("first_size"), F.col("first_parity"), percent))
         .select(F.col("doc").alias("a"), F.col("first_doc").alias("b"))
         .distinct()
     )
@@ -252,7 +316,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     groups = same.unionByName(links.select(F.col("a").alias("doc"), F.col("b").alias("group"))).unionByName(links.select(F.col("b").alias("doc"), F.col("b").alias("group")))
     found = write_through(linked(groups), "first_components")
 
-    more = write_through(overlap_pairs(open_pairs(shared, found, percent), texts, width, percent), "later_links")
+    more = write_through(overlap_pairs(open_pairs(shared, found, described, percent), texts, width, percent), "later_links")
     merged = linked(
         found.select("doc", F.col("component").alias("group"))
         .unionByName(more.select(F.col("a").alias("doc"), F.col("b").alias("group")))
@@ -261,14 +325,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     return sizes.join(merged, "doc", "left").select(F.col("doc").alias(key), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
 
 
-def open_pairs(shared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def open_pairs(shared: DataFrame, found: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """(a, b) pairs of different components that share enough prefix shingles to be similar.
 
     In each shingle's list, documents outside the component of its first document meet all others.
     """
     held = shared.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     lists = held.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("component", F.struct("at", "size", "doc")).alias("main")).where("low < high").select("token", "main")
-    mixed = write_through(held.join(lists, "token").select("token", "doc", "size", "at", "matches", "component", (F.col("component") != F.col("main")).alias("apart")), "mixed_lists")
+    mixed = held.join(lists, "token").select("token", "doc", "size", "at", "matches", "component", (F.col("component") != F.col("main")).alias("apart"))
+    mixed = write_through(mixed.join(bitmaps(described), ["doc", "size"]), "mixed_lists")
     a, b = mixed.where("apart").alias("a"), mixed.alias("b")
     size, other = F.col("a.size"), F.col("b.size")
     asked = F.least("a.matches", "b.matches")
@@ -279,6 +344,7 @@ def open_pairs(shared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
         & (~F.col("b.apart") | (F.col("a.doc") < F.col("b.doc")))
         & (100 * F.least(size, other) >= percent * F.greatest(size, other))
         & (reach + asked - 1 >= least_overlap(size, other, percent))
+        & room(size, F.col("a.parity"), other, F.col("b.parity"), percent)
     )
     return (
         a.join(b, meet)
