@@ -9,9 +9,10 @@ The filter is split by n-gram hash into shards of bounded size, as many as the c
 a chunk of texts go to their shards and their count levels come back, so no task holds more than one shard.
 Byte runs, 2^24 at most, have a small filter of their own that every task gets.
 
-Documents are handled in chunks, one for each batch a task reads. A chunk lists its distinct words
-once; only these lists are shuffled to total the counts, and the totals go back to the chunks. A null
-text counts as empty: its only token is the end.
+Documents are handled in chunks of bounded size. A chunk lists its distinct words once; only these lists are
+shuffled to total the counts, and the totals go back to the chunks. Within a chunk, n-grams are made for a few
+texts at a time and looked up in ranges, so that a worker's memory depends neither on the corpus nor on how many
+texts it reads at once. A null text counts as empty: its only token is the end.
 """
 
 from __future__ import annotations
@@ -28,41 +29,82 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm import count_filter
 from lakeshore.llm.fuse_filter import mixed
+from lakeshore.llm.workers import release_memory
 from lakeshore.sources.storage import write_through
 
-CHUNKS = "chunk bigint, words array<binary>, numbers array<bigint>, counts array<bigint>, keys array<bigint>, learned array<boolean>, lengths array<int>, places array<int>"
+CHUNKS = "chunk bigint, words array<binary>, numbers array<bigint>, counts array<bigint>, keys array<bigint>, learned array<boolean>, lengths array<int>, places binary"
 SCORES = "key bigint, learned boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
-NGRAMS = "chunk bigint, shard bigint, ngrams array<int>, counts array<int>"
-LEVELS = "of_chunk bigint, shard bigint, levels binary"
+NGRAMS = "chunk bigint, shard bigint, size int, ngrams binary, counts binary"
+LEVELS = "of_chunk bigint, shard bigint, size int, levels binary"
 #: Words in the longest n-grams.
 ORDER = 3
 #: Weight of the shorter n-grams' estimate, as a number of tokens seen after the same words.
 BACK_OFF = 2.0
 #: Shards of the filter: so many at least, and more once they would get more n-grams than this.
 SHARDS = 512
-SHARD_NGRAMS = 1 << 22
+SHARD_NGRAMS = 1 << 21
+#: Tokens after which a chunk is closed, and of which n-grams are made at a time.
+CHUNK_TOKENS, SLICE_TOKENS = 3 << 20, 1 << 18
+#: Ranges of n-gram hashes in which a chunk's n-grams are looked up (a power of two).
+RANGES = 16
 #: Stands before and after a word's bytes; white space is never inside a word.
 EDGE = 0x20
 #: Shares of the estimates from three, two and one bytes in a word's spelling.
 SPELLING = (0.75, 0.2, 0.05)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers, compressed with their first bytes side by side, then their second bytes, and so on."""
+    width = values.dtype.itemsize
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, width).T), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    flat = np.frombuffer(pa.decompress(packed, size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(flat.reshape(width, size).T).view(kind).ravel()
+
+
+class Chunk:
+    """Texts on their way into one row of CHUNKS."""
+
+    def __init__(self):
+        self.known: dict[bytes, int] = {}
+        self.keys, self.learned, self.places, self.tokens = [], [], [], 0
+
+    def add(self, key: int | None, text: str | None, learned: bool) -> None:
+        known = self.known
+        places = np.array([known.setdefault(w, len(known)) for w in (text or "").encode().lower().split()], np.int32)
+        self.keys.append(key)
+        self.learned.append(learned)
+        self.places.append(places)
+        self.tokens += len(places) + 1
+
+    def row(self, number: int) -> pa.RecordBatch:
+        used = [places for places, learned in zip(self.places, self.learned) if learned]
+        counts = np.bincount(np.concatenate([np.zeros(0, np.int32), *used]), minlength=len(self.known))
+        words = list(self.known)
+        lists = [pa.array(words, pa.binary()), pa.array(word_numbers(words)), pa.array(counts, pa.int64()), pa.array(self.keys, pa.int64()), pa.array(self.learned, pa.bool_()), pa.array(map(len, self.places), pa.int32())]
+        columns = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists]
+        places = pa.array([pack(np.concatenate([np.zeros(0, np.int32), *self.places]))], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *columns, places], ["chunk", "words", "numbers", "counts", "keys", "learned", "lengths", "places"])
+
+
 def split_chunks(documents: DataFrame, key: str, text: str, learned: Column) -> DataFrame:
     """CHUNKS rows: distinct words with their counts in learned texts, and each text as places in that list."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            known: dict[bytes, int] = {}
-            texts = [(t or "").encode().lower().split() for t in batch["text"].to_pylist()]
-            places = [np.array([known.setdefault(w, len(known)) for w in words], np.int32) for words in texts]
-            used = [p for p, learn in zip(places, batch["learned"].to_pylist()) if learn]
-            counts = np.bincount(np.concatenate([np.zeros(0, np.int32), *used]), minlength=len(known))
-
-            def row(values: pa.Array) -> pa.ListArray:
-                return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-            columns = [pa.array(list(known), pa.binary()), pa.array(word_numbers(list(known))), pa.array(counts, pa.int64()), batch["key"], batch["learned"], pa.array(map(len, texts), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *places]))]
-            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() << 32 | number], pa.int64()), *map(row, columns)], ["chunk", "words", "numbers", "counts", "keys", "learned", "lengths", "places"])
+        number, chunk = TaskContext.get().partitionId() << 32, Chunk()
+        for batch in batches:
+            for of_text in zip(batch["key"], batch["text"], batch["learned"]):
+                chunk.add(*(x.as_py() for x in of_text))
+                if chunk.tokens >= CHUNK_TOKENS:
+                    yield chunk.row(number)
+                    number, chunk = number + 1, Chunk()
+        if chunk.keys:
+            yield chunk.row(number)
+        del chunk
+        release_memory()
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
     return rows.mapInArrow(split, CHUNKS)
@@ -136,38 +178,73 @@ class Tokens:
         return np.concatenate([one, two, three]) >> np.uint64(33 - shards.bit_length()), np.concatenate([self.text, self.text, np.delete(self.text, self.firsts())])
 
 
+def slices(numbers: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> Iterator[tuple[slice, Tokens]]:
+    """A chunk's texts, a few at a time: which they are, and their tokens."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    cuts = np.flatnonzero(np.diff((ends + np.arange(len(ends))) // SLICE_TOKENS)) + 1
+    for first, last in zip([0, *cuts], [*cuts, len(lengths)]):
+        if first < last:
+            yield slice(first, last), Tokens.read(numbers, lengths[first:last], places[ends[first] - lengths[first] : ends[last - 1]])
+
+
+def chunk_ngrams(numbers: np.ndarray, lengths: np.ndarray, places: np.ndarray, shards: int, learned: np.ndarray | None = None) -> np.ndarray:
+    """All n-grams of a chunk, slice after slice; with `learned`, doubled and odd where they come from a learned text."""
+    out, end = np.empty(ORDER * (len(places) + len(lengths)) - len(lengths), np.uint64), 0
+    for texts, tokens in slices(numbers, lengths, places):
+        ngrams, text = tokens.ngrams(shards)
+        out[end : end + len(ngrams)] = ngrams if learned is None else ngrams << np.uint64(1) | learned[texts][text].astype(np.uint64)
+        end += len(ngrams)
+    return out
+
+
 def list_ngrams(chunks: DataFrame, shards: int) -> DataFrame:
     """NGRAMS rows: each chunk's distinct n-grams by shard, in order, with their counts in learned texts."""
 
+    def by_shard(marked: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes]]:
+        marked.sort()
+        edges = np.searchsorted(marked, np.arange(shards + 1, dtype=np.uint64) << np.uint64(33))
+        for shard in np.flatnonzero(np.diff(edges)):
+            own = marked[edges[shard] : edges[shard + 1]]
+            ngrams = (own >> np.uint64(1)).astype(np.uint32)
+            first = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
+            counts = np.add.reduceat((own & np.uint64(1)).astype(np.int32), first, dtype=np.int32)
+            yield int(shard), len(first), pack(np.diff(ngrams[first], prepend=np.uint32(0))), pack(counts)
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                numbers, lengths, places, learned = (batch[name][row].values.to_numpy(zero_copy_only=False) for name in ("numbers", "lengths", "places", "learned"))
-                if not len(lengths):
-                    continue
-                ngrams, text = Tokens.read(numbers, lengths, places).ngrams(shards)
-                marked = np.sort(ngrams << np.uint64(1) | learned[text].astype(np.uint64))
-                ngrams = marked >> np.uint64(1)
-                first = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
-                counts = np.add.reduceat((marked & np.uint64(1)).astype(np.int32), first)
-                shard, begin = np.unique(ngrams[first] >> np.uint64(32), return_index=True)
-                offsets = pa.array(np.append(begin, len(first)), pa.int32())
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (ngrams[first].astype(np.uint32).view(np.int32), counts)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shard), batch["chunk"][row].as_py())), pa.array(shard.astype(np.int64)), *lists], ["chunk", "shard", "ngrams", "counts"])
+                numbers, lengths, learned = (batch[name][row].values.to_numpy(zero_copy_only=False) for name in ("numbers", "lengths", "learned"))
+                places = unpack(batch["places"][row].as_py(), lengths.sum(), np.int32)
+                shard, size, ngrams, counts = zip(*by_shard(chunk_ngrams(numbers, lengths, places, shards, learned)))
+                columns = [pa.array([batch["chunk"][row].as_py()] * len(shard), pa.int64()), pa.array(shard, pa.int64()), pa.array(size, pa.int32()), pa.array(ngrams, pa.binary()), pa.array(counts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "shard", "size", "ngrams", "counts"])
+        release_memory()
 
     return chunks.select("chunk", "numbers", "lengths", "places", "learned").mapInArrow(split, NGRAMS)
 
 
 def look_up(rows: pa.Table) -> pa.Table:
     """Fill one shard of the filter with the counts of all chunks, and read each chunk's n-grams from it."""
-    lists = rows["ngrams"].combine_chunks()
-    ngrams, place = np.unique(lists.flatten().to_numpy().view(np.uint32), return_inverse=True)
-    counts = np.bincount(place, rows["counts"].combine_chunks().flatten().to_numpy(), len(ngrams))
+    sizes = rows["size"].to_pylist()
+    listed = np.concatenate([np.cumsum(unpack(x, n, np.uint32), dtype=np.uint32) for x, n in zip(rows["ngrams"].to_pylist(), sizes)])
+    seen = np.concatenate([unpack(x, n, np.int32) for x, n in zip(rows["counts"].to_pylist(), sizes)])
+    ngrams, place = np.unique(listed, return_inverse=True)
+    counts = np.bincount(place, seen, len(ngrams))
     ngrams = ngrams.astype(np.uint64)
     levels = count_filter.read_levels(count_filter.fill(ngrams[counts > 0], counts[counts > 0]), ngrams).astype(np.uint8)[place]
-    offsets = np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int32)
-    answers = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(levels)])
-    return pa.table([rows["chunk"], rows["shard"], answers], ["of_chunk", "shard", "levels"])
+    answers = pa.array([pack(x) for x in np.split(levels, np.cumsum(sizes)[:-1])], pa.binary())
+    return pa.table([rows["chunk"], rows["shard"], rows["size"], answers], ["of_chunk", "shard", "size", "levels"])
+
+
+def read_levels(ngrams: np.ndarray, distinct: np.ndarray, shards: int) -> np.ndarray:
+    """The level of each n-gram, from those of the distinct ones in order."""
+    out, done = np.empty(len(ngrams), np.uint8), 0
+    for low in range(0, shards << 32, (shards << 32) // RANGES):
+        at = np.flatnonzero((ngrams >= np.uint64(low)) & (ngrams < np.uint64(low + (shards << 32) // RANGES)))
+        own, place = np.unique(ngrams[at], return_inverse=True)
+        out[at] = distinct[done : done + len(own)][place]
+        done += len(own)
+    return out
 
 
 def spelling_scores(words: list[bytes], bits: np.ndarray) -> np.ndarray:
@@ -210,10 +287,10 @@ def score(documents: DataFrame, learned: Column, key: str = "doc_id", text: str
     totals = write_through(listed.groupBy(F.col("word.words").alias("word")).agg(F.sum("word.counts").alias("n")), "word_counts")
     known = totals.where("n > 0")
     n_words, n_distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    texts = chunks.select(F.explode("learned").alias("learned")).where("learned").count()
-    n_tokens, distinct = n_words + texts, n_distinct + (texts > 0)
+    texts_learned = chunks.select(F.explode("learned").alias("learned")).where("learned").count()
+    n_tokens, distinct_tokens = n_words + texts_learned, n_distinct + (texts_learned > 0)
 
-    n_all = chunks.agg(F.sum(F.size("places") + F.size("lengths"))).first()[0] or 0
+    n_all = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda n, length: n + length + 1))).first()[0] or 0
     shards = max(SHARDS, 1 << (ORDER * n_all // SHARD_NGRAMS).bit_length())
     levels = list_ngrams(chunks, shards).groupBy("shard").applyInArrow(look_up, LEVELS)
     bits = documents.sparkSession.sparkContext.broadcast(count_filter.build(write_through(count_runs(known), "byte_run_counts")))
@@ -223,39 +300,40 @@ def score(documents: DataFrame, learned: Column, key: str = "doc_id", text: str
         for batch in words:
             yield pa.array(spelling_scores(batch.to_pylist(), bits.value), pa.float64())
 
-    end = np.log(max(texts, 0.5) / max(n_tokens, 1))
+    end = np.log(max(texts_learned, 0.5) / max(n_tokens, 1))
     go_on = np.log(max(n_words, 0.5) / max(n_tokens, 1))
 
     def total(left: pa.Table, right: pa.Table) -> pa.Table:
-        columns = {name: left[name].combine_chunks().flatten() for name in ("keys", "learned", "numbers", "lengths", "places")}
-        numbers, lengths, places = (columns[name].to_numpy() for name in ("numbers", "lengths", "places"))
+        keys, learned, numbers, lengths = (left[name].combine_chunks().flatten() for name in ("keys", "learned", "numbers", "lengths"))
+        numbers, lengths = numbers.to_numpy(), lengths.to_numpy()
+        places = unpack(left["places"][0].as_py(), lengths.sum(), np.int32)
         words = right.filter(pc.is_valid(right["place"]))
         place = words["place"].to_numpy()
         n, spelled = np.zeros(len(numbers)), np.zeros(len(numbers))
         n[place], spelled[place] = words["n"].to_numpy(), words["spelling"].to_numpy()
-        document = np.repeat(np.arange(len(lengths)), lengths)
-
-        def sums(values: np.ndarray) -> np.ndarray:
-            return np.bincount(document, values[places], len(lengths))
-
-        tokens = Tokens.read(numbers, lengths, places)
-        read = right.filter(pc.is_valid(right["shard"])).sort_by("shard")["levels"].to_pylist()
-        levels = np.frombuffer(b"".join(read), np.uint8)
-        ngram = np.unique(tokens.ngrams(shards)[0], return_inverse=True)[1]
-        counts = count_filter.middle(np.arange(256))[levels[ngram]]
-        unseen = np.full(len(tokens.numbers), end)
-        unseen[np.delete(np.arange(len(unseen)), tokens.ends)] = spelled[places] + go_on
-        by_model = log_probabilities(tokens, counts, unseen, n_tokens, distinct)
-
-        log_counts = sums(np.log10(n + 0.5)) + np.log10(texts + 0.5)
-        scores = np.bincount(tokens.text, by_model, len(lengths)) / np.log(10)
-        totals = [pa.array(x, pa.int64()) for x in (lengths + 1, sums(n > 0).astype(np.int64) + (texts > 0))]
-        return pa.table([columns["keys"], columns["learned"], *totals, pa.array(log_counts), pa.array(scores)], ["key", "learned", "n_tokens", "n_known", "log_counts", "score"])
+        read = right.filter(pc.is_valid(right["shard"])).select(["shard", "size", "levels"]).sort_by("shard")
+        distinct = np.concatenate([unpack(x, size, np.uint8) for x, size in zip(read["levels"].to_pylist(), read["size"].to_pylist())])
+        levels = read_levels(chunk_ngrams(numbers, lengths, places, shards), distinct, shards)
+
+        log_n, begin, ngram, sums = np.log10(n + 0.5), 0, 0, []
+        for texts, tokens in slices(numbers, lengths, places):
+            inner = places[begin : begin + lengths[texts].sum()]
+            document = np.repeat(np.arange(len(tokens.ends)), lengths[texts])
+            counts = count_filter.middle(np.arange(256))[levels[ngram : ngram + ORDER * len(tokens.numbers) - len(tokens.ends)]]
+            unseen = np.full(len(tokens.numbers), end)
+            unseen[np.delete(np.arange(len(unseen)), tokens.ends)] = spelled[inner] + go_on
+            by_model = log_probabilities(tokens, counts, unseen, n_tokens, distinct_tokens)
+            sums.append([np.bincount(document, values[inner], len(tokens.ends)) for values in (n > 0, log_n)] + [np.bincount(tokens.text, by_model, len(tokens.ends)) / np.log(10)])
+            begin, ngram = begin + len(inner), ngram + len(counts)
+        n_known, log_counts, scores = map(np.concatenate, zip(*sums))
+        totals = [pa.array(x, pa.int64()) for x in (lengths + 1, n_known.astype(np.int64) + (texts_learned > 0))]
+        release_memory()
+        return pa.table([keys, learned, *totals, pa.array(log_counts + np.log10(texts_learned + 0.5)), pa.array(scores)], ["key", "learned", "n_tokens", "n_known", "log_counts", "score"])
 
     words = listed.select(F.col("chunk").alias("of_chunk"), "place", F.col("word.words").alias("word")).join(totals.withColumn("spelling", spelling("word")), "word").drop("word")
     answers = words.unionByName(levels, allowMissingColumns=True)
     scored = chunks.select("chunk", "keys", "learned", "numbers", "lengths", "places").groupBy("chunk").cogroup(answers.groupBy("of_chunk")).applyInArrow(total, SCORES)
-    per_token = float(np.log10(n_tokens + 0.5 * (distinct + 1)))
+    per_token = float(np.log10(n_tokens + 0.5 * (distinct_tokens + 1)))
     return scored.select(
         F.col("key").alias(key), "learned", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("log_counts") - F.col("n_tokens") * per_token).alias("base_score"), "score"
     )

@@ -107,6 +107,12 @@ def test_model_keeps_words_however_rare(spark):
     assert got[2] > got[3] + 1
 
 
+def test_model_reads_texts_in_bounded_chunks(spark):
+    texts = spark.range(0, 6, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('ab ba ', 600000)").alias("text"))
+    chunks = language_model.split_chunks(texts, "doc_id", "text", F.lit(True)).select(F.aggregate("lengths", F.lit(0), lambda n, length: n + length).alias("n")).collect()
+    assert [c.n for c in chunks] == [3_600_000, 3_600_000]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(90)] + [(i, [0.5] * 6) for i in range(90, 130)]
