@@ -5,6 +5,9 @@ The stream's progress lives in its checkpoint; each micro-batch is merged by
 the micro-batch's number, so a micro-batch replayed after a failure is recognized
 as committed and skipped, while a stream with a new checkpoint is a new one.
 Quarantined NULL-key rows go to the table's quarantine folder.
+
+A merge rewrites every bucket that it touches, so a micro-batch should take all update batches that
+have arrived: they are merged in one pass, in which a row of a later batch wins.
 """
 
 from __future__ import annotations
