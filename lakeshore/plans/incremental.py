@@ -153,8 +153,8 @@ class IncrementalOrders:
         if self.store.exists:
             raise RuntimeError(f"{self.base} already exists; merge instead of rebuilding")
         self.store.size_for(raw_orders.count())
-        rows = latest_orders(raw_orders).withColumn("batch_id", F.lit(None).cast("long"))
-        self._publish(self.store.by_bucket(rows), None, storage.new_version(), uuid.uuid4().hex, "create", [])
+        rows = self.store.by_bucket(raw_orders.select(*ORDER_COLS, F.lit(None).cast("long").alias("batch_id")))
+        self._publish(latest_by(rows, ["bucket", "order_id"], ORDER_ORDER), None, storage.new_version(), uuid.uuid4().hex, "create", [])
 
     def merge_rows(self, rows: DataFrame, run_id: str, batch_ids: list[int]) -> bool:
         """Merge update rows of any batches; a run id already committed is skipped.

@@ -11,7 +11,7 @@ from lakeshore import schemas
 from lakeshore.operators.asof import join_as_of
 from lakeshore.plans import incremental, order_mart
 from lakeshore.sources import buckets, raw
-from tests.conftest import assert_matches_sql, assert_rows_equal, duck_for, rows_of
+from tests.conftest import assert_matches_sql, assert_rows_equal, duck_for, plan_text, rows_of
 
 DAY = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 TOTALS = ["customer_id", "order_count", "total_amount", "avg_amount", "max_order_seq", "last_batch_id"]
@@ -126,3 +126,10 @@ def test_as_of_join_carries_versions_across_slices(spark, slices):
     right = spark.createDataFrame(versions, "key string, since long, name string")
     got = join_as_of(left, right, "key", "at", "since", ["since", "name"], slices).collect()
     assert sorted(repr((r.key, r.at, (r.since, r.name))) for r in got) == want
+
+
+def test_a_new_table_moves_its_rows_once(spark, odd, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(incremental.IncrementalOrders, "_publish", lambda self, rows, *_: written.append(rows))
+    incremental.IncrementalOrders(spark, str(tmp_path)).create(raw.raw_orders(spark, odd))
+    assert plan_text(written[0]).count("Exchange hashpartitioning") == 1
