@@ -128,8 +128,8 @@ def test_as_of_join_carries_versions_across_slices(spark, slices):
     assert sorted(repr((r.key, r.at, (r.since, r.name))) for r in got) == want
 
 
-def test_a_new_table_moves_its_rows_once(spark, odd, tmp_path, monkeypatch):
+def test_a_new_table_moves_its_rows_once(spark, tmp_path, monkeypatch):
     written = []
     monkeypatch.setattr(incremental.IncrementalOrders, "_publish", lambda self, rows, *_: written.append(rows))
-    incremental.IncrementalOrders(spark, str(tmp_path)).create(raw.raw_orders(spark, odd))
+    incremental.IncrementalOrders(spark, str(tmp_path)).create(spark.createDataFrame([order(1, "C1"), order(1, "C2", day=1)], schemas.RAW_ORDERS))
     assert plan_text(written[0]).count("Exchange hashpartitioning") == 1
