@@ -21,11 +21,12 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import compress
-from unicodedata import normalize
+from itertools import chain, compress
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,10 +34,13 @@ from pyspark.sql import functions as F
 from lakeshore.llm.workers import release_memory
 from lakeshore.sources.storage import write_through
 
-TOKENS = "key bigint, queue string, part int, before bigint, ids array<int>"
+#: `ids` holds 32-bit numbers behind each other; Spark moves bytes as they are, but arrays number by number.
+TOKENS = "key bigint, queue string, part int, before bigint, tokens int, ids binary"
 PIECES = "key bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
-#: Distinct words whose ids a worker keeps, texts that it encodes at once, and new words that go together.
-REMEMBERED, TEXTS, WORDS = 300_000, 500, 5_000
+#: Bytes of text that a worker encodes at once, words that go through the tokenizer together, and documents cut at once.
+SLICE_BYTES, WORDS, CUT = 8 << 20, 5_000, 1_000
+#: Kinds of characters.
+SPACE, LETTER, NUMBER, OTHER = range(4)
 
 
 class MergeRanks:
@@ -46,10 +50,9 @@ class MergeRanks:
     whose normal form no library disputes: visible characters up to Cyrillic, without capital sigma.
     """
 
-    PLAIN = re.compile("[!-~\xa1-\u03a2\u03a4-\u052f]+").fullmatch
+    PLAIN = re.compile("[!-~\xa1-\u03a2\u03a4-\u052f]*").fullmatch
 
     def __init__(self, settings: dict):
-        import regex
         import tiktoken
 
         model = settings["model"]
@@ -62,20 +65,29 @@ class MergeRanks:
         self.ends = np.zeros(len(ranks), bool)
         self.ends[[rank for token, rank in ranks.items() if token.endswith(b"\0")]] = True
         self.encoding = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
-        self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-
-    def encode(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as bytes; a-z stand for A-Z."""
-        pieces, counts = [], []
-        for word in words:
-            word = word if word.isascii() else normalize("NFC", word).lower()
-            own = [word] if word.isalpha() else self.split(word)
-            pieces += own
-            counts.append(len(own))
-        ids = np.array(self.encoding.encode_ordinary("\0".join([*pieces, ""])), np.int32)
-        last = np.flatnonzero(self.ends[ids])[np.cumsum(counts, dtype=np.int64) - 1] + 1
-        content, bounds = ids.tobytes(), [0, *(4 * last).tolist()]
-        return [content[i:j] for i, j in zip(bounds, bounds[1:])]
+        self.kinds = np.array([{"L": LETTER, "N": NUMBER, "Z": SPACE}.get(category(chr(c))[0], OTHER) for c in range(1 << 16)], np.uint8)
+
+    def piece_ends(self, chars: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        """Which characters end a piece: a contraction such as 's or 'll, letters, one digit, or other characters."""
+        last = np.append(kind[1:] != kind[:-1], True) | (kind == NUMBER)
+        mark = np.flatnonzero(chars == ord("'"))
+        mark = mark[(mark == 0) | (kind[mark - 1] != OTHER)]
+        one, two = chars[mark + 1], chars[mark + 1] << 16 | chars[mark + 2]
+        for size, held in ((1, np.isin(one, [ord(c) for c in "stmd"])), (2, np.isin(two, [ord(a) << 16 | ord(b) for a, b in ("re", "ve", "ll")]))):
+            last[mark[held]] = False
+            last[mark[held] + size] = True
+        return last & (kind != SPACE)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words behind each other, and how many each has; a-z stand for A-Z."""
+        text = normalize("NFC", " ".join([*words, " "])).lower()
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        kind = self.kinds[chars]
+        last = self.piece_ends(chars, kind)
+        closed = np.stack([chars, np.zeros_like(chars)], 1)[np.stack([kind != SPACE, last], 1)]
+        ids = self.encoding.encode_to_numpy(closed.tobytes().decode("utf-32-le"), disallowed_special=()).view(np.int32)
+        pieces = np.cumsum(last)[kind == SPACE][: len(words)]
+        return ids, np.diff(np.append(0, np.flatnonzero(self.ends[ids]) + 1)[pieces], prepend=0)
 
 
 class WordTokens:
@@ -84,7 +96,6 @@ class WordTokens:
     def __init__(self, tokenizer_json: str):
         self.content = tokenizer_json
         self.ranks = MergeRanks(json.loads(tokenizer_json))
-        self.known: dict[bytes, bytes] = {}
 
     @cached_property
     def tokenizer(self):
@@ -95,26 +106,28 @@ class WordTokens:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words, many at a time; the few that aren't plain go through the tokenizer itself."""
-        for at in range(0, len(words), WORDS):
-            part = words[at : at + WORDS]
-            texts = list(map(bytes.decode, part))
-            plain = list(map(bool, map(MergeRanks.PLAIN, texts)))
-            self.known.update(zip(compress(part, plain), self.ranks.encode(list(compress(texts, plain)))))
-            if not all(plain):
-                other = [(word, text) for word, text, known in zip(part, texts, plain) if not known]
-                for (word, _), encoded in zip(other, self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)):
-                    self.known[word] = np.array(encoded.ids, np.int32).tobytes()
-
-    def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
-        """The ids of each text and the end token."""
-        split = [(t or "").encode().lower().split() for t in texts]  # the tokenizer ignores case, too
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn(list(set().union(*split) - self.known.keys()))
-        last = np.array([end], np.int32).tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), last]), np.int32) for words in split]
+    def word_ids(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word. The few words that aren't plain go through the tokenizer itself."""
+        plain = np.fromiter(map(bool, map(MergeRanks.PLAIN, words)), bool, len(words))
+        ids, counts = self.ranks.encode(list(compress(words, plain)))
+        found, sizes = [ids], [counts]
+        other = list(compress(words, ~plain))
+        for at in range(0, len(other), WORDS):
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(other[at : at + WORDS], add_special_tokens=False)]
+            found.append(np.fromiter(chain.from_iterable(encoded), np.int32))
+            sizes.append(np.array(list(map(len, encoded)), np.int64))
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate([[0], *sizes])), pa.int32()), pa.array(np.concatenate(found)))
+        return lists.take(pa.array(np.argsort(np.argsort(~plain, kind="stable"))))
+
+    def encode(self, texts: pa.Array | list[str | None], end: int) -> list[np.ndarray]:
+        """The ids of each text and the end token. Each distinct word is encoded once."""
+        texts = pc.fill_null(pa.array(texts, pa.string()), "")
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))  # the tokenizer ignores case, too
+        words = split.flatten().dictionary_encode()
+        ids = self.word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+        ends = ids.offsets.to_numpy()[np.cumsum(split.value_lengths().to_numpy(), dtype=np.int64)]
+        closed = np.insert(ids.values.to_numpy(), ends, end)
+        return np.split(closed, ends[:-1] + np.arange(1, len(ends))) if len(ends) else []
 
 
 _latest: list[WordTokens] = []
@@ -201,6 +214,15 @@ class Mixture:
         return tuple(x[kept] for x in (document, begin - first[document], end - begin, sequence, offset))
 
 
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in slices of about SLICE_BYTES of text."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+    for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+        if first < last:
+            yield batch.slice(first, last - first)
+
+
 def tokenize(documents: DataFrame, tokenizer: str, key: str, text: str, source: str, end: int) -> DataFrame:
     """TOKENS rows: `before` counts the tokens of the same queue earlier in the same partition."""
     with open(tokenizer) as file:
@@ -208,18 +230,15 @@ def tokenize(documents: DataFrame, tokenizer: str, key: str, text: str, source:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, sent = worker_tokens(content.value), TaskContext.get().partitionId(), {}
-        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, whole.num_rows, TEXTS)):
-            ids = words.encode(batch["text"].to_pylist(), end)
+        for batch in (piece for whole in batches for piece in text_slices(whole)):
+            ids = words.encode(batch["text"], end)
             before = []
             for queue, own in zip(batch["queue"].to_pylist(), ids):
                 before.append(sent.get(queue, 0))
                 sent[queue] = before[-1] + len(own)
-            ends = np.cumsum([0, *map(len, ids)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], batch["queue"], pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64()), lists], ["key", "queue", "part", "before", "ids"]
-            )
-        words.known.clear()
+            columns = [pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64()), pa.array(map(len, ids), pa.int32()), pa.array(map(np.ndarray.tobytes, ids), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["queue"], *columns], ["key", "queue", "part", "before", "tokens", "ids"])
+            del ids, columns
         release_memory()
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"), F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("queue"))
@@ -232,26 +251,21 @@ def pack(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str =
     The driver holds one number for each source; everything else stays with the tasks.
     """
     tokens = write_through(tokenize(documents, tokenizer, key, text, source, end), "packing_tokens")
-    sums = write_through(tokens.groupBy("queue", "part").agg(F.sum(F.size("ids")).alias("tokens")), "packing_sums")
+    sums = write_through(tokens.groupBy("queue", "part").agg(F.sum("tokens").alias("tokens")), "packing_sums")
     totals = {r.queue: r.tokens for r in sums.groupBy("queue").agg(F.sum("tokens").alias("tokens")).orderBy("queue").collect()}
     mixture, places = Mixture(tuple(totals.values()), window), {queue: i for i, queue in enumerate(totals)}
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = write_through(sums.select("queue", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("earlier")), "packing_offsets")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids = batch["ids"]
-            bounds, values = ids.offsets.to_numpy(), ids.values.to_numpy()
-            length = np.diff(bounds).astype(np.int64)
+        for batch in (whole.slice(at, CUT) for whole in batches for at in range(0, whole.num_rows, CUT)):
+            ids, length = batch["ids"].to_pylist(), batch["tokens"].to_numpy().astype(np.int64)
             queue = np.array([places[q] for q in batch["queue"].to_pylist()])
             document, start, size, sequence, offset = mixture.pieces(queue, batch["first"].to_numpy(), length)
-            begin = bounds[document] + start
-            checks = [zlib.crc32(values[a:b]) for a, b in zip(begin.tolist(), (begin + size).tolist())]
+            checks = [zlib.crc32(memoryview(ids[d])[a:b]) for d, a, b in zip(document.tolist(), (4 * start).tolist(), (4 * (start + size)).tolist())]
             columns = [batch["key"].take(pa.array(document)), *(pa.array(c, pa.int64()) for c in (start, size, checks, length[document], sequence, offset))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
         release_memory()
 
-    placed = tokens.join(offsets, ["queue", "part"]).select("key", "queue", (F.col("before") + F.col("earlier")).alias("first"), "ids")
+    placed = tokens.join(offsets, ["queue", "part"]).select("key", "queue", (F.col("before") + F.col("earlier")).alias("first"), "tokens", "ids")
     return placed.mapInArrow(cut, PIECES).withColumnRenamed("key", key)

@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
-from lakeshore.llm.packing import WordTokens
+from lakeshore.llm.packing import MergeRanks, WordTokens
 from tests.conftest import data_dir
 
 ODD = ["İstanbul ΣΑΣ σίγμα Ǆ ǅ", "can't WE'VE 'tis 12a3b ...!? <|endoftext|> a\0b \x02 \x1c\x1d x\x85y z\xa0w", "é Å ﬁ 漢字 \U0001f600‍👍🏽 ½ ²x ٣", "\xad soft\xadhyphen a" + "b" * 5000]
@@ -24,3 +24,12 @@ def test_ids_equal_the_public_tokenizer():
         part = texts[at : at + (500 if at > 5 else 4)]
         want = public.encode_batch([t or "" for t in part], add_special_tokens=False)
         assert [ids.tolist() for ids in words.encode(part, 2)] == [[*e.ids, 2] for e in want]
+
+
+def test_each_distinct_word_is_encoded_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        words, encoded, encode = WordTokens(file.read()), [], MergeRanks.encode
+    monkeypatch.setattr(MergeRanks, "encode", lambda self, part: encoded.append(list(part)) or encode(self, part))
+    texts = [f"We'll say so{n % 3}, she'd SAY so" for n in range(40)]
+    assert len(words.encode(texts, 2)) == 40
+    assert [sorted(part) for part in encoded] == [["say", "she'd", "so", "so0,", "so1,", "so2,", "we'll"]]
