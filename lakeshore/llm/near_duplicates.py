@@ -111,7 +111,7 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
         for number, part in enumerate(np.split(counts, SLICES)):
             if part.any():
                 none = pa.nulls(1)
-                columns = [none.cast(pa.int64()), none.cast(pa.int32()), none.cast(pa.binary()), none.cast(PARITY), pa.array([number], pa.int32()), pa.array([part.tobytes()])]
+                columns = [none.cast(pa.int64()), none.cast(pa.int32()), none.cast(pa.binary()), none.cast(PARITY), pa.array([number], pa.int32()), pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True)])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "size", "digest", "parity", "slice", "counts"])
         del shingles, counts
         release_memory()
@@ -126,7 +126,7 @@ def total_counts(described: DataFrame) -> np.ndarray:
         total = np.zeros(COUNTERS // SLICES, np.int64)
         for batch in rows:
             for part in batch["counts"].to_pylist():
-                total += np.frombuffer(part, np.uint16)
+                total += np.frombuffer(pa.decompress(part, 2 * len(total), "zstd"), np.uint16)
         yield pa.RecordBatch.from_arrays([pa.array([keys[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["slice", "counts"])
 
     sums = described.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(add, "slice int, counts binary")
@@ -187,14 +187,32 @@ def prefix_index(documents: DataFrame, frequency: Broadcast[np.ndarray], buckets
     return documents.mapInArrow(list_prefixes, INDEX)
 
 
-def shared_entries(index: DataFrame, buckets: int) -> DataFrame:
-    """SHARED rows: entries of shingles that several documents list, each with the one that has fewest rarer shingles."""
+def have_partners(group: np.ndarray, size: np.ndarray, at: np.ndarray, matches: np.ndarray, percent: int) -> np.ndarray:
+    """Whether another entry of the same group may belong to a similar set.
+
+    The nearest sizes decide; where only two entries meet, so does what is left of both sets from the shingle on.
+    """
+    order = np.lexsort((size, group))
+    group, size, at, matches = (c[order].astype(np.int64) for c in (group, size, at, matches))
+    together = group[1:] == group[:-1]
+    only_two = together & ~np.append(False, together[:-1]) & ~np.append(together[1:], False)
+    left = np.minimum(size[1:] - at[1:], size[:-1] - at[:-1]) + np.minimum(matches[1:], matches[:-1]) - 1
+    least = -(-percent * (size[1:] + size[:-1]) // (100 + percent))
+    meet = together & (100 * size[:-1] >= percent * size[1:]) & (~only_two | (left >= least))
+    out = np.empty(len(order), bool)
+    out[order] = np.append(False, meet) | np.append(meet, False)
+    return out
+
+
+def shared_entries(index: DataFrame, buckets: int, percent: int) -> DataFrame:
+    """SHARED rows: entries of shingles that several documents of similar size list, each with the one that has fewest rarer shingles."""
 
     def pick(keys: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         token, part, doc, size, at, matches = (rows[c].combine_chunks().flatten().to_numpy() for c in ("tokens", "parts", "docs", "sizes", "ats", "matches"))
         home = (keys[0].as_py() - part.astype(np.int64)) % buckets
         token = home << 32 | token.view(np.uint32).astype(np.int64)
-        order = np.lexsort((doc, size, at, part, token))
+        held = np.flatnonzero((part > 0) | have_partners(token, size, at, matches, percent))
+        order = held[np.lexsort([c[held] for c in (doc, size, at, part, token)])]
         token, part, doc, size, at, matches = (c[order] for c in (token, part, doc, size, at, matches))
         new = np.append(True, (token[1:] != token[:-1]) | (part[1:] != part[:-1]))
         starts = np.flatnonzero(new)
@@ -208,8 +226,9 @@ def shared_entries(index: DataFrame, buckets: int) -> DataFrame:
 
 
 def bitmaps(described: DataFrame, side: str = "") -> DataFrame:
+    """Distinct bitmaps by document and size. They are shuffled once, in the way that joins on both need."""
     columns = ("doc", "size", "parity")
-    return described.where("slice is null").select(*columns).distinct().select(*[F.col(c).alias(f"{side}{c}") for c in columns])
+    return described.where("slice is null").select(*columns).repartition("doc", "size").distinct().select(*[F.col(c).alias(f"{side}{c}") for c in columns])
 
 
 def room(size: Column, parity: Column, other: Column, other_parity: Column, percent: int) -> Column:
@@ -236,38 +255,27 @@ def listed_texts(texts: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def overlap_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the (a, b) pairs whose sets reach the threshold. Only the documents in pairs are read as sets."""
+    """Those of the (a, b) pairs whose sets reach the threshold. Texts travel, since their sets take more room."""
     pairs = write_through(pairs, "candidate_pairs")
     compared = write_through(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "compared")
-    sets = write_through(shingle_sets(listed_texts(texts, compared), width), "compared_sets")
+    held = write_through(listed_texts(texts, compared), "compared_texts")
 
     @F.arrow_udf("boolean")
-    def link(left: pa.Array, right: pa.Array) -> pa.Array:
-        (a_ends, a), (b_ends, b) = ((x.offsets.to_numpy(), x.values.to_numpy()) for x in (left, right))
-        out = []
-        for i in range(len(left)):
-            x, y = a[a_ends[i] : a_ends[i + 1]], b[b_ends[i] : b_ends[i + 1]]
-            both = np.sort(np.concatenate([x, y]), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            out.append(100 * shared >= percent * (len(both) - shared))
-        return pa.array(out)
-
-    left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(link("left", "right")).select("a", "b").distinct()
-
-
-def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
-    def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         shingles = Shingles(width)
-        for batch in batches:
-            sets = [shingles.of(t).view(np.int64) for t in batch["text"].to_pylist()]
-            ends = np.cumsum([0, *map(len, sets)])
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))], ["doc", "shingles"])
+        for left, right in columns:
+            out = []
+            for a, b in zip(left, right):
+                x, y = shingles.of(a.as_py()), shingles.of(b.as_py())
+                both = np.sort(np.concatenate([x, y]), kind="stable")
+                shared = int((both[1:] == both[:-1]).sum())
+                out.append(shared > 0 and 100 * shared >= percent * (len(both) - shared))
+            yield pa.array(out, pa.bool_())
         del shingles
         release_memory()
 
-    return documents.mapInArrow(list_sets, "doc bigint, shingles array<bigint>")
+    left, right = (held.select(F.col("doc").alias(doc), F.col("text").alias(text)) for doc, text in (("a", "left"), ("b", "right")))
+    return pairs.join(left, "a").join(right, "b").where(link("left", "right")).select("a", "b").distinct()
 
 
 def merge_equal(shared: DataFrame, same: DataFrame) -> DataFrame:
@@ -300,7 +308,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     frequency = spark.sparkContext.broadcast(total_counts(described))
     buckets = (sizes.agg(F.sum("size")).first()[0] or 0) * (100 - percent) // (100 * BUCKET) + 1
     index = prefix_index(texts.where("doc is not null"), frequency, buckets, width, percent)
-    shared = write_through(merge_equal(shared_entries(index, buckets), sizes.join(copies, "digest").select("doc", "size", "group")), "shared_prefixes")
+    shared = write_through(merge_equal(shared_entries(index, buckets, percent), sizes.join(copies, "digest").select("doc", "size", "group")), "shared_prefixes")
     to_first = (
         shared.where((F.col("doc") != F.col("first_doc")) & (100 * F.least("size", "first_size") >= percent * F.greatest("size", "first_size")))
         .where(F.least(F.col("size") - F.col("at"), F.col("first_size") - F.col("first_at")) >= least_overlap(F.col("size"), F.col("first_size"), percent))

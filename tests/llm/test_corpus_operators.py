@@ -156,3 +156,17 @@ def test_mixture_is_steady_and_alike_for_large_numbers():
     large = packing.Mixture(tuple(t << 30 for t in totals), 4096)
     at = np.array([10**9, 10**9 + 1])
     assert np.diff(large.served(at), axis=0).sum() == 4096
+
+
+def test_only_entries_that_may_meet_a_similar_set_are_shared():
+    draw = np.random.default_rng(3)
+    group, size, at, matches = (draw.integers(*r, 400) for r in ((0, 150), (5, 60), (0, 5), (1, 4)))
+    kept = near_duplicates.have_partners(group, size, at, matches, 80)
+    for i in range(400):
+        others = [j for j in np.flatnonzero(group == group[i]) if j != i]
+        similar = [j for j in others if 100 * min(size[i], size[j]) >= 80 * max(size[i], size[j])]
+        left = {j: min(size[i] - at[i], size[j] - at[j]) + min(matches[i], matches[j]) - 1 for j in similar}
+        meet = [j for j in similar if 180 * left[j] >= 80 * (size[i] + size[j])]
+        assert kept[i] >= bool(meet) and kept[i] <= bool(similar)
+        if len(others) == 1:
+            assert kept[i] == bool(meet)
