@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
-from lakeshore.llm.packing import MergeRanks, WordTokens
+from lakeshore.llm.packing import SLICE_BYTES, MergeRanks, WordTokens, text_slices
 from tests.conftest import data_dir
 
 ODD = ["İstanbul ΣΑΣ σίγμα Ǆ ǅ", "can't WE'VE 'tis 12a3b ...!? <|endoftext|> a\0b \x02 \x1c\x1d x\x85y z\xa0w", "é Å ﬁ 漢字 \U0001f600‍👍🏽 ½ ²x ٣", "\xad soft\xadhyphen a" + "b" * 5000]
@@ -33,3 +34,10 @@ def test_each_distinct_word_is_encoded_once(monkeypatch):
     texts = [f"We'll say so{n % 3}, she'd SAY so" for n in range(40)]
     assert len(words.encode(texts, 2)) == 40
     assert [sorted(part) for part in encoded] == [["say", "she'd", "so", "so0,", "so1,", "so2,", "we'll"]]
+
+
+def test_long_texts_are_encoded_few_at_a_time():
+    texts = pa.array(["so it goes " * 100_000, None, "x"] * 30)
+    slices = list(text_slices(pa.RecordBatch.from_arrays([texts], ["text"])))
+    assert pa.concat_arrays([s["text"] for s in slices]).equals(texts)
+    assert len(slices) > 3 and max(s.nbytes for s in slices) < 2 * SLICE_BYTES
