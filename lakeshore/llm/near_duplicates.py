@@ -49,6 +49,8 @@ PARITY = pa.list_(pa.int64())
 #: Entries of the prefix index: which document has which shingle, and how many rarer ones before it.
 INDEX = "bucket int, tokens array<int>, parts array<int>, docs array<bigint>, sizes array<int>, ats array<int>, matches array<tinyint>"
 SHARED = "token bigint, doc bigint, size int, at int, matches int, first_doc bigint, first_size int, first_at int"
+#: Entries of one shingle that are all compared with each other before any of them is passed on.
+SMALL_GROUP = 12
 #: Entries that lie in one bucket of the index, about.
 BUCKET = 500_000
 
@@ -190,17 +192,24 @@ def prefix_index(documents: DataFrame, frequency: Broadcast[np.ndarray], buckets
 def have_partners(group: np.ndarray, size: np.ndarray, at: np.ndarray, matches: np.ndarray, percent: int) -> np.ndarray:
     """Whether another entry of the same group may belong to a similar set.
 
-    The nearest sizes decide; where only two entries meet, so does what is left of both sets from the shingle on.
+    In small groups every two entries are compared, by their sizes and by what is left of both sets from the
+    shingle on. In larger ones the nearest sizes decide.
     """
     order = np.lexsort((size, group))
     group, size, at, matches = (c[order].astype(np.int64) for c in (group, size, at, matches))
-    together = group[1:] == group[:-1]
-    only_two = together & ~np.append(False, together[:-1]) & ~np.append(together[1:], False)
-    left = np.minimum(size[1:] - at[1:], size[:-1] - at[:-1]) + np.minimum(matches[1:], matches[:-1]) - 1
-    least = -(-percent * (size[1:] + size[:-1]) // (100 + percent))
-    meet = together & (100 * size[:-1] >= percent * size[1:]) & (~only_two | (left >= least))
+    starts = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
+    members = np.diff(np.append(starts, len(group)))
+    members = np.repeat(members, members)
+    found = np.zeros(len(order), bool)
+    for apart in range(1, SMALL_GROUP):
+        low = np.flatnonzero((group[apart:] == group[:-apart]) & ((members[apart:] <= SMALL_GROUP) | (apart == 1)))
+        high = low + apart
+        left = np.minimum(size[low] - at[low], size[high] - at[high]) + np.minimum(matches[low], matches[high]) - 1
+        least = -(-percent * (size[low] + size[high]) // (100 + percent))
+        meet = (100 * size[low] >= percent * size[high]) & ((members[low] > SMALL_GROUP) | (left >= least))
+        found[low[meet]] = found[high[meet]] = True
     out = np.empty(len(order), bool)
-    out[order] = np.append(False, meet) | np.append(meet, False)
+    out[order] = found
     return out
 
 
@@ -238,7 +247,10 @@ def room(size: Column, parity: Column, other: Column, other_parity: Column, perc
 
 
 def listed_texts(texts: DataFrame, listed: DataFrame) -> DataFrame:
-    """The distinct texts of the listed documents. A filter of fixed size keeps most others out of the shuffle."""
+    """The distinct texts of the listed documents, and of a few others that a filter of fixed size lets through.
+
+    They are shuffled once, in the way that joins on the document need.
+    """
     place = F.xxhash64("doc").bitwiseAND(F.lit(LISTED_BITS - 1))
     bit = F.lit(1).cast("long") * F.pow(F.lit(2), place % 32).cast("long")
     words = listed.groupBy(F.floor(place / 32).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -251,14 +263,13 @@ def listed_texts(texts: DataFrame, listed: DataFrame) -> DataFrame:
         at = places.to_numpy()
         return pa.array((bits.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool))
 
-    return texts.where(may_be_listed(place)).join(listed, "doc").dropDuplicates(["doc", "text"])
+    return texts.where(may_be_listed(place)).repartition("doc").dropDuplicates(["doc", "text"])
 
 
 def overlap_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the (a, b) pairs whose sets reach the threshold. Texts travel, since their sets take more room."""
     pairs = write_through(pairs, "candidate_pairs")
-    compared = write_through(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "compared")
-    held = write_through(listed_texts(texts, compared), "compared_texts")
+    held = listed_texts(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
 
     @F.arrow_udf("boolean")
     def link(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

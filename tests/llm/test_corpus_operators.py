@@ -170,3 +170,18 @@ def test_only_entries_that_may_meet_a_similar_set_are_shared():
         assert kept[i] >= bool(meet) and kept[i] <= bool(similar)
         if len(others) == 1:
             assert kept[i] == bool(meet)
+
+
+def test_entries_of_small_groups_are_shared_only_if_two_of_them_may_link():
+    size, matches = np.array([50, 50, 50]), np.array([1, 1, 1])
+    group = np.zeros(3, np.int64)
+    assert not near_duplicates.have_partners(group, size, np.array([9, 8, 7]), matches, 80).any()
+    assert near_duplicates.have_partners(group, size, np.array([1, 8, 2]), matches, 80).tolist() == [True, False, True]
+
+
+def test_compared_texts_are_shuffled_once_for_both_sides(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(50)] + [(3, "text 3")], "doc long, text string")
+    held = near_duplicates.listed_texts(texts, texts.where("doc < 5").select("doc"))
+    assert {(i, f"text {i}") for i in range(5)} <= {tuple(r) for r in held.collect()} and held.count() < 50
+    plan = held._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning(doc") == 1 and "Join" not in plan
