@@ -38,7 +38,8 @@ COUNTERS, SLICES = 1 << 22, 64
 MOST_MATCHES = 4
 #: Documents that share a shingle and are handled in one place; more are dealt out.
 TOGETHER = 20_000
-REMEMBERED = 1 << 19
+#: Words whose hashes a task remembers, and texts that it holds as Python strings at a time.
+REMEMBERED, TEXTS = 1 << 17, 500
 #: Words of 64 bits in a set's parity bitmap, and bits of the filter that tells which texts are compared.
 PARITY_WORDS, LISTED_BITS = 16, 1 << 25
 ARROW_SHARED = pa.schema(
@@ -82,6 +83,12 @@ class Shingles:
         return np.unique(mixed)
 
 
+def texts_of(batch: pa.RecordBatch) -> Iterator[str | None]:
+    """A batch's texts, of which only a few are Python strings at the same time."""
+    for start in range(0, batch.num_rows, TEXTS):
+        yield from batch["text"].slice(start, TEXTS).to_pylist()
+
+
 def parity_bitmap(own: np.ndarray) -> np.ndarray:
     """Whether an odd number of the set's shingles falls on each bit."""
     odd = np.bincount((own >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
@@ -100,7 +107,7 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
         shingles, counts = Shingles(width), np.zeros(COUNTERS, np.uint16)
         for batch in batches:
             sizes, digests, parities = [], [], []
-            for text in batch["text"].to_pylist():
+            for text in texts_of(batch):
                 own = shingles.of(text)
                 sizes.append(len(own))
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
@@ -157,32 +164,41 @@ def prefix_index(documents: DataFrame, frequency: Broadcast[np.ndarray], buckets
     share are dealt out over parts, in neighbouring buckets. Of equal sets in one task only the first is listed.
     """
 
+    def by_bucket(batch: pa.RecordBatch, shingles: Shingles, seen: set[bytes], typical: int) -> pa.RecordBatch | None:
+        found = []
+        for doc, text in zip(batch["doc"].to_pylist(), texts_of(batch)):
+            own = shingles.of(text)
+            if not len(own) or (digest := xxhash.xxh3_128_digest(own.tobytes())) in seen:
+                continue
+            seen.add(digest)
+            tokens, often, matches = prefix_of(own, frequency.value, percent, typical)
+            parts = (often - np.minimum(often, typical)).astype(np.int64) // TOGETHER + 1
+            part = np.where(parts > 1, xxhash.xxh32_intdigest(str(doc)) % parts + 1, 0).astype(np.int32)
+            numbers = np.arange(len(tokens), dtype=np.int32)
+            found.append((tokens, part, np.full(len(tokens), doc), np.full_like(numbers, len(own)), numbers, np.full(len(tokens), matches, np.int8)))
+        if not found:
+            return None
+        tokens, part, *others = map(np.concatenate, zip(*found))
+        del found
+        bucket = ((tokens >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64) + part
+        bucket %= buckets
+        order = np.argsort(bucket, kind="stable")
+        held, starts = np.unique(bucket[order], return_index=True)
+        ends = pa.array([*starts.tolist(), len(order)], pa.int32())
+        short = (tokens & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+        kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int8())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(c[order], k)) for c, k in zip((short, part, *others), kinds)]
+        return pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), *lists], ["bucket", "tokens", "parts", "docs", "sizes", "ats", "matches"])
+
     def list_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, seen = Shingles(width), set()
         typical = int(np.median(frequency.value)) + 1
         for batch in batches:
-            found = []
-            for doc, text in zip(batch["doc"].to_pylist(), batch["text"].to_pylist()):
-                own = shingles.of(text)
-                if not len(own) or (digest := xxhash.xxh3_128_digest(own.tobytes())) in seen:
-                    continue
-                seen.add(digest)
-                tokens, often, matches = prefix_of(own, frequency.value, percent, typical)
-                parts = (often - np.minimum(often, typical)).astype(np.int64) // TOGETHER + 1
-                part = np.where(parts > 1, xxhash.xxh32_intdigest(str(doc)) % parts + 1, 0)
-                found.append((tokens, part, np.full(len(tokens), doc), np.full(len(tokens), len(own)), np.arange(len(tokens)), np.full(len(tokens), matches)))
-            if not found:
-                continue
-            tokens, part, *others = map(np.concatenate, zip(*found))
-            bucket = ((tokens >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64) + part
-            bucket %= buckets
-            order = np.argsort(bucket, kind="stable")
-            held, starts = np.unique(bucket[order], return_index=True)
-            ends = pa.array([*starts.tolist(), len(order)], pa.int32())
-            short = (tokens & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int8())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(c[order], k)) for c, k in zip((short, part, *others), kinds)]
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), *lists], ["bucket", "tokens", "parts", "docs", "sizes", "ats", "matches"])
+            entries = by_bucket(batch, shingles, seen, typical)
+            del batch  # else it stays until the next one is read
+            if entries:
+                yield entries
+            del entries
         del shingles, seen
         release_memory()
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,3 +187,13 @@ def test_compared_texts_are_shuffled_once_for_both_sides(spark):
     assert {(i, f"text {i}") for i in range(5)} <= {tuple(r) for r in held.collect()} and held.count() < 50
     plan = held._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Exchange hashpartitioning(doc") == 1 and "Join" not in plan
+
+
+def test_few_texts_of_a_batch_are_strings_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"text": [f"{i:010000d}" for i in range(3000)] + [None]})
+    tracemalloc.start()
+    try:
+        assert sum(len(text or "") for text in near_duplicates.texts_of(batch)) == 30_000_000
+        assert tracemalloc.get_traced_memory()[1] < 12_000_000
+    finally:
+        tracemalloc.stop()
