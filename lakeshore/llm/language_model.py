@@ -9,10 +9,11 @@ The filter is split by n-gram hash into shards of bounded size, as many as the c
 a chunk of texts go to their shards and their count levels come back, so no task holds more than one shard.
 Byte runs, 2^24 at most, have a small filter of their own that every task gets.
 
-Documents are handled in chunks of bounded size. A chunk lists its distinct words once; only these lists are
-shuffled to total the counts, and the totals go back to the chunks. Within a chunk, n-grams are made for a few
-texts at a time and looked up in ranges, so that a worker's memory depends neither on the corpus nor on how many
-texts it reads at once. A null text counts as empty: its only token is the end.
+Documents are handled in chunks of bounded size. A chunk lists its distinct words once. These lists are split by
+hash and shuffled, many words to a row, to total the counts; each word's total and spelling go back to the chunks
+in the order of the lists, without the word. Within a chunk, n-grams are made for a few texts at a time and looked
+up in ranges, so that a worker's memory depends neither on the corpus nor on how many texts it reads at once. A
+null text counts as empty: its only token is the end.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,10 @@ from lakeshore.llm.fuse_filter import mixed
 from lakeshore.llm.workers import release_memory
 from lakeshore.sources.storage import write_through
 
-CHUNKS = "chunk bigint, words array<binary>, numbers array<bigint>, counts array<bigint>, keys array<bigint>, learned array<boolean>, lengths array<int>, places binary"
+CHUNKS = "chunk bigint, size int, words binary, counts binary, keys array<bigint>, learned array<boolean>, lengths array<int>, places binary"
+WORDS = "chunk bigint, shard bigint, size int, words binary, counts binary"
+TOTALS = "shard bigint, size int, words binary, totals binary, n_words bigint, n_distinct bigint, chunks array<bigint>, sizes array<int>, places array<binary>"
+WORD_SCORES = "of_chunk bigint, shard bigint, size int, totals binary, spelling binary"
 SCORES = "key bigint, learned boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
 NGRAMS = "chunk bigint, shard bigint, size int, ngrams binary, counts binary"
 LEVELS = "of_chunk bigint, shard bigint, size int, levels binary"
@@ -43,6 +47,11 @@ BACK_OFF = 2.0
 #: Shards of the filter: so many at least, and more once they would get more n-grams than this.
 SHARDS = 512
 SHARD_NGRAMS = 1 << 21
+#: The same for the words that the chunks list.
+WORD_SHARDS = 128
+SHARD_WORDS = 1 << 20
+#: Bytes of words whose spelling is read at a time.
+SLICE_BYTES = 1 << 18
 #: Tokens after which a chunk is closed, and of which n-grams are made at a time.
 CHUNK_TOKENS, SLICE_TOKENS = 3 << 20, 1 << 18
 #: Ranges of n-gram hashes in which a chunk's n-grams are looked up (a power of two).
@@ -65,6 +74,16 @@ def unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(width, size).T).view(kind).ravel()
 
 
+def pack_words(words: list[bytes]) -> bytes:
+    """Words, compressed, after their size in bytes."""
+    joined = b" ".join(words)
+    return len(joined).to_bytes(8, "little") + pa.compress(joined, "zstd", asbytes=True)
+
+
+def unpack_words(packed: bytes) -> list[bytes]:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True).split()
+
+
 class Chunk:
     """Texts on their way into one row of CHUNKS."""
 
@@ -83,11 +102,10 @@ class Chunk:
     def row(self, number: int) -> pa.RecordBatch:
         used = [places for places, learned in zip(self.places, self.learned) if learned]
         counts = np.bincount(np.concatenate([np.zeros(0, np.int32), *used]), minlength=len(self.known))
-        words = list(self.known)
-        lists = [pa.array(words, pa.binary()), pa.array(word_numbers(words)), pa.array(counts, pa.int64()), pa.array(self.keys, pa.int64()), pa.array(self.learned, pa.bool_()), pa.array(map(len, self.places), pa.int32())]
+        lists = [pa.array(self.keys, pa.int64()), pa.array(self.learned, pa.bool_()), pa.array(map(len, self.places), pa.int32())]
         columns = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists]
-        places = pa.array([pack(np.concatenate([np.zeros(0, np.int32), *self.places]))], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *columns, places], ["chunk", "words", "numbers", "counts", "keys", "learned", "lengths", "places"])
+        words, counts, places = (pa.array([x], pa.binary()) for x in (pack_words(list(self.known)), pack(counts), pack(np.concatenate([np.zeros(0, np.int32), *self.places]))))
+        return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([len(self.known)], pa.int32()), words, counts, *columns, places], ["chunk", "size", "words", "counts", "keys", "learned", "lengths", "places"])
 
 
 def split_chunks(documents: DataFrame, key: str, text: str, learned: Column) -> DataFrame:
@@ -124,26 +142,81 @@ def byte_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs, contexts, owner[at]
 
 
-def count_runs(totals: DataFrame) -> DataFrame:
-    """(ngram, n) of all byte runs and their contexts, each word weighted with its count."""
+def word_numbers(words: list[bytes]) -> np.ndarray:
+    import xxhash
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64).view(np.int64)
+
+
+def shards_for(size: int, least: int, most: int) -> int:
+    """A power of two: `least` shards, or more once they would get over `most` entries each."""
+    return max(least, 1 << (size // most).bit_length())
+
+
+def shard_places(numbers: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a chunk's words, shard after shard, and where each shard's begin."""
+    shard = numbers.view(np.uint64) >> np.uint64(65 - shards.bit_length())
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+
+
+def list_words(chunks: DataFrame, shards: int) -> DataFrame:
+    """WORDS rows: each chunk's distinct words by shard, with their counts in learned texts."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            runs, contexts, owner = byte_runs(batch["word"].to_pylist())
-            ngrams, place = np.unique(np.concatenate([runs, contexts]), return_inverse=True)
-            n = np.zeros(len(ngrams), np.int64)
-            np.add.at(n, place.ravel(), np.tile(batch["n"].to_numpy()[owner], 6))
-            yield pa.RecordBatch.from_arrays([pa.array(ngrams), pa.array(n)], ["ngram", "n"])
+            for chunk, size, packed, counts in zip(*(batch[name].to_pylist() for name in ("chunk", "size", "words", "counts"))):
+                words, counts = unpack_words(packed), unpack(counts, size, np.int64)
+                order, edges = shard_places(word_numbers(words), shards)
+                held = np.flatnonzero(np.diff(edges))
+                places = [order[edges[shard] : edges[shard + 1]] for shard in held]
+                own = pa.array([pack_words([words[i] for i in at.tolist()]) for at in places], pa.binary())
+                columns = [pa.array([chunk] * len(held), pa.int64()), pa.array(held, pa.int64()), pa.array(map(len, places), pa.int32()), own, pa.array([pack(counts[at]) for at in places], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "shard", "size", "words", "counts"])
+        release_memory()
 
-    return totals.mapInArrow(count, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
+    return chunks.select("chunk", "size", "words", "counts").mapInArrow(split, WORDS)
 
 
-def word_numbers(words: list[bytes]) -> np.ndarray:
-    import xxhash
+def total_words(rows: pa.Table) -> pa.Table:
+    """One TOTALS row: a shard's distinct words with their counts in all chunks, and each chunk's words as places among them."""
+    known: dict[bytes, int] = {}
+    sizes = rows["size"].to_pylist()
+    place = np.array([known.setdefault(w, len(known)) for packed in rows["words"].to_pylist() for w in unpack_words(packed)], np.int32)
+    counts = np.concatenate([unpack(x, n, np.int64) for x, n in zip(rows["counts"].to_pylist(), sizes)])
+    totals = np.bincount(place, counts, len(known)).astype(np.int64)
+    places = [pack(x) for x in np.split(place, np.cumsum(sizes)[:-1])]
+    values = [rows["shard"][0].as_py(), len(known), pack_words(list(known)), pack(totals), int(totals.sum()), int((totals > 0).sum()), rows["chunk"].to_pylist(), sizes, places]
+    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.binary())]
+    return pa.table([pa.array([value], kind) for value, kind in zip(values, kinds)], ["shard", "size", "words", "totals", "n_words", "n_distinct", "chunks", "sizes", "places"])
+
+
+def word_slices(words: list[bytes]) -> Iterator[slice]:
+    """Some words at a time, by their bytes."""
+    cuts = np.flatnonzero(np.diff(np.cumsum([len(w) + 1 for w in words]) // SLICE_BYTES)) + 1
+    for first, last in zip([0, *cuts], [*cuts, len(words)]):
+        if first < last:
+            yield slice(first, last)
 
-    return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64).view(np.int64)
+
+def count_runs(totals: DataFrame) -> DataFrame:
+    """(ngram, n) of all byte runs and their contexts, each word weighted with its count."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, packed, counts in zip(*(batch[name].to_pylist() for name in ("size", "words", "totals"))):
+                counts = unpack(counts, size, np.int64)
+                words = [w for w, n in zip(unpack_words(packed), counts.tolist()) if n]
+                counts = counts[counts > 0]
+                for some in word_slices(words):
+                    runs, contexts, owner = byte_runs(words[some])
+                    ngrams, place = np.unique(np.concatenate([runs, contexts]), return_inverse=True)
+                    n = np.zeros(len(ngrams), np.int64)
+                    np.add.at(n, place.ravel(), np.tile(counts[some][owner], 6))
+                    yield pa.RecordBatch.from_arrays([pa.array(ngrams), pa.array(n)], ["ngram", "n"])
+        release_memory()
+
+    return totals.select("size", "words", "totals").mapInArrow(count, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -213,14 +286,15 @@ def list_ngrams(chunks: DataFrame, shards: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                numbers, lengths, learned = (batch[name][row].values.to_numpy(zero_copy_only=False) for name in ("numbers", "lengths", "learned"))
+                lengths, learned = (batch[name][row].values.to_numpy(zero_copy_only=False) for name in ("lengths", "learned"))
+                numbers = word_numbers(unpack_words(batch["words"][row].as_py()))
                 places = unpack(batch["places"][row].as_py(), lengths.sum(), np.int32)
                 shard, size, ngrams, counts = zip(*by_shard(chunk_ngrams(numbers, lengths, places, shards, learned)))
                 columns = [pa.array([batch["chunk"][row].as_py()] * len(shard), pa.int64()), pa.array(shard, pa.int64()), pa.array(size, pa.int32()), pa.array(ngrams, pa.binary()), pa.array(counts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["chunk", "shard", "size", "ngrams", "counts"])
         release_memory()
 
-    return chunks.select("chunk", "numbers", "lengths", "places", "learned").mapInArrow(split, NGRAMS)
+    return chunks.select("chunk", "words", "lengths", "places", "learned").mapInArrow(split, NGRAMS)
 
 
 def look_up(rows: pa.Table) -> pa.Table:
@@ -257,6 +331,22 @@ def spelling_scores(words: list[bytes], bits: np.ndarray) -> np.ndarray:
     return np.bincount(owner, np.log(byte), len(words))
 
 
+def score_words(totals: DataFrame, bits: Broadcast) -> DataFrame:
+    """WORD_SCORES rows: the total counts and spelling scores of each chunk's words, in the order of its WORDS rows."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, size, packed, counts, chunks, sizes, places in zip(*(batch[name].to_pylist() for name in ("shard", "size", "words", "totals", "chunks", "sizes", "places"))):
+                words, counts = unpack_words(packed), unpack(counts, size, np.int64)
+                spelling = np.concatenate([spelling_scores(words[some], bits.value) for some in word_slices(words)])
+                at = [unpack(x, n, np.int32) for x, n in zip(places, sizes)]
+                columns = [pa.array(chunks, pa.int64()), pa.array([shard] * len(chunks), pa.int64()), pa.array(sizes, pa.int32()), *(pa.array([pack(values[x]) for x in at], pa.binary()) for values in (counts, spelling))]
+                yield pa.RecordBatch.from_arrays(columns, ["of_chunk", "shard", "size", "totals", "spelling"])
+        release_memory()
+
+    return totals.select("shard", "size", "words", "totals", "chunks", "sizes", "places").mapInArrow(read, WORD_SCORES)
+
+
 def log_probabilities(tokens: Tokens, counts: np.ndarray, unseen: np.ndarray, n_tokens: int, distinct: int) -> np.ndarray:
     """ln of each token's probability. `counts` are those of its n-grams, `unseen` is ln of its probability as a new token.
 
@@ -283,35 +373,32 @@ def score(documents: DataFrame, learned: Column, key: str = "doc_id", text: str
     train_tokens, base_score, score).
     """
     chunks = write_through(split_chunks(documents, key, text, learned), "text_chunks")
-    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word"))
-    totals = write_through(listed.groupBy(F.col("word.words").alias("word")).agg(F.sum("word.counts").alias("n")), "word_counts")
-    known = totals.where("n > 0")
-    n_words, n_distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    texts_learned = chunks.select(F.explode("learned").alias("learned")).where("learned").count()
+    n_all, n_listed, texts_learned = chunks.agg(
+        F.coalesce(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda n, length: n + length + 1)), F.lit(0)),
+        F.coalesce(F.sum("size"), F.lit(0)),
+        F.coalesce(F.sum(F.size(F.filter("learned", lambda learned: learned))), F.lit(0)),
+    ).first()
+    word_shards, shards = shards_for(n_listed, WORD_SHARDS, SHARD_WORDS), shards_for(ORDER * n_all, SHARDS, SHARD_NGRAMS)
+    totals = write_through(list_words(chunks, word_shards).groupBy("shard").applyInArrow(total_words, TOTALS), "word_counts")
+    n_words, n_distinct = totals.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("n_words", "n_distinct"))).first()
     n_tokens, distinct_tokens = n_words + texts_learned, n_distinct + (texts_learned > 0)
 
-    n_all = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda n, length: n + length + 1))).first()[0] or 0
-    shards = max(SHARDS, 1 << (ORDER * n_all // SHARD_NGRAMS).bit_length())
     levels = list_ngrams(chunks, shards).groupBy("shard").applyInArrow(look_up, LEVELS)
-    bits = documents.sparkSession.sparkContext.broadcast(count_filter.build(write_through(count_runs(known), "byte_run_counts")))
-
-    @F.arrow_udf("double")
-    def spelling(words: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in words:
-            yield pa.array(spelling_scores(batch.to_pylist(), bits.value), pa.float64())
+    bits = documents.sparkSession.sparkContext.broadcast(count_filter.build(write_through(count_runs(totals), "byte_run_counts")))
 
     end = np.log(max(texts_learned, 0.5) / max(n_tokens, 1))
     go_on = np.log(max(n_words, 0.5) / max(n_tokens, 1))
 
     def total(left: pa.Table, right: pa.Table) -> pa.Table:
-        keys, learned, numbers, lengths = (left[name].combine_chunks().flatten() for name in ("keys", "learned", "numbers", "lengths"))
-        numbers, lengths = numbers.to_numpy(), lengths.to_numpy()
+        keys, learned, lengths = (left[name].combine_chunks().flatten() for name in ("keys", "learned", "lengths"))
+        numbers, lengths = word_numbers(unpack_words(left["words"][0].as_py())), lengths.to_numpy()
         places = unpack(left["places"][0].as_py(), lengths.sum(), np.int32)
-        words = right.filter(pc.is_valid(right["place"]))
-        place = words["place"].to_numpy()
+        words = right.filter(pc.is_valid(right["totals"])).sort_by("shard")
         n, spelled = np.zeros(len(numbers)), np.zeros(len(numbers))
-        n[place], spelled[place] = words["n"].to_numpy(), words["spelling"].to_numpy()
-        read = right.filter(pc.is_valid(right["shard"])).select(["shard", "size", "levels"]).sort_by("shard")
+        order, _ = shard_places(numbers, word_shards)
+        for values, name, kind in ((n, "totals", np.int64), (spelled, "spelling", np.float64)):
+            values[order] = np.concatenate([np.zeros(0, kind), *(unpack(x, size, kind) for x, size in zip(words[name].to_pylist(), words["size"].to_pylist()))])
+        read = right.filter(pc.is_valid(right["levels"])).select(["shard", "size", "levels"]).sort_by("shard")
         distinct = np.concatenate([unpack(x, size, np.uint8) for x, size in zip(read["levels"].to_pylist(), read["size"].to_pylist())])
         levels = read_levels(chunk_ngrams(numbers, lengths, places, shards), distinct, shards)
 
@@ -330,9 +417,8 @@ def score(documents: DataFrame, learned: Column, key: str = "doc_id", text: str
         release_memory()
         return pa.table([keys, learned, *totals, pa.array(log_counts + np.log10(texts_learned + 0.5)), pa.array(scores)], ["key", "learned", "n_tokens", "n_known", "log_counts", "score"])
 
-    words = listed.select(F.col("chunk").alias("of_chunk"), "place", F.col("word.words").alias("word")).join(totals.withColumn("spelling", spelling("word")), "word").drop("word")
-    answers = words.unionByName(levels, allowMissingColumns=True)
-    scored = chunks.select("chunk", "keys", "learned", "numbers", "lengths", "places").groupBy("chunk").cogroup(answers.groupBy("of_chunk")).applyInArrow(total, SCORES)
+    answers = score_words(totals, bits).unionByName(levels, allowMissingColumns=True)
+    scored = chunks.select("chunk", "keys", "learned", "words", "lengths", "places").groupBy("chunk").cogroup(answers.groupBy("of_chunk")).applyInArrow(total, SCORES)
     per_token = float(np.log10(n_tokens + 0.5 * (distinct_tokens + 1)))
     return scored.select(
         F.col("key").alias(key), "learned", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("log_counts") - F.col("n_tokens") * per_token).alias("base_score"), "score"

@@ -115,6 +115,17 @@ def test_model_reads_texts_in_bounded_chunks(spark):
     assert [c.n for c in chunks] == [3_600_000, 3_600_000]
 
 
+def test_model_shuffles_words_many_to_a_row(spark):
+    texts = spark.range(0, 40, 1, 2).select(F.col("id").alias("doc_id"), F.expr("concat_ws(' ', transform(sequence(1, 1000), n -> concat('word', id % 20 * 1000 + n)))").alias("text"))
+    chunks = language_model.split_chunks(texts, "doc_id", "text", F.col("doc_id") != 0)
+    listed = language_model.list_words(chunks, 8)
+    rows, totals = listed.collect(), listed.groupBy("shard").applyInArrow(language_model.total_words, language_model.TOTALS).collect()
+    assert len(rows) == 2 * 8 and len(totals) == 8
+    assert sum(len(r.words) + len(r.counts) for r in rows) < 40_000 * len("word12345") / 2
+    counts = {w: n for r in totals for w, n in zip(language_model.unpack_words(r.words), language_model.unpack(r.totals, r.size, np.int64).tolist())}
+    assert counts == {f"word{n}".encode(): 1 if n <= 1000 else 2 for n in range(1, 20_001)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(90)] + [(i, [0.5] * 6) for i in range(90, 130)]
